@@ -7,7 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_NULL_DOUBLE = F.lit(None).cast("double")
+
+def _null_double() -> Column:
+    return F.lit(None).cast("double")
 
 
 def _col(c) -> Column:
@@ -31,7 +33,7 @@ def trim_spaces(c) -> Column:
 
 def nan_to_null(c) -> Column:
     """NaN is a missing value, as in pandas."""
-    return F.nanvl(_col(c), _NULL_DOUBLE)
+    return F.nanvl(_col(c), _null_double())
 
 
 def float_divide(n, d) -> Column:
@@ -39,10 +41,10 @@ def float_divide(n, d) -> Column:
     NULL input give NULL, and a NaN result (inf/inf) is NULL."""
     n, d = _col(n), _col(d)
     return (
-        F.when(n.isNull() | d.isNull(), _NULL_DOUBLE)
+        F.when(n.isNull() | d.isNull(), _null_double())
         .when(d == 0, F.when(n > 0, F.lit(float("inf")))
               .when(n < 0, F.lit(float("-inf")))
-              .otherwise(_NULL_DOUBLE))
+              .otherwise(_null_double()))
         .otherwise(nan_to_null(n.cast("double") / d))
     )
 

@@ -77,9 +77,10 @@ def explode_values(items: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def conform(long_df: DataFrame, templates: Templates, statement: str,
             keep_years: str = "all") -> DataFrame:
-    """Conform ``(ticker, year, item, value)`` rows to a template.
+    """Conform ``(ticker, year, line, value)`` rows to a template, where
+    ``line`` is the template position the label matched.
 
-    Repeated cells are averaged over non-NULL values; rows with a NULL item
+    Repeated cells are averaged over non-NULL values; rows with a NULL line
     (labels not in the template) only contribute their year. ``keep_years`` is
     ``"all"`` (every year seen) or ``"with_values"`` (years with a non-NULL
     value on a template line). Output: one row per kept (ticker, year) and
@@ -90,11 +91,11 @@ def conform(long_df: DataFrame, templates: Templates, statement: str,
     shuffle.
     """
     per_cell = (long_df.where(F.col("year").isNotNull())
-                .groupBy("ticker", "year", "item").agg(F.avg("value").alias("value")))
+                .groupBy("ticker", "year", "line").agg(F.avg("value").alias("value")))
     per_year = per_cell.groupBy("ticker", "year").agg(
         F.map_from_entries(F.collect_list(
-            F.when(F.col("item").isNotNull(), F.struct("item", "value")))).alias("m"),
-        F.max(F.when(F.col("item").isNotNull(), F.col("value").isNotNull())).alias("has_value"),
+            F.when(F.col("line").isNotNull(), F.struct("line", "value")))).alias("m"),
+        F.max(F.when(F.col("line").isNotNull(), F.col("value").isNotNull())).alias("has_value"),
     )
     if keep_years == "with_values":
         per_year = per_year.where(F.col("has_value"))
@@ -102,5 +103,5 @@ def conform(long_df: DataFrame, templates: Templates, statement: str,
     return lines.select(
         "ticker", F.lit(statement).alias("statement"), F.col("year").cast("int").alias("year"),
         F.col("l.item").alias("item"), F.col("l.position").alias("position"),
-        F.try_element_at(F.col("m"), F.col("l.item")).cast("double").alias("value"),
+        F.try_element_at(F.col("m"), F.col("l.position")).cast("double").alias("value"),
     )

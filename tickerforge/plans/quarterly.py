@@ -62,8 +62,9 @@ def quarterly_income_lines(stored: DataFrame, templates) -> DataFrame:
     """One value per stored (ticker, year, quarter) and matched income line:
     the values element of that year and quarter, repeats averaged."""
     items = explode_items(stored, "data", ["ticker", "year", "quarter"])
-    lookup = templates.lookup("income", F.regexp_replace(F.col("name"), r"^\s+|\s+$", ""), False)
-    items = items.withColumn("item", lookup).where(F.col("item").isNotNull())
+    line = templates.lookup("income", F.regexp_replace(F.col("name"), r"^\s+|\s+$", ""), False)
+    items = (items.withColumn("line", line).where(F.col("line").isNotNull())
+             .withColumn("item", templates.item_of("income", F.col("line"))))
     vals = parse_values(F.col("values"), YEAR_QUARTER_VALUE)
     match = F.filter(vals, lambda v: (v["year"] == F.col("year")) & (v["quarter"] == F.col("quarter")))
     items = items.withColumn("matched", match)

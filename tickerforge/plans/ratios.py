@@ -109,8 +109,10 @@ class RatioInputs:
     """The aligned inputs of every formula, one row per vendor ratio year."""
 
     def __init__(self, ctx: Context, balance: DataFrame | None = None, income: DataFrame | None = None,
-                 cash_flow: DataFrame | None = None, prices: DataFrame | None = None):
+                 cash_flow: DataFrame | None = None, prices: DataFrame | None = None,
+                 vendor: DataFrame | None = None):
         self.ctx = ctx
+        self._vendor = vendor
         self.balance = balance if balance is not None else st.balance_sheet_rows(ctx)[0]
         self.income = income if income is not None else st.income_statement_rows(ctx)
         self.cash_flow = cash_flow if cash_flow is not None else (
@@ -122,7 +124,7 @@ class RatioInputs:
         return pr.year_end_close(prices)
 
     def aligned(self, need_prices: bool = True) -> DataFrame:
-        vendor = vendor_ratio_rows(self.ctx)
+        vendor = self._vendor if self._vendor is not None else vendor_ratio_rows(self.ctx)
         has_dio = vendor.groupBy("ticker").agg(
             F.max(F.col("days_inventory_outstanding").isNotNull()).alias("has_dio"))
         bal = with_prior_average(pivot_items(self.balance, BALANCE_INPUTS),

@@ -114,8 +114,8 @@ def balance_rows_from_payloads(payloads: DataFrame, templates: Templates) -> tup
     items = chosen_items(payloads, chosen, repeated_balance_labels(templates))
     long = explode_values(items, ["ticker"])
     long = long.select("ticker", "year", "value",
-                       templates.lookup("balance", F.col("label"), False).alias("item"))
-    rows = conform(long.where(F.col("item").isNotNull()), templates, "balance", keep_years="with_values")
+                       templates.lookup("balance", F.col("label"), False).alias("line"))
+    rows = conform(long.where(F.col("line").isNotNull()), templates, "balance", keep_years="with_values")
     return rows, chosen
 
 
@@ -128,14 +128,14 @@ def balance_sheet_rows(ctx: Context, tickers: DataFrame | None = None) -> tuple[
 
 # Income statement ----------------------------------------------------------
 
-def income_supply(templates: Templates, columns: list[str]) -> dict[str, str]:
-    """Item code to the vendor column that supplies it (first in column order)."""
-    folded = templates.folded_to_item("income")
-    out: dict[str, str] = {}
+def income_supply(templates: Templates, columns: list[str]) -> dict[int, str]:
+    """Line position to the vendor column that supplies it (first in column order)."""
+    folded = templates.folded_to_position("income")
+    out: dict[int, str] = {}
     for c in columns:
-        item = folded.get(c)
-        if item and item not in out:
-            out[item] = c
+        pos = folded.get(c)
+        if pos is not None and pos not in out:
+            out[pos] = c
     return out
 
 
@@ -148,8 +148,8 @@ def income_statement_rows(ctx: Context, tickers: DataFrame | None = None,
           .join(tickers if tickers is not None else ctx.universe_tickers(), "ticker", "left_semi"))
     latest = latest_per_key(vi, ["ticker", "nam"], ["fetched_at", "cp"], cols=sorted(set(supply.values())))
     lines = F.array(*[
-        F.struct(F.lit(ln.position).alias("position"), F.lit(ln.item).alias("item"),
-                 (nan_to_null(F.col(supply[ln.item])) if ln.item in supply
+        F.struct(F.lit(ln.position).alias("position"), F.lit(ln.item).cast("string").alias("item"),
+                 (nan_to_null(F.col(supply[ln.position])) if ln.position in supply
                   else F.lit(None).cast("double")).alias("value"))
         for ln in t.statement("income")
     ])
@@ -202,7 +202,7 @@ def cash_flow_rows(ctx: Context, method: str, tickers: DataFrame | None = None)
     mine = routed.where(F.col("method") == method)
     long = explode_values(mine, ["ticker"])
     long = long.select("ticker", "year", "value",
-                       ctx.templates.lookup(statement, F.col("label")).alias("item"))
+                       ctx.templates.lookup(statement, F.col("label")).alias("line"))
     return conform(long, ctx.templates, statement, keep_years="all")
 
 

@@ -69,38 +69,46 @@ class Templates:
                 return ln
         raise KeyError((name, position))
 
-    def label_to_item(self, name: str, with_aliases: bool = True) -> dict[str, str]:
-        """Trimmed label (and trimmed aliases) to item code."""
-        out: dict[str, str] = {}
+    def label_to_position(self, name: str, with_aliases: bool = True) -> dict[str, int]:
+        """Trimmed label (and trimmed aliases) to the line's position. Lines
+        are matched by position, so a line without an item code still fills."""
+        out: dict[str, int] = {}
         for ln in self.statement(name):
-            if not ln.item:
-                continue
-            out.setdefault(ln.label.strip(), ln.item)
+            out.setdefault(ln.label.strip(), ln.position)
             if with_aliases:
                 for a in ln.aliases:
-                    out.setdefault(a.strip(), ln.item)
+                    out.setdefault(a.strip(), ln.position)
         return out
 
-    def folded_to_item(self, name: str) -> dict[str, str]:
-        """fold(label or alias) to item code: how wide vendor columns are named."""
-        out: dict[str, str] = {}
+    def folded_to_position(self, name: str) -> dict[str, int]:
+        """fold(label or alias) to line position: how wide vendor columns are named."""
+        out: dict[str, int] = {}
         for ln in self.statement(name):
-            if not ln.item:
-                continue
             for text in (ln.label, *ln.aliases):
-                out.setdefault(fold(text), ln.item)
+                out.setdefault(fold(text), ln.position)
         return out
 
+    def folded_to_item(self, name: str) -> dict[str, str]:
+        """fold(label or alias) to item code."""
+        items = {ln.position: ln.item for ln in self.statement(name)}
+        return {k: items[p] for k, p in self.folded_to_position(name).items() if items[p]}
+
     # Column builders -----------------------------------------------------
 
     def lookup(self, name: str, key: Column, with_aliases: bool = True) -> Column:
-        """Item code for a trimmed label, NULL when the label is not a line."""
-        mapping = self.label_to_item(name, with_aliases)
+        """Line position for a trimmed label, NULL when the label is not a line."""
+        mapping = self.label_to_position(name, with_aliases)
         if not mapping:
-            return F.lit(None).cast("string")
+            return F.lit(None).cast("int")
         m = F.create_map(*[F.lit(x) for kv in sorted(mapping.items()) for x in kv])
         return F.try_element_at(m, key)
 
+    def item_of(self, name: str, position: Column) -> Column:
+        """Item code of the line at ``position``."""
+        lines = [ln for ln in self.statement(name)]
+        m = F.create_map(*[x for ln in lines for x in (F.lit(ln.position), F.lit(ln.item).cast("string"))])
+        return F.try_element_at(m, position)
+
     def lines_array(self, name: str) -> Column:
         """Literal array of ``struct(position, label, item)`` in template order."""
         return F.array(*[
