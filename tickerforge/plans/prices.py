@@ -22,7 +22,7 @@ from tickerforge.operators.choose import latest_per_key
 from tickerforge.operators.merge import insert_if_absent, upsert
 from tickerforge.plans.statements import Context
 from tickerforge.sources.schemas import DAILY_PRICES, QUOTE_STAGING
-from tickerforge.sources.warehouse import Warehouse
+from tickerforge.sources.warehouse import Warehouse, with_year
 
 BAR = T.StructType([
     T.StructField("date", T.StringType()),
@@ -305,7 +305,7 @@ class PriceJobs:
         self.ctx, self.wh = ctx, warehouse
 
     def stored(self) -> DataFrame:
-        return self.wh.read(self.TABLE, DAILY_PRICES.add("year", T.IntegerType())).drop("year")
+        return self.wh.read(self.TABLE, with_year(DAILY_PRICES)).drop("year")
 
     def stage_quotes(self) -> DataFrame:
         """Maintain the staging table of the latest reply per ticker."""
@@ -415,7 +415,7 @@ WITH d AS (
          CAST(substr(date, 1, 10) AS DATE) AS date, received_at, priceClose
   FROM price_updates)
 SELECT ticker, date, count(*) AS deliveries, count(DISTINCT priceClose) AS distinct_closes,
-       arg_min(priceClose, (received_at, request_id, pos)) AS first_close,
-       arg_max(priceClose, (received_at, request_id, pos)) AS last_close
+       arg_min_null(priceClose, (received_at, request_id, pos)) AS first_close,
+       arg_max_null(priceClose, (received_at, request_id, pos)) AS last_close
 FROM d GROUP BY ticker, date HAVING count(*) > 1
 """

@@ -72,8 +72,7 @@ _TICKER_SQL = "upper(regexp_replace(cp, '^\\s+|\\s+$', '', 'g'))"
 VENDOR_INCOME_LONG_SQL = f"""
 SELECT {_TICKER_SQL} AS ticker, nam AS year, fetched_at, metric,
        CASE WHEN isnan(value) THEN NULL ELSE value END AS value
-FROM (UNPIVOT INCLUDE NULLS vendor_income ON COLUMNS(* EXCLUDE (cp, nam, fetched_at))
-      INTO NAME metric VALUE value)
+FROM vendor_income UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE (cp, nam, fetched_at))))
 """
 
 DROP_INVALID_YEARS_SQL = f"""

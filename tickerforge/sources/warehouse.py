@@ -16,6 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def with_year(schema: T.StructType) -> T.StructType:
+    """``schema`` plus the ``year`` partition column (a new object)."""
+    return T.StructType(list(schema.fields) + [T.StructField("year", T.IntegerType())])
+
+
+def _spread(df: DataFrame, partition_col: str) -> list[str]:
+    """Shuffle keys for a partitioned write: the partition column plus the
+    ticker, so one year of prices is written by many tasks, not one."""
+    return [partition_col, "ticker"] if "ticker" in df.columns else [partition_col]
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -87,13 +98,13 @@ class Warehouse:
         staging = f"{staging_root or self.root + '/_staging'}/{name}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(staging)
         staged = self.spark.read.schema(df.schema).parquet(staging)
-        (staged.repartition(partition_col).write.mode("overwrite")
+        (staged.repartition(*_spread(staged, partition_col)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(f"{self.table_path(name)}/data"))
         self._fs.delete(self._Path(staging), True)
 
     def write_partitioned(self, name: str, df: DataFrame, partition_col: str) -> None:
         """First full write of a partitioned table under ``{name}/data``."""
-        (df.repartition(partition_col).write.mode("overwrite")
+        (df.repartition(*_spread(df, partition_col)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(f"{self.table_path(name)}/data"))

@@ -17,7 +17,7 @@ from tickerforge.sources.schemas import (DAILY_PRICES, PRICE_UPDATES, QUARTER_PA
                                          STATEMENT_LINES)
 from tickerforge.session import checkpoint_root
 from tickerforge.sources.templates import Templates
-from tickerforge.sources.warehouse import Warehouse
+from tickerforge.sources.warehouse import Warehouse, with_year
 
 REPLY_KEYS = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("request_id", T.LongType()),
                            T.StructField("fetched_at", T.TimestampNTZType())])
@@ -121,7 +121,7 @@ class PriceCatchupStream(_FileStream):
         warehouse.write_partitioned(cls.TABLE, rows.withColumn("year", F.year("date")), "year")
 
     def stored(self) -> DataFrame:
-        return self.wh.read(self.TABLE, STREAM_PRICES.add("year", T.IntegerType())).drop("year")
+        return self.wh.read(self.TABLE, with_year(STREAM_PRICES)).drop("year")
 
     def lower_bound(self):
         return (self.stored().where(~F.col("from_update")).agg(F.max("date")).first()[0])
@@ -205,7 +205,7 @@ class QuarterlyReportsStream(_FileStream):
 
 def stream_price_table(warehouse: Warehouse) -> DataFrame:
     """The price table a price stream maintains, in the stored table's columns."""
-    t = warehouse.read(PriceCatchupStream.TABLE, STREAM_PRICES.add("year", T.IntegerType()))
+    t = warehouse.read(PriceCatchupStream.TABLE, with_year(STREAM_PRICES))
     return t.select(*DAILY_PRICES.names)
 
 
