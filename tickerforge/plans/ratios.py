@@ -217,7 +217,7 @@ def clean_ratio_values(df: DataFrame, base_year: int = DEFAULT_BASE_YEAR) -> Dat
 
 def ratio_report(clean: DataFrame, templates) -> DataFrame:
     """37 rows per ticker-year in report template order; headers have NULL values."""
-    m = F.create_map(*[x for n in RATIO_COLUMNS for x in (F.lit(n), F.col(n))])
+    m = F.expr("map(" + ", ".join(f"'{n}', CAST(`{n}` AS DOUBLE)" for n in RATIO_COLUMNS) + ")")
     lines = clean.select("ticker", "year", m.alias("m"), F.explode(templates.lines_array("ratio_report")).alias("l"))
     return lines.select("ticker", "year", F.col("l.position").alias("position"), F.col("l.label").alias("label"),
                         F.when(F.col("l.item").isNotNull(), F.try_element_at("m", F.col("l.item")))

@@ -22,7 +22,7 @@ from tickerforge.operators.reports import (conform, explode_items, explode_value
 from tickerforge.plans.universe import company_universe
 from tickerforge.sources.landing import Landing
 from tickerforge.sources.schemas import STATEMENT_LINES
-from tickerforge.sources.templates import Templates, load_templates
+from tickerforge.sources.templates import Templates, load_templates, sql_literal
 from tickerforge.sources.warehouse import Warehouse
 
 # Vendor report types of the yearly statement replies.
@@ -147,12 +147,14 @@ def income_statement_rows(ctx: Context, tickers: DataFrame | None = None,
     vi = (vi.withColumn("ticker", norm_ticker("cp"))
           .join(tickers if tickers is not None else ctx.universe_tickers(), "ticker", "left_semi"))
     latest = latest_per_key(vi, ["ticker", "nam"], ["fetched_at", "cp"], cols=sorted(set(supply.values())))
-    lines = F.array(*[
-        F.struct(F.lit(ln.position).alias("position"), F.lit(ln.item).cast("string").alias("item"),
-                 (nan_to_null(F.col(supply[ln.position])) if ln.position in supply
-                  else F.lit(None).cast("double")).alias("value"))
-        for ln in t.statement("income")
-    ])
+    def value(ln):
+        if ln.position not in supply:
+            return "CAST(NULL AS DOUBLE)"
+        return f"nanvl(CAST(`{supply[ln.position]}` AS DOUBLE), CAST(NULL AS DOUBLE))"
+
+    lines = F.expr("array(" + ", ".join(
+        f"named_struct('position', {ln.position}, 'item', {sql_literal(ln.item)}, 'value', {value(ln)})"
+        for ln in t.statement("income")) + ")")
     return (latest.select("ticker", F.col("nam").alias("year"), F.explode(lines).alias("l"))
             .select("ticker", F.lit("income").alias("statement"), F.col("year").cast("int"),
                     "l.item", "l.position", F.col("l.value").cast("double").alias("value")))

@@ -100,22 +100,39 @@ class Templates:
         mapping = self.label_to_position(name, with_aliases)
         if not mapping:
             return F.lit(None).cast("int")
-        m = F.create_map(*[F.lit(x) for kv in sorted(mapping.items()) for x in kv])
-        return F.try_element_at(m, key)
+        return F.try_element_at(literal_map(sorted(mapping.items())), key)
 
     def item_of(self, name: str, position: Column) -> Column:
         """Item code of the line at ``position``."""
-        lines = [ln for ln in self.statement(name)]
-        m = F.create_map(*[x for ln in lines for x in (F.lit(ln.position), F.lit(ln.item).cast("string"))])
-        return F.try_element_at(m, position)
+        return F.try_element_at(literal_map([(ln.position, ln.item) for ln in self.statement(name)]), position)
 
     def lines_array(self, name: str) -> Column:
         """Literal array of ``struct(position, label, item)`` in template order."""
-        return F.array(*[
-            F.struct(F.lit(ln.position).alias("position"), F.lit(ln.label).alias("label"),
-                     F.lit(ln.item).cast("string").alias("item"))
-            for ln in self.statement(name)
-        ])
+        body = ", ".join(
+            f"named_struct('position', {ln.position}, 'label', {sql_literal(ln.label)}, "
+            f"'item', {sql_literal(ln.item)})"
+            for ln in self.statement(name))
+        return F.expr(f"array({body})")
+
+
+def sql_literal(v) -> str:
+    """A Python value as Spark SQL literal text."""
+    if v is None:
+        return "CAST(NULL AS STRING)"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return str(v)
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def literal_map(pairs) -> Column:
+    """A literal map built from one SQL expression, so a template becomes one
+    constant in the plan."""
+    pairs = list(pairs)
+    keys = ", ".join(sql_literal(k) for k, _ in pairs)
+    vals = ", ".join(sql_literal(v) for _, v in pairs)
+    return F.expr(f"map_from_arrays(array({keys}), array({vals}))")
 
 
 def load_templates(df: DataFrame) -> Templates:
