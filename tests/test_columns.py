@@ -47,8 +47,9 @@ def test_zero_if_null(spark):
 
 
 def test_round_half_away(spark):
-    got = one(spark, C.round_half_away_long("x"), "x double", [(10.5,), (-10.5,), (2.4,), (None,)])
-    assert got == [11, -11, 2, None]
+    got = one(spark, C.round_half_away_long("x"), "x double",
+              [(10.5,), (-10.5,), (2.4,), (None,), (float("nan"),), (1e30,)])
+    assert got == [11, -11, 2, None, None, None]
 
 
 def test_number_mask(spark):
@@ -74,8 +75,8 @@ def test_parse_values_python_literal(spark):
 
 
 def test_date10(spark):
-    got = one(spark, C.date10("d"), "d string", [("2024-12-05T00:00:00",), ("2024-12-06",), (None,)])
-    assert [str(x) if x else None for x in got] == ["2024-12-05", "2024-12-06", None]
+    got = one(spark, C.date10("d"), "d string", [("2024-12-05T00:00:00",), ("2024-12-06",), (None,), (" 2024-1",)])
+    assert [str(x) if x else None for x in got] == ["2024-12-05", "2024-12-06", None, None]
 
 
 @pytest.mark.parametrize("text,expected", [

@@ -65,13 +65,17 @@ def zero_if_null(c) -> Column:
 
 
 def round_half_away_long(c) -> Column:
-    """Round half away from zero to a whole number (NUMERIC then BIGINT)."""
-    return F.round(_col(c), 0).cast("long")
+    """Round half away from zero to a whole number (NUMERIC then BIGINT).
+    NaN and values beyond the BIGINT range give NULL instead of failing."""
+    c = _col(c)
+    ok = ~F.isnan(c) & (F.abs(c) < F.lit(9.2e18))
+    return F.when(ok, F.round(c, 0).cast("long"))
 
 
 def date10(c) -> Column:
-    """Date from text whose first 10 characters are ``yyyy-MM-dd``."""
-    return F.to_date(F.substring(_col(c), 1, 10), "yyyy-MM-dd")
+    """Date from text whose first 10 characters are ``yyyy-MM-dd``; text that
+    is not a date gives NULL instead of failing the job."""
+    return F.call_function("try_to_date", F.substring(_col(c), 1, 10), F.lit("yyyy-MM-dd"))
 
 
 def json_elements(c) -> Column:
