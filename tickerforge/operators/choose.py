@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                   cols: Sequence[str] | None = None) -> DataFrame:
+                   cols: Sequence[str] | None = None, unique_order: bool = False) -> DataFrame:
     """The row with the largest ``order`` tuple per ``keys``.
 
     Ties on the whole ordering are broken by the row's own values, so the
-    result is deterministic. ``cols`` limits the columns carried through the
-    shuffle (default: all).
+    result is deterministic. With ``unique_order`` the ordering already
+    identifies a row up to identical copies, and the row is not added to it
+    (the aggregation buffer then holds large payload text only once).
+    ``cols`` limits the columns carried through the shuffle (default: all).
     """
     cols = [c for c in (cols or df.columns) if c not in keys]
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     row = F.struct(*[F.col(c) for c in cols])
-    picked = df.groupBy(*keys).agg(F.max_by(row, F.struct(*order_cols, row)).alias("__row"))
+    ordering = F.struct(*order_cols) if unique_order else F.struct(*order_cols, row)
+    picked = df.groupBy(*keys).agg(F.max_by(row, ordering).alias("__row"))
     return picked.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in cols])
 
 

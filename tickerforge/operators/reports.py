@@ -76,7 +76,7 @@ def explode_values(items: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def conform(long_df: DataFrame, templates: Templates, statement: str,
-            keep_years: str = "all") -> DataFrame:
+            keep_years: str = "all", items: Sequence[str] | None = None) -> DataFrame:
     """Conform ``(ticker, year, line, value)`` rows to a template, where
     ``line`` is the template position the label matched.
 
@@ -84,7 +84,8 @@ def conform(long_df: DataFrame, templates: Templates, statement: str,
     (labels not in the template) only contribute their year. ``keep_years`` is
     ``"all"`` (every year seen) or ``"with_values"`` (years with a non-NULL
     value on a template line). Output: one row per kept (ticker, year) and
-    template line, in template order, value NULL when absent.
+    template line (only lines of ``items`` when given), in template order,
+    value NULL when absent.
 
     Callers hash-partition the rows by ticker once (see ``number_repeats``);
     both aggregations and the template explode then run without another
@@ -99,7 +100,7 @@ def conform(long_df: DataFrame, templates: Templates, statement: str,
     )
     if keep_years == "with_values":
         per_year = per_year.where(F.col("has_value"))
-    lines = per_year.select("ticker", "year", "m", F.explode(templates.lines_array(statement)).alias("l"))
+    lines = per_year.select("ticker", "year", "m", F.explode(templates.lines_array(statement, items)).alias("l"))
     return lines.select(
         "ticker", F.lit(statement).alias("statement"), F.col("year").cast("int").alias("year"),
         F.col("l.item").alias("item"), F.col("l.position").alias("position"),

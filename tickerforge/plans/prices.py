@@ -124,7 +124,8 @@ def catchup_bars(updates: DataFrame, tickers: DataFrame, lo, hi=None) -> DataFra
         u.select("ticker", F.col("day").alias("date"), "received_at", "request_id", "pos",
                  "priceOpen", "priceHigh", "priceLow", "priceClose", "volume"),
         ["ticker", "date"], ["received_at", "request_id", "pos"],
-        cols=["received_at", "request_id", "pos", "priceOpen", "priceHigh", "priceLow", "priceClose", "volume"])
+        cols=["received_at", "request_id", "pos", "priceOpen", "priceHigh", "priceLow", "priceClose", "volume"],
+        unique_order=True)
 
 
 def apply_catchup(prices: DataFrame, winners: DataFrame, lo) -> DataFrame:
@@ -166,7 +167,7 @@ def upsert_prices_today(ctx: Context, prices: DataFrame, day=DEFAULT_TODAY) -> D
          .where(date10(F.col("date")) == F.lit(day))
          .join(ctx.universe_tickers(), "ticker", "left_semi"))
     first = latest_per_key(u, ["ticker"], ["received_at", "request_id", -F.col("pos")],
-                           cols=["priceOpen", "priceHigh", "priceLow", "priceClose", "volume"])
+                           cols=["priceOpen", "priceHigh", "priceLow", "priceClose", "volume"], unique_order=True)
     src = first.select("ticker", F.lit(day).alias("date"), F.col("priceOpen").alias("open"),
                        F.col("priceHigh").alias("high"), F.col("priceLow").alias("low"),
                        F.col("priceClose").alias("close"), round_half_away_long(F.col("volume")).alias("volume"))

@@ -43,8 +43,9 @@ def quarterly_reports(replies: DataFrame, as_of=DEFAULT_AS_OF, loaded_at=None) -
     non_empty = replies.where(~F.coalesce(json_array_size(F.col("data")) == 0, F.lit(False)))
     ok = F.col("year").between(FIRST_YEAR, as_of.year) & F.col("quarter").between(*QUARTERS)
     violations = range_violations(non_empty.where(~ok), as_of)
+    # (fetched_at, request_id) identifies a reply; only copies tie.
     latest = latest_per_key(non_empty.where(ok), ["ticker", "year", "quarter"],
-                            ["fetched_at", "request_id"], cols=["data"])
+                            ["fetched_at", "request_id"], cols=["data"], unique_order=True)
     stamp = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at is not None else F.localtimestamp()
     return latest.select("ticker", "year", "quarter", "data", stamp.alias("inserted_at")), violations
 

@@ -113,10 +113,11 @@ class RatioInputs:
                  vendor: DataFrame | None = None):
         self.ctx = ctx
         self._vendor = vendor
-        self.balance = balance if balance is not None else st.balance_sheet_rows(ctx)[0]
-        self.income = income if income is not None else st.income_statement_rows(ctx)
+        self.balance = balance if balance is not None else st.balance_sheet_rows(ctx, items=BALANCE_INPUTS)[0]
+        self.income = income if income is not None else st.income_statement_rows(ctx, items=INCOME_INPUTS)
         self.cash_flow = cash_flow if cash_flow is not None else (
-            st.cash_flow_rows(ctx, "indirect").unionByName(st.cash_flow_rows(ctx, "direct")))
+            st.cash_flow_rows(ctx, "indirect", items=CASH_FLOW_INPUTS)
+            .unionByName(st.cash_flow_rows(ctx, "direct", items=CASH_FLOW_INPUTS)))
         self._prices = prices
 
     def year_end_close(self) -> DataFrame:
@@ -327,4 +328,5 @@ def run_industry_ratio_percentiles(spark, landing_dir):
 
 def run_market_cap_by_year(spark, landing_dir):
     ctx = Context(spark, landing_dir)
-    return market_cap_by_year(pr.year_end_close(pr.catchup_prices(ctx)), st.balance_sheet_rows(ctx)[0])
+    return market_cap_by_year(pr.year_end_close(pr.catchup_prices(ctx)),
+                              st.balance_sheet_rows(ctx, items=["capital"])[0])

@@ -108,21 +108,25 @@ def repeated_balance_labels(templates: Templates) -> list[str]:
     return out
 
 
-def balance_rows_from_payloads(payloads: DataFrame, templates: Templates) -> tuple[DataFrame, DataFrame]:
-    """(balance lines, chosen reply keys) from balance replies of known tickers."""
+def balance_rows_from_payloads(payloads: DataFrame, templates: Templates,
+                               items=None) -> tuple[DataFrame, DataFrame]:
+    """(balance lines, chosen reply keys) from balance replies of known tickers;
+    ``items`` limits the lines returned (kept years do not change)."""
     chosen = choose_replies(payloads)
-    items = chosen_items(payloads, chosen, repeated_balance_labels(templates))
-    long = explode_values(items, ["ticker"])
+    reply_items = chosen_items(payloads, chosen, repeated_balance_labels(templates))
+    long = explode_values(reply_items, ["ticker"])
     long = long.select("ticker", "year", "value",
                        templates.lookup("balance", F.col("label"), False).alias("line"))
-    rows = conform(long.where(F.col("line").isNotNull()), templates, "balance", keep_years="with_values")
+    rows = conform(long.where(F.col("line").isNotNull()), templates, "balance", keep_years="with_values",
+                   items=items)
     return rows, chosen
 
 
-def balance_sheet_rows(ctx: Context, tickers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def balance_sheet_rows(ctx: Context, tickers: DataFrame | None = None,
+                       items=None) -> tuple[DataFrame, DataFrame]:
     """(balance lines, failed tickers) for ``tickers`` (default: the universe)."""
     payloads = statement_payloads(ctx, [BALANCE], tickers)
-    rows, chosen = balance_rows_from_payloads(payloads, ctx.templates)
+    rows, chosen = balance_rows_from_payloads(payloads, ctx.templates, items)
     return rows, failed_tickers(payloads, chosen, "balance")
 
 
@@ -140,10 +144,14 @@ def income_supply(templates: Templates, columns: list[str]) -> dict[int, str]:
 
 
 def income_statement_rows(ctx: Context, tickers: DataFrame | None = None,
-                          years=INCOME_YEARS) -> DataFrame:
+                          years=INCOME_YEARS, items=None) -> DataFrame:
+    """Income lines per kept (ticker, year); ``items`` limits the lines, and
+    with them the vendor columns read."""
     t = ctx.templates
     vi = ctx.landing.vendor_income.where(F.col("nam").between(*years))
     supply = income_supply(t, vi.columns)
+    lines_used = [ln for ln in t.statement("income") if items is None or ln.item in items]
+    supply = {p: c for p, c in supply.items() if any(ln.position == p for ln in lines_used)}
     vi = (vi.withColumn("ticker", norm_ticker("cp"))
           .join(tickers if tickers is not None else ctx.universe_tickers(), "ticker", "left_semi"))
     latest = latest_per_key(vi, ["ticker", "nam"], ["fetched_at", "cp"], cols=sorted(set(supply.values())))
@@ -154,7 +162,7 @@ def income_statement_rows(ctx: Context, tickers: DataFrame | None = None,
 
     lines = F.expr("array(" + ", ".join(
         f"named_struct('position', {ln.position}, 'item', {sql_literal(ln.item)}, 'value', {value(ln)})"
-        for ln in t.statement("income")) + ")")
+        for ln in lines_used) + ")")
     return (latest.select("ticker", F.col("nam").alias("year"), F.explode(lines).alias("l"))
             .select("ticker", F.lit("income").alias("statement"), F.col("year").cast("int"),
                     "l.item", "l.position", F.col("l.value").cast("double").alias("value")))
@@ -197,7 +205,7 @@ def cash_flow_routing(ctx: Context) -> DataFrame:
                                         F.first("request_id").alias("request_id"))
 
 
-def cash_flow_rows(ctx: Context, method: str, tickers: DataFrame | None = None) -> DataFrame:
+def cash_flow_rows(ctx: Context, method: str, tickers: DataFrame | None = None, items=None) -> DataFrame:
     """Lines of the tickers whose chosen reply uses ``method``."""
     statement = f"cash_flow_{method}"
     routed, _, _ = routed_cash_flow_replies(ctx, tickers)
@@ -205,7 +213,7 @@ def cash_flow_rows(ctx: Context, method: str, tickers: DataFrame | None = None)
     long = explode_values(mine, ["ticker"])
     long = long.select("ticker", "year", "value",
                        ctx.templates.lookup(statement, F.col("label")).alias("line"))
-    return conform(long, ctx.templates, statement, keep_years="all")
+    return conform(long, ctx.templates, statement, keep_years="all", items=items)
 
 
 def unknown_cash_flow_tickers(ctx: Context) -> DataFrame:

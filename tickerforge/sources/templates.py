@@ -106,12 +106,14 @@ class Templates:
         """Item code of the line at ``position``."""
         return F.try_element_at(literal_map([(ln.position, ln.item) for ln in self.statement(name)]), position)
 
-    def lines_array(self, name: str) -> Column:
-        """Literal array of ``struct(position, label, item)`` in template order."""
+    def lines_array(self, name: str, items=None) -> Column:
+        """Literal array of ``struct(position, label, item)`` in template order,
+        limited to lines whose item is in ``items`` when given."""
+        lines = [ln for ln in self.statement(name) if items is None or ln.item in items]
         body = ", ".join(
             f"named_struct('position', {ln.position}, 'label', {sql_literal(ln.label)}, "
             f"'item', {sql_literal(ln.item)})"
-            for ln in self.statement(name))
+            for ln in lines)
         return F.expr(f"array({body})")
 
 

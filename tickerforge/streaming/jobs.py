@@ -188,7 +188,7 @@ class QuarterlyReportsStream(_FileStream):
         non_empty = replies.where(~F.coalesce(json_array_size(F.col("data")) == 0, F.lit(False)))
         ok = F.col("year").between(qt.FIRST_YEAR, self.as_of.year) & F.col("quarter").between(*qt.QUARTERS)
         cand = latest_per_key(non_empty.where(ok), ["ticker", "year", "quarter"], ["fetched_at", "request_id"],
-                              cols=["data", "fetched_at", "request_id"])
+                              cols=["data", "fetched_at", "request_id"], unique_order=True)
         keys = ["ticker", "year", "quarter"]
         current = self.wh.read(self.TABLE, STREAM_QUARTERLY)
         j = current.alias("t").join(cand.alias("s"), keys, "full_outer")
