@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from tickerforge.functions.columns import norm_ticker
 from tickerforge.operators import quality
+from tickerforge.operators.choose import latest_per_key
 from tickerforge.operators.merge import delete_keys
 from tickerforge.plans import prices as pr
 from tickerforge.plans import quarterly as qt
 from tickerforge.plans import statements as st
 from tickerforge.plans.statements import Context
-from tickerforge.plans.universe import listing_rows
+from tickerforge.plans.ratios import clean_ratio_values
+from tickerforge.plans.universe import listing_rows, normalize_companies
 from tickerforge.session import work_dir
 from tickerforge.sources.warehouse import Warehouse
 
@@ -176,3 +178,108 @@ def run_load_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def run_export_dossier(spark: SparkSession, landing_dir: str) -> DataFrame:
     return export_dossier(Context(spark, landing_dir), work_dir(spark, "export_dossier"))
+
+
+# Warehouse-wide cleaning and validation ----------------------------------------
+
+STATEMENT_TABLES = ["balance_sheet", "income_statement", "cash_flow_indirect", "cash_flow_direct"]
+
+
+def normalize_statement_keys(df: DataFrame) -> DataFrame:
+    """Ticker upper-trimmed, year as an integer (text years such as '2019.0' too)."""
+    year = F.col("year").cast("string").try_cast("double").try_cast("int")
+    return df.withColumns({"ticker": F.upper(F.trim("ticker")), "year": year})
+
+
+def drop_invalid_years(df: DataFrame, as_of_year: int, first_year: int = 2019) -> DataFrame:
+    return df.where(F.col("year").isNotNull() & F.col("year").between(first_year, as_of_year))
+
+
+def dedup_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key; rows with a NULL key part never match and are all kept."""
+    null_key = None
+    for k in keys:
+        c = F.col(k).isNull()
+        null_key = c if null_key is None else (null_key | c)
+    keyed = latest_per_key(df.where(~null_key), keys, [F.lit(0)])
+    return keyed.select(*df.columns).unionByName(df.where(null_key))
+
+
+class CleanWarehouseJob:
+    """Normalizes keys, deduplicates, drops rows with invalid years and scrubs
+    the ratio table, rewriting each stored table in one pass."""
+
+    def __init__(self, warehouse: Warehouse, schemas: dict, as_of_year: int = 2026, base_year: int = 2019):
+        self.wh, self.schemas, self.as_of_year, self.base_year = warehouse, schemas, as_of_year, base_year
+
+    def run(self) -> list[str]:
+        done = []
+        if self.wh.exists("companies"):
+            c = normalize_companies(self.wh.read("companies", self.schemas["companies"]))
+            self.wh.replace("companies", dedup_keys(c, ["ticker"]))
+            done.append("companies")
+        for name in STATEMENT_TABLES:
+            if self.wh.exists(name):
+                df = normalize_statement_keys(self.wh.read(name, self.schemas[name]))
+                df = drop_invalid_years(dedup_keys(df, ["ticker", "year", "item"]), self.as_of_year)
+                self.wh.replace(name, df)
+                done.append(name)
+        if self.wh.exists("financial_ratio"):
+            df = normalize_statement_keys(self.wh.read("financial_ratio", self.schemas["financial_ratio"]))
+            df = drop_invalid_years(dedup_keys(df, ["ticker", "year"]), self.as_of_year)
+            self.wh.replace("financial_ratio", clean_ratio_values(df, self.base_year))
+            done.append("financial_ratio")
+        return done
+
+
+def validate_warehouse(tables: dict[str, DataFrame], as_of_year: int = 2026) -> DataFrame:
+    """Key, reference, range and column rules over the stored tables, as one
+    violations table ``(table_name, rule, ticker, detail)``."""
+    out = []
+    companies = tables.get("companies")
+    keys = {"companies": ["ticker"], "balance_sheet": ["ticker", "year", "item"],
+            "income_statement": ["ticker", "year", "item"], "cash_flow_indirect": ["ticker", "year", "item"],
+            "cash_flow_direct": ["ticker", "year", "item"], "quarterly_reports": ["ticker", "year", "quarter"],
+            "daily_prices": ["ticker", "date"], "financial_ratio": ["ticker", "year"]}
+    for name, df in tables.items():
+        k = keys[name]
+        pk = quality.check_primary_key(df, k, "ticker")
+        out.append(pk.select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"), "ticker",
+                             F.concat_ws("|", *[F.col(c).cast("string") for c in k], F.col("row_count").cast("string"))
+                             .alias("detail")))
+        if companies is not None and name != "companies":
+            fk = quality.check_foreign_key(df.select("ticker"), companies, "ticker", name)
+            out.append(fk.select("table_name", F.lit("foreign_key").alias("rule"), "ticker",
+                                 F.col("row_count").cast("string").alias("detail")))
+        if "year" in df.columns:
+            bad = df.where(~F.coalesce(F.col("year").between(2019, as_of_year), F.lit(True)))
+            out.append(bad.select(F.lit(name).alias("table_name"), F.lit("year_range").alias("rule"), "ticker",
+                                  F.col("year").cast("string").alias("detail")).distinct())
+        if "quarter" in df.columns:
+            bad = df.where(~F.coalesce(F.col("quarter").between(1, 4), F.lit(True)))
+            out.append(bad.select(F.lit(name).alias("table_name"), F.lit("quarter_range").alias("rule"), "ticker",
+                                  F.col("quarter").cast("string").alias("detail")).distinct())
+    if companies is not None:
+        cols = check_company_columns(companies)
+        out.append(cols.select(F.lit("companies").alias("table_name"),
+                               F.concat_ws(":", "rule", "column_name").alias("rule"), "ticker",
+                               F.col("length").cast("string").alias("detail")))
+    result = out[0]
+    for part in out[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+class ValidateWarehouseJob:
+    """Writes the violations of every stored table to ``violations``."""
+
+    def __init__(self, warehouse: Warehouse, schemas: dict, as_of_year: int = 2026):
+        self.wh, self.schemas, self.as_of_year = warehouse, schemas, as_of_year
+
+    def run(self) -> DataFrame:
+        tables = {n: self.wh.read(n, s) for n, s in self.schemas.items() if self.wh.exists(n)}
+        self.wh.replace("violations", validate_warehouse(tables, self.as_of_year))
+        return self.spark_read()
+
+    def spark_read(self) -> DataFrame:
+        return self.wh.spark.read.parquet(self.wh.current_path("violations"))

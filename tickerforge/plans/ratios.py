@@ -330,3 +330,15 @@ def run_market_cap_by_year(spark, landing_dir):
     ctx = Context(spark, landing_dir)
     return market_cap_by_year(pr.year_end_close(pr.catchup_prices(ctx)),
                               st.balance_sheet_rows(ctx, items=["capital"])[0])
+
+
+class FinancialRatioJob:
+    """Writes the 30 ratios per (ticker, year), before cleaning, to
+    ``financial_ratio``; the warehouse clean job scrubs them in one pass."""
+
+    def __init__(self, ctx: Context, warehouse):
+        self.ctx, self.wh = ctx, warehouse
+
+    def run(self) -> DataFrame:
+        self.wh.replace("financial_ratio", ratios(RatioInputs(self.ctx)))
+        return self.wh.spark.read.parquet(self.wh.current_path("financial_ratio"))

@@ -271,7 +271,13 @@ class StatementLoadJob:
     def run(self) -> DataFrame:
         table = self.TABLES[self.statement]
         target = self.wh.read(table, STATEMENT_LINES)
-        todo = pending(self.ctx.universe_tickers(), target, self.refresh)
+        loaded = target
+        if self.statement.startswith("cash_flow"):
+            # A ticker is in at most one cash-flow table: it is pending only
+            # when neither method holds it.
+            other = self.TABLES["cash_flow_direct" if self.statement.endswith("indirect") else "cash_flow_indirect"]
+            loaded = target.unionByName(self.wh.read(other, STATEMENT_LINES))
+        todo = pending(self.ctx.universe_tickers(), loaded, self.refresh)
         failures = None
         if self.statement == "balance":
             rows, failures = balance_sheet_rows(self.ctx, todo)

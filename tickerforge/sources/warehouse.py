@@ -74,6 +74,17 @@ class Warehouse:
 
     # Writes ------------------------------------------------------------------
 
+    def init_tables(self, specs: dict[str, T.StructType]) -> list[str]:
+        """Create each missing table as an empty typed first version; tables
+        that exist are left alone, so running it twice changes nothing.
+        Returns the names created."""
+        made = []
+        for name, schema in specs.items():
+            if not self.exists(name):
+                self.replace(name, self.spark.createDataFrame([], schema))
+                made.append(name)
+        return made
+
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the next version of ``name`` and return its path."""
         v = self._versions(name)
