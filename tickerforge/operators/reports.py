@@ -59,8 +59,10 @@ def number_repeats(items: DataFrame, reply_keys: Sequence[str], repeated: Sequen
     df = items.withColumn("label", strip_ws(F.col("name"))).repartition("ticker")
     if not repeated:
         return df
+    # dense_rank: identical copies of one reply share item positions and so
+    # get the same number, without a shuffle to drop the copies first.
     w = Window.partitionBy(*reply_keys, "label").orderBy("item_index")
-    k = F.row_number().over(w) - 1
+    k = F.dense_rank().over(w) - 1
     return df.withColumn("label", F.when(F.col("label").isin(list(repeated)),
                                          F.concat(F.col("label"), F.lit("_"), k.cast("string")))
                          .otherwise(F.col("label")))
