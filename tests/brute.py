@@ -259,3 +259,162 @@ def quarterly_reports(folder, as_of=dt.date(2026, 1, 6)):
         rows.append(r)
     best = latest(rows, lambda r: (tick(r["ticker"]), r["year"], r["quarter"]))
     return {k: r["data"] for k, r in best.items()}
+
+
+# Ratios --------------------------------------------------------------------
+
+INF = float("inf")
+
+
+def _fd(n, d):
+    if n is None or d is None:
+        return None
+    if d == 0:
+        return INF if n > 0 else -INF if n < 0 else None
+    v = n / d
+    return None if math.isnan(v) else v
+
+
+def _r(x, k):
+    import numpy as np
+    if x is None or math.isinf(x):
+        return x
+    v = float(np.round(x, k))
+    return None if math.isnan(v) else v
+
+
+def _z(x):
+    return 0.0 if x is None or (isinstance(x, float) and math.isnan(x)) else x
+
+
+def _sub(a, b):
+    if a is None or b is None:
+        return None
+    v = a - b
+    return None if math.isnan(v) else v
+
+
+def _mul(a, b):
+    if a is None or b is None:
+        return None
+    v = a * b
+    return None if math.isnan(v) else v
+
+
+VENDOR = [("ev_ebitda", False), ("gross_margin", True), ("net_margin", True), ("current_ratio", False),
+          ("days_sales_outstanding", False), ("days_inventory_outstanding", False),
+          ("inventory_turnover", False), ("total_asset_turnover", False), ("debt_to_equity_ratio", True)]
+
+
+def ratios(folder):
+    U = universe(folder)
+    tp = templates(folder)
+    folded = {fold(ln["label"]): ln["item"] for ln in tp["vendor_ratio"] if ln["item"]}
+    vr = [r for r in load(folder, "vendor_ratios") if tick(r["cp"]) in U and r["nam"] >= 2019]
+    vend = {}
+    for r in vr:
+        k = (tick(r["cp"]), r["nam"])
+        if k not in vend or (r["fetched_at"], r["cp"]) > (vend[k]["fetched_at"], vend[k]["cp"]):
+            vend[k] = r
+    vals = {}
+    for k, r in vend.items():
+        vals[k] = {item: None for item, _ in VENDOR}
+        for c, item in folded.items():
+            if c in r:
+                vals[k][item] = nan_none(r[c])
+
+    def by_year(rows):
+        out = {}
+        for t, _, y, item, _, v in rows:
+            out.setdefault(t, {}).setdefault(y, {})[item] = v
+        return out
+
+    bal = by_year(balance_sheet(folder))
+    inc = by_year(income_statement(folder))
+    cf = by_year(cash_flow(folder, "indirect") + cash_flow(folder, "direct"))
+    prices = price_catchup(folder)
+    closes = {}
+    last_year = {}
+    for (t, d), bar in prices.items():
+        last_year[t] = max(last_year.get(t, 0), d.year)
+        if bar[3] is not None:
+            k = (t, d.year)
+            if k not in closes or d > closes[k][0]:
+                closes[k] = (d, bar[3])
+    yec = {k: v[1] * 1000 for k, v in closes.items() if k[1] < last_year[k[0]]}
+
+    def prev_avg(t, y, item):
+        years = sorted(bal.get(t, {}))
+        if y not in years or years.index(y) == 0:
+            return None
+        p = bal[t][years[years.index(y) - 1]].get(item)
+        x = bal[t][y].get(item)
+        return None if p is None or x is None else (p + x) / 2
+
+    def growth(t, y, item):
+        years = sorted(inc.get(t, {}))
+        if y not in years:
+            return None
+        filled, out = None, {}
+        prev = None
+        for yy in years:
+            x = inc[t][yy].get(item)
+            cur = x if x is not None else filled
+            g = _fd(cur, prev)
+            out[yy] = _z(None if g is None else g - 1)
+            prev = cur
+            filled = cur
+        return out[y]
+
+    has_dio = {}
+    for (t, y), v in vals.items():
+        has_dio[t] = has_dio.get(t, False) or v["days_inventory_outstanding"] is not None
+    res = {}
+    for (t, y), v in vals.items():
+        b = bal.get(t, {}).get(y, {})
+        i = inc.get(t, {}).get(y, {})
+        c = cf.get(t, {}).get(y, {})
+        present = y in bal.get(t, {}) or y in inc.get(t, {})
+        zin = (lambda x: _z(x)) if present else (lambda x: None)
+        cap = b.get("capital")
+        shares = None if cap is None else cap / 10000.0
+        mcap = _mul(yec.get((t, y)), shares)
+        ebit = _sub(i.get("pretax"), i.get("interest"))
+        t_ = _fd(i.get("cogs"), prev_avg(t, y, "payables"))
+        t_ = None if t_ is None else -t_
+        dpo = _r(_fd(365.0, t_), 2)
+        debt = None
+        parts = [b.get(k) for k in ("st_debt", "due_debt", "lt_debt", "convertibles")]
+        if all(p is not None for p in parts):
+            debt = sum(parts)
+        aa, acl = prev_avg(t, y, "assets"), prev_avg(t, y, "cur_liab")
+        out = {
+            "eps": _r(_fd(i.get("parent_income"), shares), 2),
+            "bvps": _r(_fd(b.get("equity"), shares), 2),
+            "pe": _r(_fd(mcap, i.get("parent_income")), 2),
+            "pb": _r(_fd(mcap, b.get("equity")), 2),
+            "ps": _r(_fd(mcap, i.get("revenue")), 2),
+            "ebit_margin": _r(_mul(_fd(ebit, i.get("revenue")), 100.0), 2),
+            "roaa": _mul(zin(_r(_fd(i.get("net_income"), aa), 4)), 100.0),
+            "roea": _mul(zin(_r(_fd(i.get("parent_income"), prev_avg(t, y, "total_equity")), 4)), 100.0),
+            "roce": _mul(zin(_r(_fd(ebit, _sub(aa, acl)), 4)), 100.0),
+            "revenue_growth": _r(_mul(growth(t, y, "revenue"), 100.0), 2),
+            "net_income_growth": _r(_mul(growth(t, y, "parent_income"), 100.0), 2),
+            "quick_ratio": _r(_fd(_sub(b.get("cur_assets"), b.get("inventory")), b.get("cur_liab")), 2),
+            "interest_coverage_ratio": _r(_fd(ebit, None if i.get("interest") is None else -i.get("interest")), 2),
+            "payable_turnover": zin(_r(t_, 2)),
+            "days_payable_outstanding": zin(dpo),
+            "cash_conversion_cycle": (_r(_z(_sub(None if v["days_inventory_outstanding"] is None or
+                                                   v["days_sales_outstanding"] is None else
+                                                   v["days_inventory_outstanding"] + v["days_sales_outstanding"],
+                                                   dpo)), 0) if has_dio[t] else None),
+            "debt_to_assets_ratio": _r(_mul(_fd(debt, b.get("assets")), 100.0), 2),
+            "operating_cash_flow_to_revenue_ratio": _r(_mul(_r(_fd(c.get("cfo"), i.get("revenue")), 4), 100.0), 2),
+            "operating_cash_flow_to_total_assets_ratio": _r(_mul(_r(_fd(c.get("cfo"), b.get("assets")), 4), 100.0), 2),
+            "operating_cash_flow_to_equity_ratio": _r(_mul(_r(_fd(c.get("cfo"), b.get("equity")), 4), 100.0), 2),
+            "operating_cash_flow_per_share": _r(_fd(c.get("cfo"), shares), 2),
+        }
+        for item, pct in VENDOR:
+            out[item] = _r(_mul(v[item], 100.0) if pct else v[item], 2)
+        res[(t, y)] = out
+    return res

@@ -80,3 +80,17 @@ def test_quarterly_reports_load(spark, folder):
            for r in quarterly.run_quarterly_reports_load(spark, folder).collect()}
     want = {k: canon(v) for k, v in brute.quarterly_reports(folder).items()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", folders())
+def test_ratios(spark, folder):
+    from tickerforge.plans import ratios
+    ctx = statements.Context(spark, folder)
+    got = {(r.ticker, r.year): r.asDict() for r in ratios.ratios(ratios.RatioInputs(ctx)).collect()}
+    want = brute.ratios(folder)
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        for name, v in w.items():
+            g = got[k][name]
+            assert (g is None and v is None) or (g is not None and v is not None and same(float(g), float(v))), \
+                (k, name, g, v)
