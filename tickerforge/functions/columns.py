@@ -8,8 +8,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_CONSTANTS: dict = {}
+
+
+def _constant(key: str, make) -> Column:
+    """A literal Column built once per Spark context and reused; Columns are
+    immutable expressions, so sharing them between plans is safe."""
+    from pyspark import SparkContext
+    ctx = id(SparkContext._active_spark_context)
+    if _CONSTANTS.get("__ctx") != ctx:
+        _CONSTANTS.clear()
+        _CONSTANTS["__ctx"] = ctx
+    if key not in _CONSTANTS:
+        _CONSTANTS[key] = make()
+    return _CONSTANTS[key]
+
+
 def _null_double() -> Column:
-    return F.lit(None).cast("double")
+    return _constant("null_double", lambda: F.lit(None).cast("double"))
+
+
+def _inf(sign: int = 1) -> Column:
+    return _constant(f"inf{sign}", lambda: F.lit(float("inf") * sign))
 
 
 def _col(c) -> Column:
@@ -42,8 +62,8 @@ def float_divide(n, d) -> Column:
     n, d = _col(n), _col(d)
     return (
         F.when(n.isNull() | d.isNull(), _null_double())
-        .when(d == 0, F.when(n > 0, F.lit(float("inf")))
-              .when(n < 0, F.lit(float("-inf")))
+        .when(d == 0, F.when(n > 0, _inf(1))
+              .when(n < 0, _inf(-1))
               .otherwise(_null_double()))
         .otherwise(nan_to_null(n.cast("double") / d))
     )

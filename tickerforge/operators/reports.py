@@ -77,11 +77,16 @@ def explode_values(items: DataFrame, keep: Sequence[str]) -> DataFrame:
                       nan_to_null(F.col("v.value")).alias("value"))
 
 
-def conform(long_df: DataFrame, templates: Templates, statement: str,
-            keep_years: str = "all", items: Sequence[str] | None = None) -> DataFrame:
+def conform(long_df: DataFrame, templates: Templates, statement: str | dict[str, str],
+            keep_years: str = "all", items: Sequence[str] | None = None,
+            statement_col: str = "method") -> DataFrame:
     """Conform ``(ticker, year, line, value)`` rows to a template, where
     ``line`` is the template position the label matched.
 
+    ``statement`` names the template, or maps values of ``statement_col`` to
+    templates when each ticker's rows follow one of several (the two
+    cash-flow methods), so both are conformed in one pass.
+
     Repeated cells are averaged over non-NULL values; rows with a NULL line
     (labels not in the template) only contribute their year. ``keep_years`` is
     ``"all"`` (every year seen) or ``"with_values"`` (years with a non-NULL
@@ -93,18 +98,29 @@ def conform(long_df: DataFrame, templates: Templates, statement: str,
     both aggregations and the template explode then run without another
     shuffle.
     """
+    routed = isinstance(statement, dict)
+    keys = ["ticker", statement_col] if routed else ["ticker"]
     per_cell = (long_df.where(F.col("year").isNotNull())
-                .groupBy("ticker", "year", "line").agg(F.avg("value").alias("value")))
-    per_year = per_cell.groupBy("ticker", "year").agg(
+                .groupBy(*keys, "year", "line").agg(F.avg("value").alias("value")))
+    per_year = per_cell.groupBy(*keys, "year").agg(
         F.map_from_entries(F.collect_list(
             F.when(F.col("line").isNotNull(), F.struct("line", "value")))).alias("m"),
         F.max(F.when(F.col("line").isNotNull(), F.col("value").isNotNull())).alias("has_value"),
     )
     if keep_years == "with_values":
         per_year = per_year.where(F.col("has_value"))
-    lines = per_year.select("ticker", "year", "m", F.explode(templates.lines_array(statement, items)).alias("l"))
-    return lines.select(
-        "ticker", F.lit(statement).alias("statement"), F.col("year").cast("int").alias("year"),
+    if routed:
+        lines, name = None, None
+        for value, stmt in statement.items():
+            hit = F.col(statement_col) == value
+            lines = (F.when(hit, templates.lines_array(stmt, items)) if lines is None
+                     else lines.when(hit, templates.lines_array(stmt, items)))
+            name = F.when(hit, F.lit(stmt)) if name is None else name.when(hit, F.lit(stmt))
+    else:
+        lines, name = templates.lines_array(statement, items), F.lit(statement)
+    exploded = per_year.select("ticker", "year", "m", name.alias("statement"), F.explode(lines).alias("l"))
+    return exploded.select(
+        "ticker", "statement", F.col("year").cast("int").alias("year"),
         F.col("l.item").alias("item"), F.col("l.position").alias("position"),
         F.try_element_at(F.col("m"), F.col("l.position")).cast("double").alias("value"),
     )

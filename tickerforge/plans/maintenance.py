@@ -111,7 +111,7 @@ def load_summary(ctx: Context) -> DataFrame:
     }
     loaded = {
         "balance": st.balance_sheet_rows(ctx)[0],
-        "cash_flow": st.cash_flow_rows(ctx, "indirect").unionByName(st.cash_flow_rows(ctx, "direct")),
+        "cash_flow": st.cash_flow_all_rows(ctx),
         "income": st.income_statement_rows(ctx),
         "quarterly": qt.quarterly_reports(qt.quarterly_replies(ctx))[0],
         "prices": pr.price_backfill(ctx),
@@ -133,7 +133,7 @@ def export_dossier(ctx: Context, out_dir: str) -> DataFrame:
     """Write each company's sections partitioned by ticker, one folder per
     section, and return the manifest of rows written per ticker and section."""
     spark = ctx.spark
-    cash = st.cash_flow_rows(ctx, "indirect").unionByName(st.cash_flow_rows(ctx, "direct"))
+    cash = st.cash_flow_all_rows(ctx)
     prices = pr.price_history(pr.catchup_prices(ctx))
     sections = {
         "income": st.income_statement_rows(ctx),

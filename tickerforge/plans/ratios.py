@@ -116,8 +116,7 @@ class RatioInputs:
         self.balance = balance if balance is not None else st.balance_sheet_rows(ctx, items=BALANCE_INPUTS)[0]
         self.income = income if income is not None else st.income_statement_rows(ctx, items=INCOME_INPUTS)
         self.cash_flow = cash_flow if cash_flow is not None else (
-            st.cash_flow_rows(ctx, "indirect", items=CASH_FLOW_INPUTS)
-            .unionByName(st.cash_flow_rows(ctx, "direct", items=CASH_FLOW_INPUTS)))
+            st.cash_flow_all_rows(ctx, items=CASH_FLOW_INPUTS))
         self._prices = prices
 
     def year_end_close(self) -> DataFrame:

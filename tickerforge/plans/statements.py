@@ -205,9 +205,25 @@ def cash_flow_routing(ctx: Context) -> DataFrame:
                                         F.first("request_id").alias("request_id"))
 
 
+CASH_FLOW_STATEMENTS = {"direct": "cash_flow_direct", "indirect": "cash_flow_indirect"}
+
+
+def cash_flow_all_rows(ctx: Context, tickers: DataFrame | None = None, items=None) -> DataFrame:
+    """Lines of both cash-flow methods from one parse: each ticker's chosen
+    reply is conformed to the template of its method (unknown replies drop)."""
+    routed, _, _ = routed_cash_flow_replies(ctx, tickers)
+    routed = routed.where(F.col("method").isin(list(CASH_FLOW_STATEMENTS)))
+    long = explode_values(routed, ["ticker", "method"])
+    t = ctx.templates
+    line = (F.when(F.col("method") == "direct", t.lookup("cash_flow_direct", F.col("label")))
+            .otherwise(t.lookup("cash_flow_indirect", F.col("label"))))
+    long = long.select("ticker", "method", "year", "value", line.alias("line"))
+    return conform(long, t, CASH_FLOW_STATEMENTS, keep_years="all", items=items)
+
+
 def cash_flow_rows(ctx: Context, method: str, tickers: DataFrame | None = None, items=None) -> DataFrame:
     """Lines of the tickers whose chosen reply uses ``method``."""
-    statement = f"cash_flow_{method}"
+    statement = CASH_FLOW_STATEMENTS[method]
     routed, _, _ = routed_cash_flow_replies(ctx, tickers)
     mine = routed.where(F.col("method") == method)
     long = explode_values(mine, ["ticker"])

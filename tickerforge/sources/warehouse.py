@@ -5,7 +5,8 @@ the new contents from the current version and writes them to the next version
 folder; the version counts once Spark's committer has written ``_SUCCESS``.
 A reader never sees a half-written table, and a job never overwrites the path
 it is reading. Large tables that change in a known range (daily prices) are
-partitioned by year and rewritten partition by partition instead.
+partitioned by year and rewritten partition by partition instead, and
+append-only tables (quarantine, violations) only ever gain files.
 """
 
 from __future__ import annotations
@@ -97,9 +98,12 @@ class Warehouse:
         return path
 
     def append(self, name: str, df: DataFrame) -> str:
-        """Append rows by writing a new version holding old and new rows."""
-        old = self.read(name, df.schema)
-        return self.replace(name, old.unionByName(df))
+        """Append rows to an append-only table (quarantine, violations, load
+        failures) under ``{name}/data``: each call adds new files through
+        Spark's committer and never rewrites what is stored."""
+        path = f"{self.table_path(name)}/data"
+        df.write.mode("append").parquet(path)
+        return path
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_col: str,
                              staging_root: str | None = None) -> None:
