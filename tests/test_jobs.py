@@ -68,3 +68,19 @@ def test_quarterly_job_and_cascade_delete(spark, small, scratch):
         spark.createDataFrame([(t,) for t in gone], "ticker string"))
     left = wh.read("quarterly_reports", schemas.QUARTERLY_REPORTS)
     assert left.where(left.ticker.isin(gone)).count() == 0
+
+
+def test_cash_flow_jobs_share_pending_and_record_failures(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.1")
+    wh = Warehouse(spark, scratch)
+    ctx = statements.Context(spark, folder)
+    indirect = statements.StatementLoadJob(ctx, wh, "cash_flow_indirect").run()
+    direct = statements.StatementLoadJob(ctx, wh, "cash_flow_direct").run()
+    assert rows_of(indirect) == rows_of(statements.run_cash_flow_indirect_load(spark, folder))
+    assert rows_of(direct) == rows_of(statements.run_cash_flow_direct_load(spark, folder))
+    both = {r.ticker for r in indirect.select("ticker").distinct().collect()}
+    assert not both & {r.ticker for r in direct.select("ticker").distinct().collect()}
+    assert wh.exists("load_failures")
+    statements.StatementLoadJob(ctx, wh, "income").run()
+    assert wh.read("income_statement", schemas.STATEMENT_LINES).count() == \
+        statements.run_income_statement_load(spark, folder).count()

@@ -275,7 +275,10 @@ class StatementLoadJob:
 
     Tickers already stored are skipped unless ``refresh``; all stored rows of
     each loaded ticker are replaced at once; tickers whose replies are all
-    unusable are recorded in ``load_failures`` and the others still load.
+    unusable (or, for income, hold no kept year) are recorded in
+    ``load_failures`` and the others still load. The indirect cash-flow load
+    also lists tickers whose chosen reply has no known method marker in
+    ``cash_flow_unknown``.
     """
 
     TABLES = {"balance": "balance_sheet", "income": "income_statement",
@@ -294,16 +297,25 @@ class StatementLoadJob:
             other = self.TABLES["cash_flow_direct" if self.statement.endswith("indirect") else "cash_flow_indirect"]
             loaded = target.unionByName(self.wh.read(other, STATEMENT_LINES))
         todo = pending(self.ctx.universe_tickers(), loaded, self.refresh)
-        failures = None
         if self.statement == "balance":
             rows, failures = balance_sheet_rows(self.ctx, todo)
         elif self.statement == "income":
             rows = income_statement_rows(self.ctx, todo)
+            landed = (self.ctx.landing.vendor_income.select(norm_ticker("cp").alias("ticker"))
+                      .join(todo, "ticker", "left_semi").distinct())
+            failures = (landed.join(rows.select("ticker").distinct(), "ticker", "left_anti")
+                        .select(F.lit("income").alias("dataset"), "ticker",
+                                F.lit("no rows in the kept years").alias("error")))
         else:
-            rows = cash_flow_rows(self.ctx, self.statement.split("_")[-1], todo)
+            method = self.statement.split("_")[-1]
+            rows = cash_flow_rows(self.ctx, method, todo)
+            routed, payloads, chosen = routed_cash_flow_replies(self.ctx, todo)
+            failures = failed_tickers(payloads, chosen, "cash_flow")
+            if method == "indirect":
+                unknown = routed.where(F.col("method") == "unknown").select("ticker", "request_id").distinct()
+                self.wh.append("cash_flow_unknown", unknown)
         self.wh.replace(table, replace_by_key(target, rows, ["ticker"]))
-        if failures is not None:
-            self.wh.append("load_failures", failures)
+        self.wh.append("load_failures", failures)
         return self.wh.read(table, STATEMENT_LINES)
 
 
