@@ -84,3 +84,17 @@ def test_cash_flow_jobs_share_pending_and_record_failures(spark, data_root, scra
     statements.StatementLoadJob(ctx, wh, "income").run()
     assert wh.read("income_statement", schemas.STATEMENT_LINES).count() == \
         statements.run_income_statement_load(spark, folder).count()
+
+
+def test_cascade_delete_reaches_prices(spark, small, scratch):
+    wh = Warehouse(spark, scratch)
+    ctx = statements.Context(spark, small)
+    jobs = prices.PriceJobs(ctx, wh)
+    jobs.backfill()
+    before = jobs.stored()
+    victim = before.select("ticker").orderBy("ticker").first().ticker
+    expected = before.where(before.ticker != victim).count()
+    CascadeDeleteJob(wh, {"companies": schemas.COMPANIES}).run(spark.createDataFrame([(victim,)], "ticker string"))
+    after = jobs.stored()
+    assert after.where(after.ticker == victim).count() == 0
+    assert after.count() == expected

@@ -17,7 +17,8 @@ from tickerforge.plans.statements import Context
 from tickerforge.plans.ratios import clean_ratio_values
 from tickerforge.plans.universe import listing_rows, normalize_companies
 from tickerforge.session import work_dir
-from tickerforge.sources.warehouse import Warehouse
+from tickerforge.sources.schemas import DAILY_PRICES
+from tickerforge.sources.warehouse import Warehouse, with_year
 
 # Column rules of the company table: maximum lengths in characters.
 COMPANY_MAX_LENGTHS = {"ticker": 10, "company_name": 300, "industry_name": 200}
@@ -83,19 +84,30 @@ def cascade_delete_report(children: dict[str, DataFrame], delisted: DataFrame) -
 
 
 class CascadeDeleteJob:
-    """Removes companies and every dependent row from the stored tables."""
+    """Removes companies and every dependent row from the stored tables: the
+    versioned tables are rewritten without them, and the year-partitioned
+    price table only in the years where they have rows."""
 
     CHILDREN = ["balance_sheet", "income_statement", "cash_flow_indirect", "cash_flow_direct",
-                "quarterly_reports"]
+                "quarterly_reports", "financial_ratio"]
+    PRICES = "daily_prices"
 
     def __init__(self, warehouse: Warehouse, schemas: dict):
         self.wh, self.schemas = warehouse, schemas
 
     def run(self, tickers: DataFrame) -> None:
         for name in ["companies", *self.CHILDREN]:
-            if self.wh.exists(name):
+            if self.wh.current_path(name) is not None:
                 current = self.wh.read(name, self.schemas[name])
                 self.wh.replace(name, delete_keys(current, tickers, ["ticker"]))
+        if self.wh.exists(self.PRICES):
+            stored = self.wh.read(self.PRICES, with_year(DAILY_PRICES))
+            gone = stored.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
+            # The years holding removed rows: a list bounded by the calendar.
+            years = [r[0] for r in gone.select("year").distinct().collect()]
+            if years:
+                keep = delete_keys(stored.where(F.col("year").isin(years)), tickers, ["ticker"])
+                self.wh.overwrite_partitions(self.PRICES, keep, "year")
 
 
 def load_summary(ctx: Context) -> DataFrame:

@@ -58,8 +58,10 @@ class Warehouse:
         return f"{self.table_path(name)}/v={v[-1]:06d}" if v else None
 
     def exists(self, name: str) -> bool:
+        """A committed version, or a partitioned or append-only data folder
+        (dynamic partition overwrites leave no ``_SUCCESS`` at its root)."""
         return self.current_path(name) is not None or self._fs.exists(
-            self._Path(f"{self.table_path(name)}/data/_SUCCESS"))
+            self._Path(f"{self.table_path(name)}/data"))
 
     # Reads -------------------------------------------------------------------
 
