@@ -43,3 +43,16 @@ def test_balance_numbering_averaging_and_copies(spark):
         ("AAA", "balance", 2019, "c1", 3, 2.0),
         ("AAA", "balance", 2019, None, 5, 7.0),
     ]
+
+
+def test_failed_tickers_are_those_without_a_usable_reply(spark):
+    from tickerforge.plans.statements import choose_replies, failed_tickers
+    t = dt.datetime(2025, 1, 1)
+    # Made-up replies: an error object, truncated text, an empty array and one good reply.
+    payloads = spark.createDataFrame(
+        [(1, "BAD", 1, t, '{"error":"Too Many Requests"}'), (2, "BAD", 1, t, '[{"id":1'),
+         (3, "EMPTY", 1, t, "[]"), (4, "OK", 1, t, json.dumps([item("A. Tài sản", [])]))],
+        REPORT_PAYLOADS)
+    chosen = choose_replies(payloads)
+    got = sorted((r.ticker, r.error) for r in failed_tickers(payloads, chosen, "balance").collect())
+    assert got == [("BAD", "no usable reply"), ("EMPTY", "no usable reply")]

@@ -233,8 +233,25 @@ def cash_flow_rows(ctx: Context, method: str, tickers: DataFrame | None = None,
 
 
 def unknown_cash_flow_tickers(ctx: Context) -> DataFrame:
+    """Tickers whose chosen cash-flow reply has neither method's marker line."""
     routed, _, _ = routed_cash_flow_replies(ctx)
-    return routed.where(F.col("method") == "unknown").select("ticker", "request_id").distinct()
+    return (routed.where(F.col("method") == "unknown")
+            .groupBy("ticker").agg(F.first("request_id").alias("request_id"),
+                                   F.first("report_type").alias("report_type")))
+
+
+def load_failures(ctx: Context) -> DataFrame:
+    """Per dataset, universe tickers with landed statement replies of which
+    none is usable: what the loaders record and skip."""
+    balance = failed_tickers(*_payloads_and_choice(ctx, [BALANCE]), "balance")
+    cash = failed_tickers(*_payloads_and_choice(ctx, [DIRECT_CASH_FLOW, INDIRECT_CASH_FLOW], INDIRECT_CASH_FLOW),
+                          "cash_flow")
+    return balance.unionByName(cash)
+
+
+def _payloads_and_choice(ctx: Context, types, prefer=None):
+    payloads = statement_payloads(ctx, types)
+    return payloads, choose_replies(payloads, prefer_type=prefer)
 
 
 # Raw unnesting and restatements -----------------------------------------------
@@ -319,6 +336,14 @@ class StatementLoadJob:
         return self.wh.read(table, STATEMENT_LINES)
 
 
+def run_cash_flow_unknown(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return unknown_cash_flow_tickers(Context(spark, landing_dir))
+
+
+def run_load_failures(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return load_failures(Context(spark, landing_dir))
+
+
 def run_balance_sheet_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     return balance_sheet_rows(Context(spark, landing_dir))[0]
 
