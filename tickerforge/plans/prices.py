@@ -78,8 +78,9 @@ def backfill_bars(quotes: DataFrame, start=DEFAULT_BACKFILL_START) -> tuple[Data
     """(bars, quarantined) from each ticker's latest reply. A date repeated
     inside a reply keeps the bar earlier in the array."""
     chosen = latest_quote_replies(quotes)
+    # Copies of the chosen reply give identical bars, which the per-date
+    # choice below collapses, so the payload text is not deduplicated.
     picked = quotes.join(chosen.select("ticker", "request_id"), ["ticker", "request_id"], "left_semi")
-    picked = picked.dropDuplicates(["request_id"])
     bars = (picked.select("ticker", F.posexplode(parse_bars("data")).alias("pos", "b"))
             .select("ticker", "pos", date10(F.col("b.date")).alias("date"),
                     F.col("b.priceOpen").alias("open"), F.col("b.priceHigh").alias("high"),
@@ -89,7 +90,8 @@ def backfill_bars(quotes: DataFrame, start=DEFAULT_BACKFILL_START) -> tuple[Data
     first = latest_per_key(bars, ["ticker", "date"], [-F.col("pos")],
                            cols=["open", "high", "low", "close", "volume"])
     quarantined = picked.where(~_is_array("data")).select(
-        F.lit("quote_payloads").alias("source"), "request_id", "ticker", F.lit("not_array").alias("reason"))
+        F.lit("quote_payloads").alias("source"), "request_id", "ticker",
+        F.lit("not_array").alias("reason")).dropDuplicates(["request_id"])
     return first.select(*DAILY_PRICES.names), quarantined
 
 

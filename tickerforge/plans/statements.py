@@ -274,7 +274,9 @@ def restated_statement_lines(payloads: DataFrame) -> DataFrame:
     # Rank replies per ticker on metadata alone (a handful per ticker).
     w = Window.partitionBy("ticker").orderBy(F.col("fetched_at").desc(), F.col("request_id").desc())
     ranked = status.withColumn("rk", F.row_number().over(w)).where(F.col("rk") <= 2)
-    picked = p.dropDuplicates(["request_id"]).join(ranked.select("request_id", "rk"), "request_id")
+    # Copies of a reply average to the same cells, so only the reply keys
+    # are deduplicated; the payload text is not shuffled for it.
+    picked = p.join(ranked.select("request_id", "rk"), "request_id")
     items = number_repeats(explode_items(picked, "data", ["ticker", "rk"]), ["ticker", "rk"], [])
     long = explode_values(items, ["ticker", "rk"]).where(F.col("year").isNotNull())
     cells = long.groupBy("ticker", "rk", "year", "label").agg(F.avg("value").alias("value"))
