@@ -418,3 +418,107 @@ def ratios(folder):
             out[item] = _r(_mul(v[item], 100.0) if pct else v[item], 2)
         res[(t, y)] = out
     return res
+
+
+# Reports ---------------------------------------------------------------------
+
+def year_end_close(folder):
+    table = price_catchup(folder)
+    last_year, closes = {}, {}
+    for (t, d), bar in table.items():
+        last_year[t] = max(last_year.get(t, 0), d.year)
+        if bar[3] is not None and ((t, d.year) not in closes or d > closes[(t, d.year)][0]):
+            closes[(t, d.year)] = (d, bar[3])
+    return {k: v[1] * 1000.0 for k, v in closes.items() if k[1] < last_year[k[0]]}
+
+
+def price_gap_report(folder):
+    table = price_catchup(folder)
+    days = sorted({d for _, d in table})
+    per = {}
+    for t, d in table:
+        per.setdefault(t, set()).add(d)
+    out = {}
+    for t, ds in per.items():
+        lo, hi = min(ds), max(ds)
+        missing = [d for d in days if lo < d < hi and d not in ds]
+        if missing:
+            out[t] = (len(missing), missing[0])
+    return out
+
+
+def upsert_prices_today(folder, day=dt.date(2025, 12, 31)):
+    U = universe(folder)
+    table = price_backfill(folder)
+    best = {}
+    for u in load(folder, "price_updates"):
+        t = tick(u["ticker"])
+        if t not in U or dt.date.fromisoformat(u["date"][:10]) != day:
+            continue
+        o = (u["received_at"], u["request_id"], -u["pos"])
+        if t not in best or o > best[t][0]:
+            best[t] = (o, u)
+    for t, (_, u) in best.items():
+        vol = _half_away(u["volume"])
+        if (t, day) in table:
+            old = table[(t, day)]
+            table[(t, day)] = [old[0], old[1], old[2], u["priceClose"], vol]
+        else:
+            table[(t, day)] = [u["priceOpen"], u["priceHigh"], u["priceLow"], u["priceClose"], vol]
+    return table
+
+
+def missing_quarters(folder):
+    U = universe(folder)
+    covered = set()
+    for r in load(folder, "quarter_payloads"):
+        arr = parse_json_array(r["data"])
+        if arr:
+            covered.add((tick(r["ticker"]), r["year"], r["quarter"]))
+    return {(t, y, q) for t in U for y in range(2020, 2026) for q in range(1, 5)} - covered
+
+
+def listing_snapshot_changes(folder):
+    rows = {}
+    for r in load(folder, "listing"):
+        k = (r["snapshot"], tick(r["symbol"]))
+        cand = (r["organ_name"] is None, r["organ_name"] or "", r["icb_code3"] is None, r["icb_code3"] or "",
+                r["organ_name"], r["icb_code3"])
+        if k not in rows or cand < rows[k]:
+            rows[k] = cand
+    snaps = sorted({s for s, _ in rows})
+    out = set()
+    for prev, cur in zip(snaps, snaps[1:]):
+        tp = {t: v for (s, t), v in rows.items() if s == prev}
+        tc = {t: v for (s, t), v in rows.items() if s == cur}
+        for t in set(tp) | set(tc):
+            if t not in tp:
+                out.add((cur, t, "added", None, None))
+            elif t not in tc:
+                out.add((cur, t, "dropped", None, None))
+            else:
+                if tp[t][4] != tc[t][4]:
+                    out.add((cur, t, "renamed", tp[t][4], tc[t][4]))
+                if tp[t][5] != tc[t][5]:
+                    out.add((cur, t, "reclassified", tp[t][5], tc[t][5]))
+    return out
+
+
+def restated_statement_lines(folder):
+    replies = {}
+    for r in load(folder, "report_payloads"):
+        if r["report_type"] != 1 or not (parse_json_array(r["data"]) or []):
+            continue
+        replies.setdefault(tick(r["ticker"]), {})[r["request_id"]] = r
+    out = {}
+    for t, rs in replies.items():
+        ordered = sorted(rs.values(), key=lambda r: (r["fetched_at"], r["request_id"]))
+        if len(ordered) < 2:
+            continue
+        old, _ = _cells(parse_json_array(ordered[-2]["data"]))
+        new, _ = _cells(parse_json_array(ordered[-1]["data"]))
+        for k in set(old) & set(new):
+            a, b = _mean(old[k]), _mean(new[k])
+            if a != b:
+                out[(t, k[0], k[1])] = (a, b)
+    return out

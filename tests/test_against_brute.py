@@ -94,3 +94,30 @@ def test_ratios(spark, folder):
             g = got[k][name]
             assert (g is None and v is None) or (g is not None and v is not None and same(float(g), float(v))), \
                 (k, name, g, v)
+
+
+@pytest.mark.parametrize("folder", folders())
+def test_report_queries(spark, folder):
+    got = {(r.ticker, r.year): r.close_vnd for r in prices.run_year_end_close(spark, folder).collect()}
+    assert got == pytest.approx(brute.year_end_close(folder))
+    got = {r.ticker: (r.missing_days, r.first_missing) for r in prices.run_price_gap_report(spark, folder).collect()}
+    assert got == brute.price_gap_report(folder)
+    got = {(r.ticker, r.date): [r.open, r.high, r.low, r.close, r.volume]
+           for r in prices.run_upsert_prices_today(spark, folder).collect()}
+    assert got == brute.upsert_prices_today(folder)
+    got = {tuple(r) for r in quarterly.run_missing_quarters(spark, folder).collect()}
+    assert got == brute.missing_quarters(folder)
+    got = {tuple(r) for r in universe.run_listing_snapshot_changes(spark, folder).collect()}
+    assert got == brute.listing_snapshot_changes(folder)
+
+
+@pytest.mark.parametrize("folder", folders() + [os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")])
+def test_restated_statement_lines(spark, folder):
+    got = {(r.ticker, r.year, r.label): (r.old_value, r.new_value)
+           for r in statements.run_restated_statement_lines(spark, folder).collect()}
+    want = brute.restated_statement_lines(folder)
+    assert got.keys() == want.keys()
+    for k, (a, b) in want.items():
+        ga, gb = got[k]
+        assert (ga is None) == (a is None) and (gb is None) == (b is None)
+        assert (a is None or same(ga, a)) and (b is None or same(gb, b)), k
