@@ -144,19 +144,37 @@ def apply_catchup(prices: DataFrame, winners: DataFrame, lo) -> DataFrame:
     return untouched.unionByName(merged)
 
 
-def price_catchup(ctx: Context, prices: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def price_catchup(ctx: Context, prices: DataFrame, as_of=DEFAULT_AS_OF, lo=None) -> DataFrame:
     """The price table after catching up from the latest stored date through
-    ``as_of``; unchanged when the table is empty or already current."""
-    lo = latest_date(prices).first()["latest_date"]
+    ``as_of``; unchanged when the table is empty or already current. ``lo``,
+    when known, is that latest date; otherwise it is read from ``prices``."""
+    if lo is None:
+        lo = latest_date(prices).first()["latest_date"]
     if lo is None or lo >= as_of:
         return prices
     winners = catchup_bars(ctx.landing.price_updates, ctx.universe_tickers(), lo, as_of)
     return apply_catchup(prices, winners, lo)
 
 
+DATE_ONLY = T.StructType([T.StructField("date", T.StringType())])
+
+
+def backfill_latest_date(quotes: DataFrame, start=DEFAULT_BACKFILL_START):
+    """The latest date a backfill from ``quotes`` stores, reading only the
+    ``date`` field of each ticker's latest reply: the same value as the
+    maximum over ``backfill_bars``, without typing every bar."""
+    chosen = latest_quote_replies(quotes)
+    picked = quotes.join(chosen.select("ticker", "request_id"), ["ticker", "request_id"], "left_semi")
+    dates = (picked.select(F.explode(parse_bars("data", DATE_ONLY)).alias("b"))
+             .select(date10(F.col("b.date")).alias("date")).where(F.col("date") >= F.lit(start)))
+    return dates.agg(F.max("date")).first()[0]
+
+
 def catchup_prices(ctx: Context, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Backfill, then catch-up: the price table the reports read."""
-    return price_catchup(ctx, price_backfill(ctx), as_of)
+    quotes = universe_quotes(ctx)
+    lo = backfill_latest_date(quotes)
+    return price_catchup(ctx, price_backfill(ctx), as_of, lo=lo)
 
 
 def upsert_prices_today(ctx: Context, prices: DataFrame, day=DEFAULT_TODAY) -> DataFrame:
