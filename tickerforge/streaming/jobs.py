@@ -170,8 +170,9 @@ STREAM_QUARTERLY = T.StructType([
 
 
 class QuarterlyReportsStream(_FileStream):
-    """Upserts arriving quarterly replies on (ticker, year, quarter); a reply
-    only replaces a stored one with a smaller (fetched_at, request_id)."""
+    """Upserts arriving quarterly replies on (ticker, year, quarter) into a
+    year-partitioned table; a reply only replaces a stored one with a smaller
+    (fetched_at, request_id), and a batch rewrites only the years it touches."""
 
     schema = QUARTER_PAYLOADS
     TABLE, VIOLATIONS = "stream_quarterly_reports", "quarterly_violations"
@@ -190,7 +191,13 @@ class QuarterlyReportsStream(_FileStream):
         cand = latest_per_key(non_empty.where(ok), ["ticker", "year", "quarter"], ["fetched_at", "request_id"],
                               cols=["data", "fetched_at", "request_id"], unique_order=True)
         keys = ["ticker", "year", "quarter"]
-        current = self.wh.read(self.TABLE, STREAM_QUARTERLY)
+        cand = cand.checkpoint()
+        # The years this batch touches: a list bounded by the calendar. Only
+        # those partitions of the year-partitioned table are rewritten.
+        years = [r[0] for r in cand.select("year").distinct().collect()]
+        if not years:
+            return
+        current = self.wh.read(self.TABLE, STREAM_QUARTERLY).where(F.col("year").isin(years))
         j = current.alias("t").join(cand.alias("s"), keys, "full_outer")
         in_s = F.col("s.request_id").isNotNull()
         wins = in_s & (F.col("t.src_request_id").isNull() |
@@ -200,7 +207,7 @@ class QuarterlyReportsStream(_FileStream):
                           F.when(wins, F.localtimestamp()).otherwise(F.col("t.inserted_at")).alias("inserted_at"),
                           F.when(wins, F.col("s.fetched_at")).otherwise(F.col("t.src_fetched_at")).alias("src_fetched_at"),
                           F.when(wins, F.col("s.request_id")).otherwise(F.col("t.src_request_id")).alias("src_request_id"))
-        self.wh.replace(self.TABLE, merged)
+        self.wh.overwrite_partitions(self.TABLE, merged, "year")
 
 
 def stream_price_table(warehouse: Warehouse) -> DataFrame:
