@@ -141,8 +141,3 @@ def pg_number_mask(c) -> Column:
         .when(F.abs(c) > 999999999, F.lit(" ###,###,###"))
         .otherwise(F.lpad(F.format_number(c.cast("double"), 0), 12, " "))
     )
-
-
-def max_by_struct(value: Column, *order: Column) -> Column:
-    """The ``value`` of the row with the largest ``order`` tuple."""
-    return F.max_by(value, F.struct(*order))

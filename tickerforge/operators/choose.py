@@ -31,16 +31,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return picked.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in cols])
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                  cols: Sequence[str] | None = None) -> DataFrame:
-    """The row with the smallest ``order`` tuple per ``keys``."""
-    cols = [c for c in (cols or df.columns) if c not in keys]
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    row = F.struct(*[F.col(c) for c in cols])
-    picked = df.groupBy(*keys).agg(F.min_by(row, F.struct(*order_cols, row)).alias("__row"))
-    return picked.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in cols])
-
-
 def first_non_null(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[Column | str]) -> DataFrame:
     """Per ``keys``, the first non-NULL ``value`` by ``order`` (NULL when all are NULL)."""
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]

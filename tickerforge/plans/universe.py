@@ -62,10 +62,6 @@ def company_universe(listing: DataFrame, members: DataFrame) -> DataFrame:
             .select("ticker", "r.company_name", "r.industry_name"))
 
 
-def universe_tickers(landing: Landing) -> DataFrame:
-    return company_universe(landing.listing, landing.exchange_members).select("ticker")
-
-
 def normalize_companies(companies: DataFrame) -> DataFrame:
     """Upper-case trimmed tickers; lower-case trimmed names and industries.
     Only spaces are trimmed, tabs and inner spaces stay; idempotent."""
