@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from tickerforge.plans import prices, quarterly, universe, vendor
+from tickerforge.plans import maintenance, prices, quarterly, universe, vendor
 
 CASES = [
     ("company_universe", universe.run_company_universe, universe.COMPANY_UNIVERSE_SQL),
@@ -18,6 +18,10 @@ CASES = [
     ("dedup_stored_rows", vendor.run_dedup_stored_rows, vendor.DEDUP_STORED_ROWS_SQL),
     ("check_ranges", quarterly.run_check_ranges, quarterly.CHECK_RANGES_SQL),
     ("price_revision_audit", prices.run_price_revision_audit, prices.PRICE_REVISION_AUDIT_SQL),
+    ("vendor_ratios_long", vendor.run_vendor_ratios_long, vendor.VENDOR_RATIOS_LONG_SQL),
+    ("check_primary_key", maintenance.run_check_primary_key, maintenance.CHECK_PRIMARY_KEY_SQL),
+    ("check_foreign_key", maintenance.run_check_foreign_key, maintenance.CHECK_FOREIGN_KEY_SQL),
+    ("check_columns", maintenance.run_check_columns, maintenance.CHECK_COLUMNS_SQL),
 ]
 
 
@@ -37,7 +41,7 @@ def canon(rows):
     return sorted((tuple(cell(x) for x in r) for r in rows), key=lambda t: tuple((v is None, repr(v)) for v in t))
 
 
-@pytest.mark.parametrize("sub", ["sf0.01", "odd"])
+@pytest.mark.parametrize("sub", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, data_root, sub, name, fn, sql):
     folder = os.path.join(data_root, sub)

@@ -295,3 +295,45 @@ class ValidateWarehouseJob:
 
     def spark_read(self) -> DataFrame:
         return self.wh.spark.read.parquet(self.wh.current_path("violations"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+def _ticker_sql(c: str) -> str:
+    return f"upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+
+
+CHECK_PRIMARY_KEY_SQL = f"""
+WITH l AS (
+  SELECT CASE WHEN t = '' THEN NULL ELSE t END AS ticker, snapshot
+  FROM (SELECT {_ticker_sql('symbol')} AS t, snapshot FROM listing))
+SELECT ticker, snapshot, count(*) AS row_count FROM l
+GROUP BY ticker, snapshot HAVING count(*) > 1 OR ticker IS NULL
+"""
+
+
+def _foreign_key_sql() -> str:
+    from tickerforge.plans.universe import COMPANY_UNIVERSE_SQL
+    parts = []
+    for table, col in LANDED_TICKER_COLUMNS:
+        parts.append(f"""SELECT '{table}' AS table_name, x.t AS ticker, count(*) AS row_count
+  FROM (SELECT {_ticker_sql(col)} AS t FROM {table}) x
+  WHERE NOT EXISTS (SELECT 1 FROM u WHERE u.ticker = x.t) GROUP BY x.t""")
+    return f"WITH u AS ({COMPANY_UNIVERSE_SQL})\n" + "\nUNION ALL\n".join(parts)
+
+
+CHECK_FOREIGN_KEY_SQL = _foreign_key_sql()
+
+
+def _check_columns_sql() -> str:
+    from tickerforge.plans.universe import COMPANY_UNIVERSE_SQL
+    return f"""WITH u AS ({COMPANY_UNIVERSE_SQL})
+SELECT ticker, 'ticker' AS column_name, 'not_null' AS rule, CAST(NULL AS INTEGER) AS length FROM u WHERE ticker IS NULL
+UNION ALL SELECT ticker, 'ticker', 'max_length', CAST(length(ticker) AS INTEGER) FROM u WHERE length(ticker) > 10
+UNION ALL SELECT ticker, 'company_name', 'max_length', CAST(length(company_name) AS INTEGER) FROM u
+  WHERE length(company_name) > 300
+UNION ALL SELECT ticker, 'industry_name', 'max_length', CAST(length(industry_name) AS INTEGER) FROM u
+  WHERE length(industry_name) > 200
+"""
+
+
+CHECK_COLUMNS_SQL = _check_columns_sql()

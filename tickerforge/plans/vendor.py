@@ -69,9 +69,15 @@ def run_dedup_stored_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, tables registered as views under their names).
 _TICKER_SQL = "upper(regexp_replace(cp, '^\\s+|\\s+$', '', 'g'))"
 
+
+def _nan_to_null_sql(x: str) -> str:
+    # DuckDB's isnan misses some NaN bit patterns read from Parquet; their
+    # text form is reliable.
+    return f"CASE WHEN lower(CAST({x} AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE {x} END"
+
 VENDOR_INCOME_LONG_SQL = f"""
 SELECT {_TICKER_SQL} AS ticker, nam AS year, fetched_at, metric,
-       CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+       {_nan_to_null_sql('value')} AS value
 FROM vendor_income UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE (cp, nam, fetched_at))))
 """
 
@@ -87,7 +93,7 @@ WHERE year IS NOT NULL AND year BETWEEN 2019 AND 2026
 DEDUP_STORED_ROWS_SQL = f"""
 WITH r AS (
   SELECT {_TICKER_SQL} AS ticker, nam AS year, fetched_at,
-         CASE WHEN isnan(dt_thuan) THEN NULL ELSE dt_thuan END AS revenue, cp
+         {_nan_to_null_sql('dt_thuan')} AS revenue, cp
   FROM vendor_income)
 SELECT ticker, year, fetched_at, revenue FROM (
   SELECT *, row_number() OVER (PARTITION BY ticker, year ORDER BY fetched_at DESC, cp DESC) AS rn
@@ -96,3 +102,9 @@ WHERE rn = 1
 UNION ALL
 SELECT ticker, year, fetched_at, revenue FROM r WHERE ticker IS NULL OR year IS NULL
 """
+
+VENDOR_RATIOS_LONG_SQL = f"""
+SELECT {_TICKER_SQL} AS ticker, nam AS year, fetched_at, metric,
+       {_nan_to_null_sql('value')} AS value
+FROM vendor_ratios UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE (cp, nam, ky, fetched_at))))
+"""
