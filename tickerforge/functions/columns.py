@@ -15,7 +15,8 @@ def _constant(key: str, make) -> Column:
     """A literal Column built once per Spark context and reused; Columns are
     immutable expressions, so sharing them between plans is safe."""
     from pyspark import SparkContext
-    ctx = id(SparkContext._active_spark_context)
+    sc = SparkContext._active_spark_context
+    ctx = (id(sc), sc.applicationId if sc is not None else None)
     if _CONSTANTS.get("__ctx") != ctx:
         _CONSTANTS.clear()
         _CONSTANTS["__ctx"] = ctx
