@@ -52,12 +52,21 @@ class _FileStream:
         return w.start()
 
 
+def ticker_bucket(n_buckets: int) -> F.Column:
+    """A stable hash bucket of the ticker, the partition column of tables that
+    are rewritten a few tickers at a time."""
+    return F.pmod(F.xxhash64("ticker"), F.lit(n_buckets)).cast("int")
+
+
 class BalanceSheetStream(_FileStream):
-    """Keeps ``balance_sheet`` equal to the batch load over all replies received:
-    a ticker's rows are replaced whenever a newer usable reply arrives."""
+    """Keeps ``stream_balance_sheet`` equal to the batch load over all replies
+    received: a ticker's rows are replaced whenever a newer usable reply
+    arrives. The table is partitioned by a hash bucket of the ticker, so a
+    micro-batch rewrites only the buckets of the tickers it replaces."""
 
     schema = REPORT_PAYLOADS
-    TABLE, REPLIES = "balance_sheet", "balance_sheet_replies"
+    TABLE, REPLIES = "stream_balance_sheet", "stream_balance_replies"
+    N_BUCKETS = 64
 
     def __init__(self, spark, warehouse, source_dir, checkpoint_dir, templates: Templates,
                  tickers: DataFrame, **kw):
@@ -80,17 +89,30 @@ class BalanceSheetStream(_FileStream):
                  .select("ticker", F.col("c.request_id").alias("request_id"),
                          F.col("c.fetched_at").alias("fetched_at")))
         newer = newer.checkpoint()
-        if newer.isEmpty():
+        # The buckets touched: at most N_BUCKETS small integers.
+        buckets = [r[0] for r in newer.select(ticker_bucket(self.N_BUCKETS)).distinct().collect()]
+        if not buckets:
             return
         rows, _ = balance_rows_from_payloads(p.join(newer.select("ticker", "request_id"),
                                                     ["ticker", "request_id"], "left_semi"), self.templates)
-        table = self.wh.read(self.TABLE, STATEMENT_LINES)
+        table = (self.wh.read(self.TABLE, with_bucket(STATEMENT_LINES))
+                 .where(F.col("bucket").isin(buckets)))
         kept = table.join(newer.select("ticker"), "ticker", "left_anti")
-        self.wh.replace(self.TABLE, kept.unionByName(rows))
+        fresh = rows.withColumn("bucket", ticker_bucket(self.N_BUCKETS))
+        self.wh.overwrite_partitions(self.TABLE, kept.unionByName(fresh), "bucket")
         keep_keys = stored.join(newer.select("ticker"), "ticker", "left_anti")
         self.wh.replace(self.REPLIES, keep_keys.unionByName(newer))
 
 
+def with_bucket(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
+
+
+def stream_balance_table(warehouse: Warehouse) -> DataFrame:
+    """The balance table a balance stream maintains, in the stored table's columns."""
+    return warehouse.read(BalanceSheetStream.TABLE, with_bucket(STATEMENT_LINES)).select(*STATEMENT_LINES.names)
+
+
 STREAM_PRICES = T.StructType(DAILY_PRICES.fields + [
     T.StructField("src_received_at", T.TimestampNTZType()), T.StructField("src_request_id", T.LongType()),
     T.StructField("src_pos", T.IntegerType()), T.StructField("from_update", T.BooleanType()),
