@@ -31,6 +31,9 @@ BALANCE, DIRECT_CASH_FLOW, INDIRECT_CASH_FLOW = 1, 3, 4
 INCOME_YEARS = (2019, 2024)
 
 
+_TEMPLATE_CACHE: dict = {}
+
+
 class Context:
     """Inputs most jobs share: landed tables, templates and the universe."""
 
@@ -42,8 +45,18 @@ class Context:
 
     @property
     def templates(self) -> Templates:
+        """The templates, read once per application and template folder
+        version (the folder's modification time changes when it is rewritten)."""
         if self._templates is None:
-            self._templates = load_templates(self.landing.statement_templates)
+            path = self.landing.path("statement_templates")
+            jvm = self.spark.sparkContext._jvm
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            key = (self.spark.sparkContext.applicationId, path, fs.getFileStatus(hpath).getModificationTime())
+            if key not in _TEMPLATE_CACHE:
+                _TEMPLATE_CACHE.clear()
+                _TEMPLATE_CACHE[key] = load_templates(self.landing.statement_templates)
+            self._templates = _TEMPLATE_CACHE[key]
         return self._templates
 
     @property
