@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerforge.llm import tables
@@ -29,7 +29,7 @@ from tickerforge.llm.words import SPACED, Chunk, chunks
 
 BUCKETS = 1 << 18
 BYTE_RUNS = (3, 5)
-# Labelled rows that training reads at most, taken by the checksum order of their ids.
+# Labelled rows that training reads at most, taken in the order of their ids' hashes.
 TRAINING_ROWS = 2000
 
 
@@ -108,13 +108,9 @@ def train(texts: pa.Array, labels: np.ndarray, width: int = 8, epochs: int = 4,
     return QualityModel((vectors @ (out[:, 1] - out[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def fit(labelled: DataFrame, text: str, label: str, order: Column, rows: int = TRAINING_ROWS) -> QualityModel:
-    """Train on at most ``rows`` labelled rows, the first by ``order``; rows without a 0 or 1 label are not used.
-
-    Without any usable row the model says 0.5 for every text.
-    """
-    sample = (labelled.where(F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).alias("label"), order.alias("at"))
-              .orderBy("at", "text", "label").limit(rows).toArrow())
+def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
+    """Train on at most ``rows`` labelled documents outside the held-out part; without any, every score is 0.5."""
+    sample = tables.labelled_sample(documents, labels, "quality", ~tables.fold("doc_id", 3, 1), rows).toArrow()
     if not sample.num_rows:
         return QualityModel(np.zeros(BUCKETS, np.float32), 0.0)
     return train(sample["text"], sample["label"].to_numpy())
@@ -133,17 +129,10 @@ def score(documents: DataFrame, model: QualityModel, key: list[str], text: str =
     return documents.select(*key, F.col(text).alias("__text")).mapInArrow(run, schema)
 
 
-def fit_on_labels(documents: DataFrame, labels: DataFrame) -> QualityModel:
-    """Train on labelled documents outside the held-out third."""
-    train_on = (documents.select("doc_id", "text").where(~tables.fold("doc_id", 3, 1))
-                .join(labels.select("doc_id", "quality").where(F.col("quality").isNotNull()).distinct(), "doc_id"))
-    return fit(train_on, "text", "quality", F.xxhash64(F.col("doc_id")))
-
-
 def run_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of good quality, with the third held out from training marked."""
     documents = tables.read(spark, folder, "documents")
-    model = fit_on_labels(documents, tables.read(spark, folder, "labels"))
+    model = fit(documents, tables.read(spark, folder, "labels"))
     return (score(documents, model, ["doc_id"])
             .select("doc_id", tables.fold("doc_id", 3, 1).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))

@@ -26,3 +26,17 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
 def fold(column: str, parts: int, part: int) -> Column:
     """Whether a row's id falls into one of several parts by its checksum; false for a null id."""
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, keep_id: Column, rows: int) -> DataFrame:
+    """At most ``rows`` labelled ids, chosen before any text is read, with their texts: ``text, label``.
+
+    Ids are taken in the order of their hashes among those that ``keep_id``
+    admits, so a rerun finds the same. Only the chosen ids are broadcast, and
+    they are bounded by ``rows``; no text is shuffled.
+    """
+    chosen = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & keep_id)
+              .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    return (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows).select("text", "label"))

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerforge.llm import tables
@@ -33,7 +33,7 @@ from tickerforge.llm.words import PLAIN_LOWER, Chunk, chunks, mix
 BUCKETS = 1 << 20
 BEGINNINGS = (4, 5)
 VOTERS_PER_KIND = 12
-# Labelled rows that training reads at most, taken by the checksum order of their ids.
+# Labelled rows that training reads at most, taken in the order of their ids' hashes.
 TRAINING_ROWS = 6000
 
 
@@ -142,10 +142,9 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 400) -> ToxicityMod
     return ToxicityModel(weight.astype(np.float32), bias)
 
 
-def fit(labelled: DataFrame, text: str, label: str, order: Column, rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Train on at most ``rows`` labelled rows, the first by ``order``; without any, every score is 0.5."""
-    sample = (labelled.where(F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).alias("label"), order.alias("at"))
-              .orderBy("at", "text", "label").limit(rows).toArrow())
+def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
+    """Train on at most ``rows`` labelled documents outside the held-out part; without any, every score is 0.5."""
+    sample = tables.labelled_sample(documents, labels, "toxic", ~tables.fold("doc_id", 5, 0), rows).toArrow()
     if not sample.num_rows:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0)
     return train(sample["text"], sample["label"].to_numpy())
@@ -167,9 +166,7 @@ def score(documents: DataFrame, model: ToxicityModel, key: list[str], text: str
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being toxic, with the fifth held out from training marked."""
     documents = tables.read(spark, folder, "documents")
-    labels = tables.read(spark, folder, "labels").select("doc_id", "toxic").where(F.col("toxic").isNotNull()).distinct()
-    training = documents.select("doc_id", "text").where(~tables.fold("doc_id", 5, 0)).join(labels, "doc_id")
-    model = fit(training, "text", "toxic", F.xxhash64(F.col("doc_id")))
+    model = fit(documents, tables.read(spark, folder, "labels"))
     return (score(documents, model, ["doc_id"])
             .select("doc_id", tables.fold("doc_id", 5, 0).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
