@@ -112,6 +112,9 @@ def contamination(documents: DataFrame, items: DataFrame, doc_id: str = "doc_id"
             F.concat_ws(" ", *[F.col("words")[i + j] for j in range(span)]).alias("phrase"))))
 
     same = lambda a, b: (a["doc_id"].eqNullSafe(b["doc_id"])) & (a["text_key"] == b["text_key"])
+    # The ids alone are far smaller than the hits, so texts that have none rarely need a shuffle.
+    ids = tables.keep(hits.select(F.col("doc_id").alias("id")).distinct(), "suspect-ids")
+    rows = rows.join(ids, rows["doc_id"].eqNullSafe(ids["id"]), "left_semi")
     suspects = rows.join(hits, same(rows, hits)).select(rows["doc_id"], rows["text_key"], "text", "hits").dropDuplicates(["doc_id", "text_key"])
     suspects = with_grams(suspects.select("doc_id", "text_key", "hits", words(F.col("text")).alias("words")), spans)
     windows = reduce(DataFrame.unionByName, [
