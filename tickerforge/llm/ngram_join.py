@@ -9,8 +9,8 @@ independent hash orders. The steps:
 2. Under each order, nodes that share a prefix token and a size range meet in a
    bucket, which is named by its smallest node, its hub.
 3. Similar nodes share a hub under the first order and one under the second. Nodes
-   are grouped by the pair of hubs, which intersects the two filters before any text
-   is read, without listing pairs of nodes.
+   are grouped by the pair of hubs and by size, which intersects the two filters
+   before any text is read, without listing pairs of nodes.
 4. Within a group, similarities are computed exactly. It returns links that connect
    all similar nodes, no more than one a node; larger groups are dealt into blocks,
    and every two blocks are compared.
@@ -51,11 +51,12 @@ def token_sets(chunk: Chunk, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
         found.append((at[whole], hashes[whole]))
     row = chunk.row[np.concatenate([at for at, _ in found])]
     key = np.concatenate([hashes for _, hashes in found])
-    order = np.lexsort((key, row))
-    row, key = row[order], key[order]
-    new = np.concatenate([[True], (key[1:] != key[:-1]) | (row[1:] != row[:-1])]) if len(key) else np.zeros(0, bool)
-    row, key = row[new], key[new]
-    return row, key, np.searchsorted(row, np.arange(chunk.rows + 1))
+    # A chunk has at most 4096 rows, so a row and 52 bits of a hash sort as one number.
+    both = np.sort((row.astype(np.uint64) << np.uint64(52)) | (key >> np.uint64(12)))
+    if len(both):
+        both = both[np.concatenate([[True], both[1:] != both[:-1]])]
+    row = (both >> np.uint64(52)).astype(np.int64)
+    return row, both & np.uint64((1 << 52) - 1), np.searchsorted(row, np.arange(chunk.rows + 1))
 
 
 def digest(key: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -70,7 +71,7 @@ def token_levels(documents: DataFrame, n: int) -> np.ndarray:
         cells = np.zeros(CELLS, np.int64)
         for batch in batches:
             for chunk in chunks(batch.column(0), SPACED_LOWER):
-                cells += np.bincount((token_sets(chunk, n)[1] >> np.uint64(44)).astype(np.int64), minlength=CELLS)
+                cells += np.bincount((token_sets(chunk, n)[1] >> np.uint64(32)).astype(np.int64), minlength=CELLS)
         parts = cells.astype(np.int32).reshape(-1, CELLS_A_ROW)
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts])], names=["part", "counts"])
 
@@ -82,29 +83,29 @@ def token_levels(documents: DataFrame, n: int) -> np.ndarray:
 
     rows = documents.select("text").mapInArrow(count, "part int, counts binary").groupBy("part").applyInPandas(add, "part int, counts binary").collect()
     cells = np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(rows)]) if rows else np.zeros(CELLS, np.int64)
-    return np.floor(np.log2(np.maximum(cells / max(cells.mean(), 4), 1))).astype(np.uint8)
+    return np.minimum(np.floor(np.log2(np.maximum(cells / max(cells.mean(), 4), 1))), 31).astype(np.uint8)
 
 
-def prefixes(chunk: Chunk, n: int, percent: int, levels: np.ndarray) -> dict[str, np.ndarray]:
-    """``node, side, bucket, frequent``: the buckets in which each row's set meets similar ones, for both orders."""
+def prefixes(chunk: Chunk, n: int, percent: int, levels: np.ndarray, frequent: bool) -> dict[str, np.ndarray]:
+    """``side, node, bucket``: where each row's set meets similar ones under both orders, by frequent or by other tokens."""
     row, key, edges = token_sets(chunk, n)
-    size, nodes = np.diff(edges), digest(key, edges)
+    size, nodes = np.diff(edges), digest(key, edges).view(np.int64)
     length = size - (percent * size + 99) // 100 + 1
-    level = levels[(key >> np.uint64(44)).astype(np.int64)]
+    level = levels[(key >> np.uint64(32)).astype(np.int64)].astype(np.uint64)
     # Ranges of sizes three steps wide; a set also joins the range above where one that similar may lie there.
     width = 3 * np.log(100 / percent)
     own = np.floor(np.log(np.maximum(size, 1)) / width).astype(np.uint64)
     above = np.floor(np.log(np.maximum(size, 1) * (100 / percent) * (1 + 1e-9)) / width).astype(np.uint64)
-    out = {"node": [], "side": [], "bucket": [], "frequent": []}
+    out = {"side": [], "node": [], "bucket": []}
     for side in (0, 1):
-        order = np.lexsort(((level.astype(np.uint64) << np.uint64(56)) | (mix(key, side + 1) >> np.uint64(8)), row))
-        first = order[np.arange(len(order)) - edges[row] < length[row]]
-        for ranges, there in ((own, slice(None)), (above, above[row[first]] != own[row[first]])):
-            at = first[there]
-            out["node"].append(nodes[row[at]].view(np.int64))
-            out["bucket"].append(mix(key[at] + ranges[row[at]], side + 3).view(np.int64))
+        # Row, level and 47 bits of the order's hash, as one number; these bits name the token from here on.
+        order = np.sort((row.astype(np.uint64) << np.uint64(52)) | (level << np.uint64(47)) | (mix(key, side + 1) >> np.uint64(17)))
+        first = np.flatnonzero((np.arange(len(order)) - edges[row] < length[row]) & ((order >> np.uint64(47) & np.uint64(31) > 0) == frequent))
+        for ranges, at in ((own, first), (above, first[above[row[first]] != own[row[first]]])):
+            token = (order[at] & np.uint64((1 << 52) - 1)) | (ranges[row[at]] << np.uint64(52))
             out["side"].append(np.full(len(at), side, np.int8))
-            out["frequent"].append(level[at] > 0)
+            out["node"].append(nodes[row[at]])
+            out["bucket"].append(mix(token, side + 3).view(np.int64))
     return {name: np.concatenate(parts) for name, parts in out.items()}
 
 
@@ -152,37 +153,45 @@ def near_duplicates(documents: DataFrame, n: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(chunk.start, chunk.rows), pa.array(np.diff(edges)),
                                                   pa.array(digest(key, edges).view(np.int64))], names=["doc_id", "n_shingles", "node"])
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch.column(0), SPACED_LOWER):
-                yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in prefixes(chunk, n, percent, shared.value).items()})
+    def posts(frequent: bool) -> DataFrame:
+        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for chunk in chunks(batch.column(0), SPACED_LOWER):
+                    columns = prefixes(chunk, n, percent, shared.value, frequent)
+                    yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in columns.items()})
+        return documents.where("doc_id IS NOT NULL").select("text").mapInArrow(post, "side tinyint, node long, bucket long")
 
     seen = tables.keep(documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, node long"), "token-sets")
-    nodes = seen.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    nodes = seen.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"))
 
-    posts = documents.where("doc_id IS NOT NULL").select("text").mapInArrow(post, "node long, side tinyint, bucket long, frequent boolean")
     bucket = Window.partitionBy("bucket")
-    usual = (posts.where("NOT frequent").select("side", "node", F.min("node").over(bucket).alias("hub"), F.max("node").over(bucket).alias("last"))
+    usual = (posts(frequent=False).select("side", "node", F.min("node").over(bucket).alias("hub"), F.max("node").over(bucket).alias("last"))
              .where("hub < last").select("side", "node", "hub"))
-    often = posts.where("frequent").groupBy("side", "bucket", "node").agg(F.count("*").alias("times"))
+    often = posts(frequent=True).groupBy("side", "bucket", "node").agg(F.count("*").alias("times"))
     hubs = often.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("bucket", "hub")
     met = tables.keep(usual.unionByName(often.join(hubs, "bucket").select("side", "node", "hub")).distinct(), "token-hubs")
-    grouped = (met.where("side = 0").select("node", F.col("hub").alias("hub_a")).join(met.where("side = 1").select("node", F.col("hub").alias("hub_b")), "node"))
+    # Similar sets differ by one step of size at most, so each joins its own step and the next.
+    step = F.floor(F.log("size") / float(np.log(100 / percent)))
+    grouped = (met.where("side = 0").select("node", F.col("hub").alias("hub_a"))
+               .join(met.where("side = 1").select("node", F.col("hub").alias("hub_b")), "node").join(nodes, "node")
+               .withColumn("step", F.explode(F.array(step, step + 1)))
+               .select("node", "first_id", F.struct("hub_a", "hub_b", "step").alias("group")))
     grouped = tables.keep(grouped, "hub-pairs")
-    sizes = grouped.groupBy("hub_a", "hub_b").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("members")).where("members > 1")
+    # Of groups with the same members, one is enough.
+    groups = (grouped.groupBy("group").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who")).where("members > 1")
+              .groupBy("members", "who").agg(F.min("group").alias("group")).select("group", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")))
     mine, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
-    cells = (grouped.join(sizes, ["hub_a", "hub_b"]).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("node", F.struct("hub_a", "hub_b", F.least(mine, other).alias("i"), F.greatest(mine, other).alias("j")).alias("cell")))
-    members = tables.keep(cells.join(nodes, "node").groupBy("first_id", "node").agg(F.collect_list("cell").alias("cells")), "group-members")
+    cells = (grouped.join(groups, "group").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("first_id", "node", F.struct("group", F.least(mine, other).alias("i"), F.greatest(mine, other).alias("j")).alias("cell")))
+    members = tables.keep(cells.groupBy("first_id", "node").agg(F.collect_list("cell").alias("cells")), "group-members")
 
     def link(table: pa.Table) -> pa.Table:
         a, b = link_group(table.column("text"), table.column("first_id").to_numpy(), n, percent)
         return pa.table({"a": a, "b": b})
 
-    texts = documents.select("doc_id", "text", F.lit(None).cast("long").alias("unused")).drop("unused")
-    links = (texts.join(members.hint("merge"), texts["doc_id"] == members["first_id"])
-             .select("first_id", "text", F.explode("cells").alias("cell")).select("first_id", "text", "cell.*")
-             .groupBy("hub_a", "hub_b", "i", "j").applyInArrow(link, f"a {kind}, b {kind}"))
+    links = (documents.select("doc_id", "text").join(members.hint("merge"), F.col("doc_id") == F.col("first_id"))
+             .select("first_id", "text", F.explode("cells").alias("cell")).groupBy("cell")
+             .applyInArrow(link, f"a {kind}, b {kind}"))
     # An id on several rows ties their sets together.
     same_id = seen.where("doc_id IS NOT NULL AND n_shingles > 0").join(nodes, "node").where("doc_id <> first_id").select("doc_id", "node", "first_id")
     ties = seen.where("n_shingles > 0").groupBy("doc_id").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("doc_id")

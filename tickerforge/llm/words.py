@@ -2,7 +2,7 @@
 
 A chunk holds the words of some consecutive rows: their byte ranges, the row
 each belongs to, and a 64-bit hash of each word. Texts are never cut; a chunk
-ends between rows once it holds about a megabyte. A null text has no words.
+ends between rows once it holds about a megabyte or 4096 rows. A null text has no words.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
+CHUNK_ROWS = 1 << 12
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -126,7 +127,7 @@ def chunks(texts: pa.Array, separators: Separators) -> Iterator[Chunk]:
     start = 0
     while start < len(texts):
         stop = int(np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, "right")) - 1
-        stop = min(max(stop, start + 1), len(texts))
+        stop = min(max(stop, start + 1), start + CHUNK_ROWS, len(texts))
         yield _chunk(start, data[offsets[start]: offsets[stop]], offsets[start: stop + 1] - offsets[start], separators)
         start = stop
 
