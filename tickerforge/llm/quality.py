@@ -101,10 +101,11 @@ def train(texts: pa.Array, labels: np.ndarray, width: int = 8, epochs: int = 4,
             p /= p.sum(1, keepdims=True)
             p[np.arange(len(group)), [label for label, _, _ in group]] -= 1
             back = p @ out.T
-            out -= now / len(group) * 10 * (mean.T @ p)
+            # Steps are measured against the inputs' lengths, so neither short nor long texts overshoot.
+            out -= now / len(group) / (0.1 + (mean ** 2).sum(1).mean()) * (mean.T @ p)
             bias -= now / len(group) * p.sum(0)
             for (_, bucket, share), g in zip(group, back):
-                vectors[bucket] -= now * 20 * share[:, None] * g
+                vectors[bucket] -= now * 0.05 / (share @ share) * share[:, None] * g
     return QualityModel((vectors @ (out[:, 1] - out[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
