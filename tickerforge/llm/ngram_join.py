@@ -11,7 +11,9 @@ independent hash orders. The steps:
 3. Similar nodes share a hub under the first order and one under the second. Nodes
    are grouped by the pair of hubs and by size, which intersects the two filters
    before any text is read, without listing pairs of nodes.
-4. Within a group, similarities are computed exactly. It returns links that connect
+4. Counts of each set's tokens by bin bound how much two sets differ. Members of a
+   group that are too far from all others by that bound are left out.
+5. Within what is left, similarities are computed exactly. It returns links that connect
    all similar nodes, no more than one a node; larger groups are dealt into blocks,
    and every two blocks are compared.
 
@@ -40,6 +42,7 @@ from tickerforge.llm.words import SPACED_LOWER, Chunk, chunks, mix
 CELLS = 1 << 20
 CELLS_A_ROW = 1 << 14
 BLOCK = 1000
+BINS = 512
 
 
 def token_sets(chunk: Chunk, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,6 +68,25 @@ def digest(key: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return mix(sums[edges[1:]] - sums[edges[:-1]], 12) ^ np.diff(edges).astype(np.uint64)
 
 
+def bin_counts(row: np.ndarray, key: np.ndarray, rows: int) -> pa.Array:
+    """Tokens of each row's set by bin, one byte each; more than 255 count as 255, which only loosens the bound."""
+    counts = np.bincount(row * BINS + (key % np.uint64(BINS)).astype(np.int64), minlength=rows * BINS)
+    edges = np.arange(0, rows * BINS + 1, BINS, dtype=np.int32)
+    return pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(edges), pa.py_buffer(np.minimum(counts, 255).astype(np.uint8))])
+
+
+def not_far(size: np.ndarray, bins: np.ndarray, percent: int) -> np.ndarray:
+    """Which members of a group may be similar to another one."""
+    near = np.zeros(len(size), bool)
+    for i in np.arange(len(size)):
+        if not near[i]:
+            others = np.abs(bins - bins[i]).sum(1) <= (size + size[i]) * (100 - percent) / (100 + percent) + 1e-6
+            others[i] = False
+            near |= others
+            near[i] = others.any()
+    return near
+
+
 def token_levels(documents: DataFrame, n: int) -> np.ndarray:
     """For each cell of the count sketch: 0 for usual tokens, and more the more frequent they are."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,9 +171,10 @@ def near_duplicates(documents: DataFrame, n: int, percent: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column(1), SPACED_LOWER):
-                _, key, edges = token_sets(chunk, n)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(chunk.start, chunk.rows), pa.array(np.diff(edges)),
-                                                  pa.array(digest(key, edges).view(np.int64))], names=["doc_id", "n_shingles", "node"])
+                row, key, edges = token_sets(chunk, n)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(chunk.start, chunk.rows), pa.array(np.diff(edges)), pa.array(digest(key, edges).view(np.int64)),
+                     bin_counts(row, key, chunk.rows)], names=["doc_id", "n_shingles", "node", "bins"])
 
     def posts(frequent: bool) -> DataFrame:
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +184,7 @@ def near_duplicates(documents: DataFrame, n: int, percent: int) -> DataFrame:
                     yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in columns.items()})
         return documents.where("doc_id IS NOT NULL").select("text").mapInArrow(post, "side tinyint, node long, bucket long")
 
-    seen = tables.keep(documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, node long"), "token-sets")
+    seen = tables.keep(documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, node long, bins binary"), "token-sets")
     nodes = seen.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"))
 
     bucket = Window.partitionBy("bucket")
@@ -183,7 +206,15 @@ def near_duplicates(documents: DataFrame, n: int, percent: int) -> DataFrame:
     mine, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
     cells = (grouped.join(groups, "group").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("first_id", "node", F.struct("group", F.least(mine, other).alias("i"), F.greatest(mine, other).alias("j")).alias("cell")))
-    members = tables.keep(cells.groupBy("first_id", "node").agg(F.collect_list("cell").alias("cells")), "group-members")
+
+    def sieve(table: pa.Table) -> pa.Table:
+        bins = np.frombuffer(b"".join(table.column("bins").to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+        return table.drop_columns(["size", "bins"]).filter(pa.array(not_far(table.column("size").to_numpy(), bins, percent)))
+
+    about = seen.where("n_shingles > 0").select("node", F.col("n_shingles").alias("size"), "bins").dropDuplicates(["node"])
+    cells = cells.join(about, "node").select("first_id", "node", "cell", "size", "bins")
+    near = cells.groupBy("cell").applyInArrow(sieve, cells.drop("size", "bins").schema)
+    members = tables.keep(near.groupBy("first_id", "node").agg(F.collect_list("cell").alias("cells")), "group-members")
 
     def link(table: pa.Table) -> pa.Table:
         a, b = link_group(table.column("text"), table.column("first_id").to_numpy(), n, percent)
