@@ -22,12 +22,6 @@ def lower(text):
     return re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
 
 
-@pytest.fixture(scope="module", autouse=True)
-def importable(spark):
-    """Workers started by an earlier test read the package from where the driver found it."""
-    return spark
-
-
 @pytest.fixture(scope="module")
 def texts():
     """Made-up prose with copies, shared passages, near copies, an empty and a null text, and a very long one."""
