@@ -98,3 +98,13 @@ def test_cascade_delete_reaches_prices(spark, small, scratch):
     after = jobs.stored()
     assert after.where(after.ticker == victim).count() == 0
     assert after.count() == expected
+
+
+def test_refresh_moves_tickers_that_changed_cash_flow_method(spark, small, scratch):
+    """The stored rows are made up for the test: each method's rows lie in the other's table."""
+    wh, ctx = Warehouse(spark, scratch), statements.Context(spark, small)
+    indirect = statements.run_cash_flow_indirect_load(spark, small)
+    wh.replace("cash_flow_direct", indirect)
+    statements.StatementLoadJob(ctx, wh, "cash_flow_indirect", refresh=True).run()
+    assert wh.read("cash_flow_direct", statements.STATEMENT_LINES).count() == 0
+    assert rows_of(wh.read("cash_flow_indirect", statements.STATEMENT_LINES)) == rows_of(indirect)

@@ -40,6 +40,13 @@ def test_replace_by_key_drops_all_rows_of_the_key(spark):
     assert rows_of(replace_by_key(t, s, ["t"])) == [("A", 2021, 9.0), ("B", 2019, 3.0)]
 
 
+def test_replace_by_key_drops_loaded_keys_without_new_rows(spark):
+    schema = "t string, v double"
+    t = spark.createDataFrame([("A", 1.0), ("B", 2.0), ("C", 3.0)], schema)
+    s = spark.createDataFrame([("A", 9.0)], schema)
+    assert rows_of(replace_by_key(t, s, ["t"], t.where("t = 'B'"))) == [("A", 9.0), ("C", 3.0)]
+
+
 def test_delete_keys(spark):
     t = spark.createDataFrame([("x", 1.0, 1.0), ("y", 2.0, 2.0)], SCHEMA)
     keys = spark.createDataFrame([("y",), ("y",)], "k string")

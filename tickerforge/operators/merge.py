@@ -52,10 +52,15 @@ def insert_if_absent(target: DataFrame, source: DataFrame, keys: Sequence[str])
     return target.unionByName(fresh.select(*target.columns))
 
 
-def replace_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def replace_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str],
+                   loaded: DataFrame | None = None) -> DataFrame:
     """Delete every stored row whose ``keys`` occur in the source, then append
-    the source: a whole ticker's statement is replaced at once."""
-    touched = source.select(*keys).distinct()
+    the source: a whole ticker's statement is replaced at once. Keys in
+    ``loaded`` are deleted too, also where the source has no row for them."""
+    touched = source.select(*keys)
+    if loaded is not None:
+        touched = touched.unionByName(loaded.select(*keys))
+    touched = touched.distinct()
     kept = target.join(touched, list(keys), "left_anti")
     return kept.unionByName(source.select(*target.columns))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerforge.functions.columns import nan_to_null, norm_ticker
 from tickerforge.operators.choose import latest_per_key
-from tickerforge.operators.merge import replace_by_key
+from tickerforge.operators.merge import delete_keys, replace_by_key
 from tickerforge.operators.reports import (conform, explode_items, explode_values, number_repeats,
                                            reply_status)
 from tickerforge.plans.universe import company_universe
@@ -329,6 +329,7 @@ class StatementLoadJob:
             other = self.TABLES["cash_flow_direct" if self.statement.endswith("indirect") else "cash_flow_indirect"]
             loaded = target.unionByName(self.wh.read(other, STATEMENT_LINES))
         todo = pending(self.ctx.universe_tickers(), loaded, self.refresh)
+        replaced = None
         if self.statement == "balance":
             rows, failures = balance_sheet_rows(self.ctx, todo)
         elif self.statement == "income":
@@ -343,10 +344,16 @@ class StatementLoadJob:
             rows = cash_flow_rows(self.ctx, method, todo)
             routed, payloads, chosen = routed_cash_flow_replies(self.ctx, todo)
             failures = failed_tickers(payloads, chosen, "cash_flow")
+            # A newer reply may have changed the method: such tickers leave the table they were in.
+            replaced = routed.where(F.col("method").isin("direct", "indirect"))
+            held = self.wh.read(other, STATEMENT_LINES)
+            moved = replaced.where(F.col("method") == method).select("ticker").distinct()
+            if not held.join(moved, "ticker", "left_semi").isEmpty():
+                self.wh.replace(other, delete_keys(held, moved, ["ticker"]))
             if method == "indirect":
                 unknown = routed.where(F.col("method") == "unknown").select("ticker", "request_id").distinct()
                 self.wh.append("cash_flow_unknown", unknown)
-        self.wh.replace(table, replace_by_key(target, rows, ["ticker"]))
+        self.wh.replace(table, replace_by_key(target, rows, ["ticker"], replaced))
         self.wh.append("load_failures", failures)
         return self.wh.read(table, STATEMENT_LINES)
 

@@ -86,11 +86,11 @@ def listing_snapshot_changes(listing: DataFrame) -> DataFrame:
     snaps = rows.select(F.col("snapshot").alias("previous")).distinct()
     nxt = (snaps.withColumn("current", F.lead("previous").over(Window.orderBy("previous")))
            .where(F.col("current").isNotNull()))
-    prev = per.join(F.broadcast(nxt), per.snapshot == nxt.previous).select(
+    prev = per.join(nxt, per.snapshot == nxt.previous).select(
         F.col("current").alias("snapshot"), "ticker",
         F.col("organ_name").alias("old_name"), F.col("icb_code3").alias("old_code"),
         F.lit(True).alias("in_prev"))
-    cur = per.join(F.broadcast(nxt.select("current")), per.snapshot == nxt.current, "left_semi").select(
+    cur = per.join(nxt.select("current"), per.snapshot == nxt.current, "left_semi").select(
         "snapshot", "ticker", F.col("organ_name").alias("new_name"),
         F.col("icb_code3").alias("new_code"), F.lit(True).alias("in_cur"))
     both = prev.join(cur, ["snapshot", "ticker"], "full_outer")
