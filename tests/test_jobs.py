@@ -1,15 +1,23 @@
 """Warehouse jobs: writes, reruns, refresh and cascade deletes."""
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import rows_of
-from tickerforge.plans import prices, quarterly, statements, universe
-from tickerforge.plans.maintenance import CascadeDeleteJob
+from tickerforge.plans import prices, quarterly, ratios, statements, universe
+from tickerforge.plans.maintenance import CascadeDeleteJob, QuarantineJob, run_quarantine_failed_payloads
 from tickerforge.sources import schemas
 from tickerforge.sources.landing import Landing
-from tickerforge.sources.warehouse import Warehouse
+from tickerforge.sources.warehouse import Warehouse, with_year
+
+
+def files(wh, name):
+    """The data files of a partitioned table."""
+    return {os.path.join(folder, f) for folder, _, names in os.walk(wh.table_path(name))
+            for f in names if f.endswith(".parquet")}
 
 
 @pytest.fixture(scope="module")
@@ -31,10 +39,11 @@ def test_statement_job_skips_loaded_tickers_unless_refresh(spark, small, scratch
     ctx = statements.Context(spark, small)
     expected = rows_of(statements.run_balance_sheet_load(spark, small))
     assert rows_of(statements.StatementLoadJob(ctx, wh, "balance").run()) == expected
-    v1 = wh.current_path("balance_sheet")
+    before = files(wh, "balance_sheet")
     assert rows_of(statements.StatementLoadJob(ctx, wh, "balance").run()) == expected
+    assert files(wh, "balance_sheet") == before
     assert rows_of(statements.StatementLoadJob(ctx, wh, "balance", refresh=True).run()) == expected
-    assert wh.current_path("balance_sheet") != v1
+    assert not files(wh, "balance_sheet") & before
 
 
 def test_price_jobs_write_only_touched_years(spark, small, scratch):
@@ -108,3 +117,81 @@ def test_refresh_moves_tickers_that_changed_cash_flow_method(spark, small, scrat
     statements.StatementLoadJob(ctx, wh, "cash_flow_indirect", refresh=True).run()
     assert wh.read("cash_flow_direct", statements.STATEMENT_LINES).count() == 0
     assert rows_of(wh.read("cash_flow_indirect", statements.STATEMENT_LINES)) == rows_of(indirect)
+
+
+def test_one_new_ticker_leaves_other_buckets_alone(spark, small, scratch):
+    wh, ctx = Warehouse(spark, scratch), statements.Context(spark, small)
+    full = statements.run_balance_sheet_load(spark, small)
+    ticker = full.select("ticker").orderBy("ticker").first().ticker
+    wh.replace("balance_sheet", full.where(F.col("ticker") != ticker))
+    before = files(wh, "balance_sheet")
+    assert rows_of(statements.StatementLoadJob(ctx, wh, "balance").run()) == rows_of(full)
+    changed = {os.path.dirname(f) for f in files(wh, "balance_sheet") ^ before}
+    assert len(changed) == 1
+
+
+def test_loaded_ticker_without_new_rows_loses_its_old_ones(spark, scratch):
+    """Made-up rows: AAA was loaded again and gave nothing."""
+    wh = Warehouse(spark, scratch)
+    old = [("AAA", "balance", 2020, "assets", 65, 1.0), ("BBB", "balance", 2020, "assets", 65, 2.0)]
+    wh.replace("balance_sheet", spark.createDataFrame(old, schemas.STATEMENT_LINES))
+    wh.replace_tickers("balance_sheet", schemas.STATEMENT_LINES, spark.createDataFrame([], schemas.STATEMENT_LINES),
+                       spark.createDataFrame([("AAA",)], "ticker string"))
+    assert rows_of(wh.read("balance_sheet", schemas.STATEMENT_LINES)) == old[1:]
+
+
+def test_cascade_delete_empties_a_year(spark, scratch):
+    """Made-up prices: AAA is the only ticker of 2020."""
+    wh = Warehouse(spark, scratch)
+    rows = [("AAA", dt.date(2020, 1, 2), 1.0, 1.0, 1.0, 1.0, 1), ("BBB", dt.date(2021, 1, 4), 2.0, 2.0, 2.0, 2.0, 2)]
+    prices_ = spark.createDataFrame(rows, schemas.DAILY_PRICES)
+    wh.write_partitioned("daily_prices", prices_.withColumn("year", F.year("date")), "year")
+    CascadeDeleteJob(wh, {}).run(spark.createDataFrame([("AAA",)], "ticker string"))
+    assert rows_of(wh.read("daily_prices", with_year(schemas.DAILY_PRICES)).drop("year")) == rows[1:]
+
+
+def test_running_jobs_twice_changes_nothing(spark, small, scratch):
+    wh, ctx = Warehouse(spark, scratch), statements.Context(spark, small)
+    names = ["quarantine", "quarterly_violations", "load_failures", "quote_staging", "financial_ratio"]
+
+    def run():
+        jobs = prices.PriceJobs(ctx, wh)
+        jobs.backfill()
+        jobs.stage_quotes()
+        QuarantineJob(ctx, wh).run()
+        quarterly.QuarterlyReportsJob(ctx, wh).run()
+        statements.StatementLoadJob(ctx, wh, "balance").run()
+        ratios.FinancialRatioJob(ctx, wh).run()
+        found = {}
+        for name in names:
+            path = wh.current_path(name) or f"{wh.table_path(name)}/data"
+            found[name] = rows_of(spark.read.parquet(path))
+        return found
+
+    first = run()
+    assert first == run()
+    assert first["quote_staging"] == rows_of(prices.run_quote_staging_upsert(spark, small))
+    assert {r[:2] for r in rows_of(run_quarantine_failed_payloads(spark, small))} <= {r[:2] for r in first["quarantine"]}
+
+
+def test_ratios_from_stored_tables_equal_those_from_landed_replies(spark, small, scratch):
+    wh, ctx = Warehouse(spark, scratch), statements.Context(spark, small)
+    for statement in statements.StatementLoadJob.TABLES:
+        statements.StatementLoadJob(ctx, wh, statement).run()
+    jobs = prices.PriceJobs(ctx, wh)
+    jobs.backfill()
+    jobs.catchup()
+    want = ratios.ratios(ratios.RatioInputs(ctx)).select(*schemas.FINANCIAL_RATIO.names)
+    assert rows_of(ratios.FinancialRatioJob(ctx, wh).run()) == rows_of(want)
+
+
+def test_same_day_update_changes_only_close_and_volume(spark, small, scratch):
+    wh, ctx = Warehouse(spark, scratch), statements.Context(spark, small)
+    jobs, day = prices.PriceJobs(ctx, wh), dt.date(2025, 8, 1)
+    jobs.backfill()
+    before = {(r.ticker, r.date): r for r in jobs.stored().collect()}
+    jobs.update_today(day)
+    after = {(r.ticker, r.date): r for r in jobs.stored().collect()}
+    assert all((r.open, r.high, r.low) == (after[k].open, after[k].high, after[k].low) for k, r in before.items())
+    assert all(after[k] == r for k, r in before.items() if k[1] != day)
+    assert rows_of(jobs.stored()) == rows_of(prices.upsert_prices_today(ctx, prices.price_backfill(ctx), day))

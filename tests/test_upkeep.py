@@ -62,3 +62,12 @@ def test_validate_job_reports_violations(spark, scratch):
     assert ("companies", "primary_key", "AAA") in got
     assert ("quarterly_reports", "foreign_key", "ZZZ") in got
     assert ("quarterly_reports", "quarter_range", "ZZZ") in got
+
+
+def test_clean_job_keeps_the_last_stored_row(spark, scratch):
+    """Made-up rows: one key twice, the smaller value stored last."""
+    wh = Warehouse(spark, scratch)
+    rows = [("AAA", "first", "steel"), ("AAA", "a later name", "steel")]
+    wh.replace("companies", spark.createDataFrame(rows, schemas.COMPANIES).coalesce(1))
+    CleanWarehouseJob(wh, SCHEMAS).run()
+    assert rows_of(wh.read("companies", schemas.COMPANIES)) == rows[1:]

@@ -99,10 +99,18 @@ def date10(c) -> Column:
     return F.call_function("try_to_date", F.substring(_col(c), 1, 10), F.lit("yyyy-MM-dd"))
 
 
+def array_text(c) -> Column:
+    """``c`` where it starts with ``[`` and ends with ``]`` but for white space, else
+    NULL: the JSON reader itself ignores text that follows a complete array."""
+    c = _col(c)
+    return F.when(F.trim(c, F.lit(" \t\r\n")).like("[%]"), c)
+
+
 def json_elements(c) -> Column:
     """The elements of a JSON array as raw JSON text; NULL when the text is not
-    a JSON array (objects, scalars, ``null``, truncated or non-JSON text)."""
-    return F.from_json(_col(c), T.ArrayType(T.StringType()))
+    a JSON array (objects, scalars, ``null``, truncated or non-JSON text, or an
+    array with other text after it)."""
+    return F.from_json(array_text(c), T.ArrayType(T.StringType()))
 
 
 def json_array_size(c) -> Column:

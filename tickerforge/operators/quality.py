@@ -23,9 +23,10 @@ def check_primary_key(df: DataFrame, keys: Sequence[str], null_key: str) -> Data
 
 def check_foreign_key(child: DataFrame, parent_keys: DataFrame, key: str, table_name: str) -> DataFrame:
     """Distinct child keys missing from the parent, with their row counts."""
-    orphans = child.join(parent_keys.select(key).distinct(), key, "left_anti")
-    return orphans.groupBy(key).agg(F.count("*").alias("row_count")).select(
-        F.lit(table_name).alias("table_name"), key, "row_count")
+    # Counting first leaves one row per key to join, however often a key occurs.
+    counts = child.groupBy(key).agg(F.count("*").alias("row_count"))
+    return (counts.join(parent_keys.select(key).distinct(), key, "left_anti")
+            .select(F.lit(table_name).alias("table_name"), key, "row_count"))
 
 
 def check_columns(df: DataFrame, key: str, not_null: Sequence[str], max_lengths: dict[str, int]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerforge.functions.columns import json_array_size, nan_to_null, parse_values, strip_ws
+from tickerforge.functions.columns import array_text, json_array_size, nan_to_null, parse_values, strip_ws
 from tickerforge.sources.templates import Templates
 
 REPORT_ITEM = T.StructType([
@@ -27,7 +27,7 @@ REPORT_ITEMS = T.ArrayType(REPORT_ITEM)
 
 def parse_items(data: Column) -> Column:
     """Items of a reply; NULL unless the text is a JSON array of objects."""
-    return F.when(data.rlike(r"^\s*\["), F.from_json(data, REPORT_ITEMS))
+    return F.from_json(array_text(data), REPORT_ITEMS)
 
 
 def usable(data: Column) -> Column:

@@ -17,7 +17,7 @@ from tickerforge.plans.statements import Context
 from tickerforge.plans.ratios import clean_ratio_values
 from tickerforge.plans.universe import listing_rows, normalize_companies
 from tickerforge.session import work_dir
-from tickerforge.sources.schemas import DAILY_PRICES
+from tickerforge.sources.schemas import DAILY_PRICES, FAILURES
 from tickerforge.sources.warehouse import Warehouse, with_year
 
 # Column rules of the company table: maximum lengths in characters.
@@ -84,9 +84,8 @@ def cascade_delete_report(children: dict[str, DataFrame], delisted: DataFrame) -
 
 
 class CascadeDeleteJob:
-    """Removes companies and every dependent row from the stored tables: the
-    versioned tables are rewritten without them, and the year-partitioned
-    price table only in the years where they have rows."""
+    """Removes companies and every dependent row from the stored tables. Only the
+    ticker buckets and price years that hold rows of them are rewritten."""
 
     CHILDREN = ["balance_sheet", "income_statement", "cash_flow_indirect", "cash_flow_direct",
                 "quarterly_reports", "financial_ratio"]
@@ -96,10 +95,12 @@ class CascadeDeleteJob:
         self.wh, self.schemas = warehouse, schemas
 
     def run(self, tickers: DataFrame) -> None:
-        for name in ["companies", *self.CHILDREN]:
-            if self.wh.current_path(name) is not None:
-                current = self.wh.read(name, self.schemas[name])
-                self.wh.replace(name, delete_keys(current, tickers, ["ticker"]))
+        if self.wh.exists("companies"):
+            current = self.wh.read("companies", self.schemas["companies"])
+            self.wh.replace("companies", delete_keys(current, tickers, ["ticker"]))
+        for name in self.CHILDREN:
+            if self.wh.exists(name):
+                self.wh.replace_tickers(name, self.schemas[name], None, tickers)
         if self.wh.exists(self.PRICES):
             stored = self.wh.read(self.PRICES, with_year(DAILY_PRICES))
             gone = stored.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
@@ -107,7 +108,19 @@ class CascadeDeleteJob:
             years = [r[0] for r in gone.select("year").distinct().collect()]
             if years:
                 keep = delete_keys(stored.where(F.col("year").isin(years)), tickers, ["ticker"])
-                self.wh.overwrite_partitions(self.PRICES, keep, "year")
+                self.wh.overwrite_partitions(self.PRICES, keep, "year", years)
+
+
+class QuarantineJob:
+    """Stores the replies that no loader can use in ``quarantine``, each once."""
+
+    def __init__(self, ctx: Context, warehouse: Warehouse):
+        self.ctx, self.wh = ctx, warehouse
+
+    def run(self) -> DataFrame:
+        self.wh.append("quarantine", quarantine_failed_payloads(self.ctx), ["source", "request_id", "reason"])
+        return self.wh.read("quarantine", FAILURES)
+
 
 
 def load_summary(ctx: Context) -> DataFrame:
@@ -207,18 +220,18 @@ def drop_invalid_years(df: DataFrame, as_of_year: int, first_year: int = 2019) -
     return df.where(F.col("year").isNotNull() & F.col("year").between(first_year, as_of_year))
 
 
-def dedup_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key; rows with a NULL key part never match and are all kept."""
+def dedup_keys(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """The row with the largest ``order`` per key, without that column; rows with a NULL key part never match and are all kept."""
     null_key = None
     for k in keys:
         c = F.col(k).isNull()
         null_key = c if null_key is None else (null_key | c)
-    keyed = latest_per_key(df.where(~null_key), keys, [F.lit(0)])
-    return keyed.select(*df.columns).unionByName(df.where(null_key))
+    keyed = latest_per_key(df.where(~null_key), keys, [order])
+    return keyed.select(*df.columns).unionByName(df.where(null_key)).drop(order)
 
 
 class CleanWarehouseJob:
-    """Normalizes keys, deduplicates, drops rows with invalid years and scrubs
+    """Normalizes keys, keeps the last stored row of each, drops rows with invalid years and scrubs
     the ratio table, rewriting each stored table in one pass."""
 
     def __init__(self, warehouse: Warehouse, schemas: dict, as_of_year: int = 2026, base_year: int = 2019):
@@ -227,18 +240,19 @@ class CleanWarehouseJob:
     def run(self) -> list[str]:
         done = []
         if self.wh.exists("companies"):
-            c = normalize_companies(self.wh.read("companies", self.schemas["companies"]))
-            self.wh.replace("companies", dedup_keys(c, ["ticker"]))
+            c = normalize_companies(self.wh.read_in_stored_order("companies", self.schemas["companies"]))
+            self.wh.replace("companies", dedup_keys(c, ["ticker"], "stored_order"))
             done.append("companies")
         for name in STATEMENT_TABLES:
             if self.wh.exists(name):
-                df = normalize_statement_keys(self.wh.read(name, self.schemas[name]))
-                df = drop_invalid_years(dedup_keys(df, ["ticker", "year", "item"]), self.as_of_year)
+                df = normalize_statement_keys(self.wh.read_in_stored_order(name, self.schemas[name]))
+                df = drop_invalid_years(dedup_keys(df, ["ticker", "year", "item"], "stored_order"), self.as_of_year)
                 self.wh.replace(name, df)
                 done.append(name)
         if self.wh.exists("financial_ratio"):
-            df = normalize_statement_keys(self.wh.read("financial_ratio", self.schemas["financial_ratio"]))
-            df = drop_invalid_years(dedup_keys(df, ["ticker", "year"]), self.as_of_year)
+            df = normalize_statement_keys(
+                self.wh.read_in_stored_order("financial_ratio", self.schemas["financial_ratio"]))
+            df = drop_invalid_years(dedup_keys(df, ["ticker", "year"], "stored_order"), self.as_of_year)
             self.wh.replace("financial_ratio", clean_ratio_values(df, self.base_year))
             done.append("financial_ratio")
         return done

@@ -11,17 +11,18 @@ hot key's repeats before the shuffle. Date filters are also applied to the raw
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerforge.functions.columns import (date10, json_elements, norm_ticker, pg_number_mask,
+from tickerforge.functions.columns import (array_text, date10, json_elements, norm_ticker, pg_number_mask,
                                            round_half_away_long)
 from tickerforge.operators.choose import latest_per_key
 from tickerforge.operators.merge import insert_if_absent, upsert
 from tickerforge.plans.statements import Context
-from tickerforge.sources.schemas import DAILY_PRICES, QUOTE_STAGING
+from tickerforge.sources.schemas import DAILY_PRICES, QUOTE_REPLIES, QUOTE_STAGING
 from tickerforge.sources.warehouse import Warehouse, with_year
 
 BAR = T.StructType([
@@ -33,8 +34,6 @@ BAR = T.StructType([
     T.StructField("totalVolume", T.DoubleType()),
     T.StructField("volume", T.DoubleType()),
 ])
-# The same bar with prices kept as the number text written in the reply.
-BAR_TEXT = T.StructType([T.StructField(f.name, T.StringType()) for f in BAR.fields])
 
 DEFAULT_BACKFILL_START = dt.date(2020, 1, 1)
 DEFAULT_AS_OF = dt.date(2026, 1, 6)
@@ -49,7 +48,7 @@ def _is_array(data) -> F.Column:
 
 def parse_bars(data, schema=BAR) -> F.Column:
     """Bars of a reply; NULL unless the text is a JSON array."""
-    return F.when(F.col(data).rlike(r"^\s*\["), F.from_json(F.col(data), T.ArrayType(schema)))
+    return F.from_json(array_text(data), T.ArrayType(schema))
 
 
 def flatten_quotes(quotes: DataFrame) -> DataFrame:
@@ -63,9 +62,9 @@ def flatten_quotes(quotes: DataFrame) -> DataFrame:
         F.col("b.totalVolume").alias("total_volume"), F.col("b.volume").alias("volume"))
 
 
-def universe_quotes(ctx: Context) -> DataFrame:
+def universe_quotes(ctx: Context, tickers: DataFrame | None = None) -> DataFrame:
     q = ctx.landing.quote_payloads.withColumn("ticker", norm_ticker("ticker"))
-    return q.join(ctx.universe_tickers(), "ticker", "left_semi")
+    return q.join(tickers if tickers is not None else ctx.universe_tickers(), "ticker", "left_semi")
 
 
 def latest_quote_replies(quotes: DataFrame) -> DataFrame:
@@ -130,18 +129,16 @@ def catchup_bars(updates: DataFrame, tickers: DataFrame, lo, hi=None) -> DataFra
         unique_order=True)
 
 
-def apply_catchup(prices: DataFrame, winners: DataFrame, lo) -> DataFrame:
-    """Upsert winners into the price rows dated from ``lo``: stored keys take
-    open, high, close and volume (NULLs overwrite) and keep low; new keys get
-    all five. Rows before ``lo`` pass through untouched."""
+def apply_catchup(prices: DataFrame, winners: DataFrame) -> DataFrame:
+    """Upsert winners into the price table: stored keys take open, high, close and
+    volume (NULLs overwrite) and keep low; new keys get all five. Winners are
+    dated from the latest stored date on, so older rows match none of them and
+    stay as they are, and ``prices`` is read only once."""
     src = winners.select("ticker", "date", F.col("priceOpen").alias("open"),
                          F.col("priceHigh").alias("high"), F.col("priceLow").alias("low"),
                          F.col("priceClose").alias("close"),
                          round_half_away_long(F.col("volume")).alias("volume"))
-    touched = prices.where(F.col("date") >= F.lit(lo))
-    untouched = prices.where(~(F.col("date") >= F.lit(lo)) | F.col("date").isNull())
-    merged = upsert(touched, src, ["ticker", "date"], update_cols=["open", "high", "close", "volume"])
-    return untouched.unionByName(merged)
+    return upsert(prices, src, ["ticker", "date"], update_cols=["open", "high", "close", "volume"])
 
 
 def price_catchup(ctx: Context, prices: DataFrame, as_of=DEFAULT_AS_OF, lo=None) -> DataFrame:
@@ -153,7 +150,7 @@ def price_catchup(ctx: Context, prices: DataFrame, as_of=DEFAULT_AS_OF, lo=None)
     if lo is None or lo >= as_of:
         return prices
     winners = catchup_bars(ctx.landing.price_updates, ctx.universe_tickers(), lo, as_of)
-    return apply_catchup(prices, winners, lo)
+    return apply_catchup(prices, winners)
 
 
 DATE_ONLY = T.StructType([T.StructField("date", T.StringType())])
@@ -170,11 +167,17 @@ def backfill_latest_date(quotes: DataFrame, start=DEFAULT_BACKFILL_START):
     return dates.agg(F.max("date")).first()[0]
 
 
-def catchup_prices(ctx: Context, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Backfill, then catch-up: the price table the reports read."""
-    quotes = universe_quotes(ctx)
-    lo = backfill_latest_date(quotes)
-    return price_catchup(ctx, price_backfill(ctx), as_of, lo=lo)
+def catchup_prices(ctx: Context, as_of=DEFAULT_AS_OF, tickers: DataFrame | None = None) -> DataFrame:
+    """Backfill, then catch-up: the price table the reports read. With ``tickers``,
+    only their rows are built; the catch-up still starts at the latest date that
+    the backfill stores for any ticker."""
+    lo = backfill_latest_date(universe_quotes(ctx))
+    if tickers is None:
+        tickers = ctx.universe_tickers()
+    bars, _ = backfill_bars(universe_quotes(ctx, tickers))
+    if lo is None or lo >= as_of:
+        return bars
+    return apply_catchup(bars, catchup_bars(ctx.landing.price_updates, tickers, lo, as_of))
 
 
 def upsert_prices_today(ctx: Context, prices: DataFrame, day=DEFAULT_TODAY) -> DataFrame:
@@ -191,9 +194,7 @@ def upsert_prices_today(ctx: Context, prices: DataFrame, day=DEFAULT_TODAY) -> D
     src = first.select("ticker", F.lit(day).alias("date"), F.col("priceOpen").alias("open"),
                        F.col("priceHigh").alias("high"), F.col("priceLow").alias("low"),
                        F.col("priceClose").alias("close"), round_half_away_long(F.col("volume")).alias("volume"))
-    touched = prices.where(F.col("date") == F.lit(day))
-    untouched = prices.where(~(F.col("date") == F.lit(day)) | F.col("date").isNull())
-    return untouched.unionByName(upsert(touched, src, ["ticker", "date"], update_cols=["close", "volume"]))
+    return upsert(prices, src, ["ticker", "date"], update_cols=["close", "volume"])
 
 
 def price_history(prices: DataFrame, start=DEFAULT_HISTORY_START, end=DEFAULT_AS_OF) -> DataFrame:
@@ -224,11 +225,18 @@ def latest_array_reply(quotes: DataFrame, ticker: str) -> DataFrame:
 
 def quote_lookup(quotes: DataFrame, ticker: str, day=DEFAULT_LOOKUP_DAY) -> DataFrame:
     """Low, high and open of one day as the number text written in the reply."""
-    r = latest_array_reply(quotes, ticker)
-    bars = r.select(F.explode(parse_bars("data", BAR_TEXT)).alias("b"))
-    return (bars.where(F.substring(F.col("b.date"), 1, 10) == F.lit(day.isoformat()))
-            .select(F.col("b.priceLow").alias("low"), F.col("b.priceHigh").alias("high"),
-                    F.col("b.priceOpen").alias("open")))
+    # JSON functions rewrite numbers (16.10 becomes 16.1), so the text of each
+    # bar, a flat object, is cut from the reply as it stands.
+    bars = (latest_array_reply(quotes, ticker)
+            .select(F.explode(F.regexp_extract_all("data", F.lit(r"\{[^{}]*\}"), F.lit(0))).alias("bar"))
+            .where(F.regexp_extract("bar", r'"date"\s*:\s*"([^"]{10})', 1) == F.lit(day.isoformat())))
+
+    def number(field: str) -> F.Column:
+        text = F.regexp_extract("bar", rf'"{field}"\s*:\s*"?([^\s",}}]+)', 1)
+        return F.when(~text.isin("", "null"), text)
+
+    return bars.select(number("priceLow").alias("low"), number("priceHigh").alias("high"),
+                       number("priceOpen").alias("open"))
 
 
 def quote_preview(quotes: DataFrame, ticker: str, n: int = 5) -> DataFrame:
@@ -325,46 +333,59 @@ class PriceJobs:
     def __init__(self, ctx: Context, warehouse: Warehouse):
         self.ctx, self.wh = ctx, warehouse
 
-    def stored(self) -> DataFrame:
-        return self.wh.read(self.TABLE, with_year(DAILY_PRICES)).drop("year")
+    def stored(self, years: Sequence[int] | None = None) -> DataFrame:
+        """The stored rows; with ``years``, only those partitions are read."""
+        table = self.wh.read(self.TABLE, with_year(DAILY_PRICES))
+        if years is not None:
+            table = table.where(F.col("year").isin(list(years)))
+        return table.drop("year")
+
+    def _rewrite(self, rows: DataFrame) -> None:
+        self.wh.overwrite_partitions(self.TABLE, rows.withColumn("year", F.year("date")), "year")
 
     def stage_quotes(self) -> DataFrame:
-        """Maintain the staging table of the latest reply per ticker."""
+        """Maintain the staging table of the latest reply per ticker. Applied replies
+        are remembered by id, so each counts once however often this runs."""
+        quotes = universe_quotes(self.ctx)
+        self.wh.append("quote_replies", quotes.select(*QUOTE_REPLIES.names), ["request_id"])
         current = self.wh.read("quote_staging", QUOTE_STAGING)
-        new = quote_staging_upsert(universe_quotes(self.ctx))
-        self.wh.replace("quote_staging", _merge_staging(current, new))
+        self.wh.replace("quote_staging", _merge_staging(current, quotes, self.wh.read("quote_replies", QUOTE_REPLIES)))
         return self.wh.read("quote_staging", QUOTE_STAGING)
 
     def backfill(self, start=DEFAULT_BACKFILL_START) -> None:
         bars, quarantined = backfill_bars(universe_quotes(self.ctx), start)
-        self.wh.append("quarantine", quarantined)
+        self.wh.append("quarantine", quarantined, ["source", "request_id", "reason"])
         current = self.stored()
         fresh = bars.join(current.select("ticker", "date"), ["ticker", "date"], "left_anti")
         # The years touched: a list bounded by the calendar.
         years = [r[0] for r in fresh.select(F.year("date")).distinct().collect()]
         if not years:
             return
-        rows = current.where(F.year("date").isin(years)).unionByName(fresh)
-        self.wh.overwrite_partitions(self.TABLE, rows.withColumn("year", F.year("date")), "year")
+        self._rewrite(self.stored(years).unionByName(fresh))
 
     def catchup(self, as_of=DEFAULT_AS_OF) -> None:
-        current = self.stored()
-        lo = latest_date(current).first()["latest_date"]
+        lo = latest_date(self.stored()).first()["latest_date"]
         if lo is None or lo >= as_of:
             return
         winners = catchup_bars(self.ctx.landing.price_updates, self.ctx.universe_tickers(), lo, as_of)
-        merged = apply_catchup(current.where(F.col("date") >= F.lit(dt.date(lo.year, 1, 1))), winners, lo)
-        self.wh.overwrite_partitions(self.TABLE, merged.withColumn("year", F.year("date")), "year")
+        self._rewrite(apply_catchup(self.stored(range(lo.year, as_of.year + 1)), winners))
+
+    def update_today(self, day=DEFAULT_TODAY) -> None:
+        """Apply the quotes of ``day``: stored rows change only close and volume."""
+        self._rewrite(upsert_prices_today(self.ctx, self.stored([day.year]), day))
 
 
-def _merge_staging(current: DataFrame, new: DataFrame) -> DataFrame:
-    both = current.alias("c").join(new.alias("n"), "ticker", "full_outer")
-    has_n = F.col("n.data").isNotNull() | F.col("n.first_staged_at").isNotNull()
-    return both.select(
-        "ticker",
-        F.when(has_n, F.col("n.data")).otherwise(F.col("c.data")).alias("data"),
-        F.coalesce(F.col("c.first_staged_at"), F.col("n.first_staged_at")).alias("first_staged_at"),
-        (F.coalesce(F.col("c.replies"), F.lit(0)) + F.coalesce(F.col("n.replies"), F.lit(0))).alias("replies"))
+def _merge_staging(current: DataFrame, quotes: DataFrame, applied: DataFrame) -> DataFrame:
+    """Staging rows from the ``applied`` reply ids: the latest reply's data comes from
+    the landed ``quotes``, or stays as ``current`` has it once that reply is gone."""
+    latest = F.max(F.struct("fetched_at", "request_id"))["request_id"]
+    per_ticker = applied.groupBy("ticker").agg(
+        F.min("fetched_at").alias("first_staged_at"), F.count("*").alias("replies"), latest.alias("request_id"))
+    landed = (quotes.join(per_ticker, ["ticker", "request_id"], "left_semi")
+              .groupBy("ticker").agg(F.first("data").alias("landed"), F.lit(True).alias("is_landed")))
+    return (per_ticker.join(landed, "ticker", "left").join(current.select("ticker", "data"), "ticker", "left")
+            .select("ticker", F.when(F.col("is_landed"), F.col("landed")).otherwise(F.col("data")).alias("data"),
+                    "first_staged_at", "replies"))
 
 
 # Entry points ----------------------------------------------------------------
@@ -391,7 +412,8 @@ def run_price_history(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def run_latest_prices(spark: SparkSession, landing_dir: str) -> DataFrame:
     ctx = Context(spark, landing_dir)
-    return latest_prices(catchup_prices(ctx), most_polled_ticker(ctx.landing.price_updates))
+    ticker = most_polled_ticker(ctx.landing.price_updates)
+    return latest_prices(catchup_prices(ctx, tickers=ctx.universe_tickers().where(F.col("ticker") == ticker)), ticker)
 
 
 def run_quote_lookup(spark: SparkSession, landing_dir: str) -> DataFrame:

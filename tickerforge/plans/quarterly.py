@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerforge.functions.columns import YEAR_QUARTER_VALUE, json_array_size, norm_ticker, parse_values
 from tickerforge.operators.choose import latest_per_key
+from tickerforge.operators.merge import delete_keys
 from tickerforge.operators.reports import explode_items
 from tickerforge.plans.statements import Context
 from tickerforge.sources.schemas import QUARTERLY_REPORTS
@@ -77,18 +78,21 @@ def quarterly_income_lines(stored: DataFrame, templates) -> DataFrame:
 
 class QuarterlyReportsJob:
     """Upserts quarterly replies into ``quarterly_reports`` on (ticker, year,
-    quarter); replaced rows get a fresh ``inserted_at``; rejected rows go to
+    quarter). Quarters already stored are skipped unless ``refresh``; replaced
+    rows get a fresh ``inserted_at``; rejected rows go to
     ``quarterly_violations``."""
 
-    def __init__(self, ctx: Context, warehouse: Warehouse, as_of=DEFAULT_AS_OF):
-        self.ctx, self.wh, self.as_of = ctx, warehouse, as_of
+    def __init__(self, ctx: Context, warehouse: Warehouse, as_of=DEFAULT_AS_OF, refresh: bool = False):
+        self.ctx, self.wh, self.as_of, self.refresh = ctx, warehouse, as_of, refresh
 
     def run(self) -> DataFrame:
-        rows, violations = quarterly_reports(quarterly_replies(self.ctx), self.as_of)
-        current = self.wh.read("quarterly_reports", QUARTERLY_REPORTS)
-        kept = current.join(rows.select("ticker", "year", "quarter"), ["ticker", "year", "quarter"], "left_anti")
-        self.wh.replace("quarterly_reports", kept.unionByName(rows))
-        self.wh.append("quarterly_violations", violations)
+        keys = ["ticker", "year", "quarter"]
+        replies = quarterly_replies(self.ctx)
+        if not self.refresh:
+            replies = delete_keys(replies, self.wh.read("quarterly_reports", QUARTERLY_REPORTS), keys)
+        rows, violations = quarterly_reports(replies, self.as_of)
+        self.wh.append("quarterly_violations", violations, ["request_id", "rule"])
+        self.wh.replace_tickers("quarterly_reports", QUARTERLY_REPORTS, rows, rows.select(*keys), keys)
         return self.wh.read("quarterly_reports", QUARTERLY_REPORTS)
 
 

@@ -23,8 +23,10 @@ from tickerforge.operators.choose import latest_per_key
 from tickerforge.plans import prices as pr
 from tickerforge.plans import statements as st
 from tickerforge.plans.statements import Context
-from tickerforge.sources.schemas import RATIO_COLUMNS
+from tickerforge.session import materialize
+from tickerforge.sources.schemas import DAILY_PRICES, FINANCIAL_RATIO, RATIO_COLUMNS, STATEMENT_LINES
 from tickerforge.sources.templates import fold
+from tickerforge.sources.warehouse import Warehouse
 
 # Par value of one share, in VND: registered capital / par value = shares.
 PAR_VALUE = 10000.0
@@ -89,7 +91,7 @@ def growth_rate(df: DataFrame, col: str, out: str) -> DataFrame:
         f"__f_{col}", f"__p_{col}")
 
 
-def vendor_ratio_rows(ctx: Context) -> DataFrame:
+def vendor_ratio_rows(ctx: Context, tickers: DataFrame | None = None) -> DataFrame:
     """Latest vendor ratio row per (ticker, year >= 2019) of universe tickers,
     with the vendor columns renamed to ratio items (NaN as NULL)."""
     vr = ctx.landing.vendor_ratios.where(F.col("nam") >= FIRST_RATIO_YEAR)
@@ -98,7 +100,8 @@ def vendor_ratio_rows(ctx: Context) -> DataFrame:
     for c in vr.columns:
         if c in folded and folded[c] not in supply:
             supply[folded[c]] = c
-    vr = (vr.withColumn("ticker", norm_ticker("cp")).join(ctx.universe_tickers(), "ticker", "left_semi"))
+    vr = (vr.withColumn("ticker", norm_ticker("cp"))
+          .join(tickers if tickers is not None else ctx.universe_tickers(), "ticker", "left_semi"))
     latest = latest_per_key(vr, ["ticker", "nam"], ["fetched_at", "cp"], cols=sorted(set(supply.values())))
     return latest.select("ticker", F.col("nam").cast("int").alias("year"), *[
         (nan_to_null(F.col(supply[item])) if item in supply else F.lit(None).cast("double")).alias(item)
@@ -333,11 +336,43 @@ def run_market_cap_by_year(spark, landing_dir):
 
 class FinancialRatioJob:
     """Writes the 30 ratios per (ticker, year), before cleaning, to
-    ``financial_ratio``; the warehouse clean job scrubs them in one pass."""
+    ``financial_ratio``; the warehouse clean job scrubs them in one pass.
 
-    def __init__(self, ctx: Context, warehouse):
-        self.ctx, self.wh = ctx, warehouse
+    Only tickers without stored ratios are computed unless ``refresh``, from the
+    stored statement and price tables; a table that was never loaded is built
+    from the landed replies. Tickers without vendor ratio years are recorded in
+    ``load_failures``.
+    """
+
+    def __init__(self, ctx: Context, warehouse: Warehouse, refresh: bool = False):
+        self.ctx, self.wh, self.refresh = ctx, warehouse, refresh
+
+    def _inputs(self, todo: DataFrame, vendor: DataFrame) -> RatioInputs:
+        def stored(name: str, schema) -> DataFrame:
+            return self.wh.read(name, schema).join(todo, "ticker", "left_semi")
+
+        def statement(name: str, build) -> DataFrame:
+            return stored(name, STATEMENT_LINES) if self.wh.exists(name) else build()
+
+        ctx = self.ctx
+        if self.wh.exists("cash_flow_indirect") and self.wh.exists("cash_flow_direct"):
+            cash_flow = stored("cash_flow_indirect", STATEMENT_LINES).unionByName(
+                stored("cash_flow_direct", STATEMENT_LINES))
+        else:
+            cash_flow = st.cash_flow_all_rows(ctx, todo, items=CASH_FLOW_INPUTS)
+        prices = (stored("daily_prices", DAILY_PRICES) if self.wh.exists("daily_prices")
+                  else pr.catchup_prices(ctx, tickers=todo))
+        return RatioInputs(
+            ctx, balance=statement("balance_sheet", lambda: st.balance_sheet_rows(ctx, todo, BALANCE_INPUTS)[0]),
+            income=statement("income_statement", lambda: st.income_statement_rows(ctx, todo, items=INCOME_INPUTS)),
+            cash_flow=cash_flow, prices=prices, vendor=vendor)
 
     def run(self) -> DataFrame:
-        self.wh.replace("financial_ratio", ratios(RatioInputs(self.ctx)))
-        return self.wh.spark.read.parquet(self.wh.current_path("financial_ratio"))
+        held = self.wh.read("financial_ratio", FINANCIAL_RATIO)
+        todo = materialize(self.ctx.spark, st.pending(self.ctx.universe_tickers(), held, self.refresh), "pending")
+        vendor = vendor_ratio_rows(self.ctx, todo)
+        failures = todo.join(vendor.select("ticker"), "ticker", "left_anti").select(
+            F.lit("financial_ratio").alias("dataset"), "ticker", F.lit("no vendor ratio years").alias("error"))
+        self.wh.append("load_failures", failures, ["dataset", "ticker", "error"])
+        self.wh.replace_tickers("financial_ratio", FINANCIAL_RATIO, ratios(self._inputs(todo, vendor)), todo)
+        return self.wh.read("financial_ratio", FINANCIAL_RATIO)

@@ -3,8 +3,8 @@ loaded into one long shape ``(ticker, statement, year, item, position, value)``.
 
 Every loader works on all pending tickers at once. Reply choice runs on reply
 metadata only; the chosen payloads are then picked with a semi join (AQE
-broadcasts the chosen keys when small) and parsed in place, so the payload
-text itself is never shuffled.
+broadcasts the chosen keys when small) and parsed in place; only the chosen
+replies' items are then shuffled, once, by ticker.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tickerforge.functions.columns import nan_to_null, norm_ticker
 from tickerforge.operators.choose import latest_per_key
-from tickerforge.operators.merge import delete_keys, replace_by_key
 from tickerforge.operators.reports import (conform, explode_items, explode_values, number_repeats,
                                            reply_status)
 from tickerforge.plans.universe import company_universe
+from tickerforge.session import materialize
 from tickerforge.sources.landing import Landing
 from tickerforge.sources.schemas import STATEMENT_LINES
 from tickerforge.sources.templates import Templates, load_templates, sql_literal
@@ -31,9 +31,6 @@ BALANCE, DIRECT_CASH_FLOW, INDIRECT_CASH_FLOW = 1, 3, 4
 INCOME_YEARS = (2019, 2024)
 
 
-_TEMPLATE_CACHE: dict = {}
-
-
 class Context:
     """Inputs most jobs share: landed tables, templates and the universe."""
 
@@ -45,18 +42,9 @@ class Context:
 
     @property
     def templates(self) -> Templates:
-        """The templates, read once per application and template folder
-        version (the folder's modification time changes when it is rewritten)."""
+        """The templates, read once per context."""
         if self._templates is None:
-            path = self.landing.path("statement_templates")
-            jvm = self.spark.sparkContext._jvm
-            hpath = jvm.org.apache.hadoop.fs.Path(path)
-            fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-            key = (self.spark.sparkContext.applicationId, path, fs.getFileStatus(hpath).getModificationTime())
-            if key not in _TEMPLATE_CACHE:
-                _TEMPLATE_CACHE.clear()
-                _TEMPLATE_CACHE[key] = load_templates(self.landing.statement_templates)
-            self._templates = _TEMPLATE_CACHE[key]
+            self._templates = load_templates(self.landing.statement_templates)
         return self._templates
 
     @property
@@ -306,7 +294,8 @@ class StatementLoadJob:
     """Loads one statement into the warehouse for pending tickers.
 
     Tickers already stored are skipped unless ``refresh``; all stored rows of
-    each loaded ticker are replaced at once; tickers whose replies are all
+    each loaded ticker are replaced at once, also when its new reply gives none,
+    and only the buckets of loaded tickers are rewritten; tickers whose replies are all
     unusable (or, for income, hold no kept year) are recorded in
     ``load_failures`` and the others still load. The indirect cash-flow load
     also lists tickers whose chosen reply has no known method marker in
@@ -328,14 +317,17 @@ class StatementLoadJob:
             # when neither method holds it.
             other = self.TABLES["cash_flow_direct" if self.statement.endswith("indirect") else "cash_flow_indirect"]
             loaded = target.unionByName(self.wh.read(other, STATEMENT_LINES))
-        todo = pending(self.ctx.universe_tickers(), loaded, self.refresh)
-        replaced = None
+        todo = materialize(self.ctx.spark, pending(self.ctx.universe_tickers(), loaded, self.refresh), "pending")
+        moved = None
         if self.statement == "balance":
-            rows, failures = balance_sheet_rows(self.ctx, todo)
+            payloads = statement_payloads(self.ctx, [BALANCE], todo)
+            rows, replaced = balance_rows_from_payloads(payloads, self.ctx.templates)
+            failures = failed_tickers(payloads, replaced, "balance")
         elif self.statement == "income":
             rows = income_statement_rows(self.ctx, todo)
             landed = (self.ctx.landing.vendor_income.select(norm_ticker("cp").alias("ticker"))
                       .join(todo, "ticker", "left_semi").distinct())
+            replaced = landed
             failures = (landed.join(rows.select("ticker").distinct(), "ticker", "left_anti")
                         .select(F.lit("income").alias("dataset"), "ticker",
                                 F.lit("no rows in the kept years").alias("error")))
@@ -345,16 +337,17 @@ class StatementLoadJob:
             routed, payloads, chosen = routed_cash_flow_replies(self.ctx, todo)
             failures = failed_tickers(payloads, chosen, "cash_flow")
             # A newer reply may have changed the method: such tickers leave the table they were in.
-            replaced = routed.where(F.col("method").isin("direct", "indirect"))
-            held = self.wh.read(other, STATEMENT_LINES)
-            moved = replaced.where(F.col("method") == method).select("ticker").distinct()
-            if not held.join(moved, "ticker", "left_semi").isEmpty():
-                self.wh.replace(other, delete_keys(held, moved, ["ticker"]))
+            known = routed.where(F.col("method").isin("direct", "indirect")).select("ticker", "method").distinct()
+            replaced = materialize(self.ctx.spark, known, "cash-flow-methods")
+            moved = (replaced.where(F.col("method") == method)
+                     .join(self.wh.read(other, STATEMENT_LINES).select("ticker"), "ticker", "left_semi"))
             if method == "indirect":
                 unknown = routed.where(F.col("method") == "unknown").select("ticker", "request_id").distinct()
-                self.wh.append("cash_flow_unknown", unknown)
-        self.wh.replace(table, replace_by_key(target, rows, ["ticker"], replaced))
-        self.wh.append("load_failures", failures)
+                self.wh.append("cash_flow_unknown", unknown, ["ticker", "request_id"])
+        self.wh.append("load_failures", failures, ["dataset", "ticker", "error"])
+        if moved is not None:
+            self.wh.replace_tickers(other, STATEMENT_LINES, None, moved)
+        self.wh.replace_tickers(table, STATEMENT_LINES, rows, replaced)
         return self.wh.read(table, STATEMENT_LINES)
 
 

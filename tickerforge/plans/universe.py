@@ -65,11 +65,11 @@ def company_universe(listing: DataFrame, members: DataFrame) -> DataFrame:
 def normalize_companies(companies: DataFrame) -> DataFrame:
     """Upper-case trimmed tickers; lower-case trimmed names and industries.
     Only spaces are trimmed, tabs and inner spaces stay; idempotent."""
-    return companies.select(
-        F.upper(F.trim("ticker")).alias("ticker"),
-        F.lower(F.trim("company_name")).alias("company_name"),
-        F.lower(F.trim("industry_name")).alias("industry_name"),
-    )
+    return companies.withColumns({
+        "ticker": F.upper(F.trim("ticker")),
+        "company_name": F.lower(F.trim("company_name")),
+        "industry_name": F.lower(F.trim("industry_name")),
+    })
 
 
 def listing_snapshot_changes(listing: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library is designed around. AQE re-plans joins from runtime
 # sizes (a side under the threshold is broadcast, otherwise sort-merge) and
@@ -56,6 +56,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a fresh work folder and read back: later steps
+    neither recompute it nor depend on files that they replace."""
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/tickerforge-work/{purpose}-{uuid.uuid4().hex[:12]}"

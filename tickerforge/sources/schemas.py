@@ -90,6 +90,7 @@ DAILY_PRICES = _schema(("ticker", S), ("date", DT), ("open", D), ("high", D), ("
 QUARTERLY_REPORTS = _schema(("ticker", S), ("year", I), ("quarter", I), ("data", S),
                             ("inserted_at", TS))
 QUOTE_STAGING = _schema(("ticker", S), ("data", S), ("first_staged_at", TS), ("replies", L))
+QUOTE_REPLIES = _schema(("request_id", L), ("ticker", S), ("fetched_at", TS))
 FAILURES = _schema(("source", S), ("request_id", L), ("ticker", S), ("reason", S))
 
 RATIO_COLUMNS = [

@@ -1,7 +1,7 @@
 """Statement templates: fixed reference data that decides line order and codes.
 
-The template table holds a few hundred rows and does not grow with the data, so
-it is read once (behind a size check) and turned into literal maps and arrays.
+The template table holds the lines of the known statement layouts and does not
+grow with the data, so it is read whole and turned into literal maps and arrays.
 Conforming millions of ticker-years to a template is then a narrow ``explode``
 and a map lookup inside each task, with no join and no shuffle.
 """
@@ -15,9 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A template is a statement layout; anything larger is not reference data.
-MAX_TEMPLATE_ROWS = 5000
-
 
 def fold(text: str) -> str:
     """Vendor column spelling of a label: diacritics removed (đ to d), lower
@@ -50,10 +47,7 @@ class Templates:
     @classmethod
     def from_df(cls, df: DataFrame) -> "Templates":
         rows = (df.select("statement", "position", "label", "item", "aliases")
-                .dropDuplicates(["statement", "position"])
-                .limit(MAX_TEMPLATE_ROWS + 1).collect())
-        if len(rows) > MAX_TEMPLATE_ROWS:
-            raise ValueError(f"template table exceeds {MAX_TEMPLATE_ROWS} rows")
+                .dropDuplicates(["statement", "position"]).collect())
         return cls([Line(r.statement, r.position, r.label, r.item, tuple(r.aliases or ()))
                     for r in rows])
 

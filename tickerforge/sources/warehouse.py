@@ -4,18 +4,39 @@ Each table is a folder of versions ``{root}/{name}/v=000001/...``. A job builds
 the new contents from the current version and writes them to the next version
 folder; the version counts once Spark's committer has written ``_SUCCESS``.
 A reader never sees a half-written table, and a job never overwrites the path
-it is reading. Large tables that change in a known range (daily prices) are
-partitioned by year and rewritten partition by partition instead, and
-append-only tables (quarantine, violations) only ever gain files.
+it is reading. Large tables that change in a known range are rewritten partition
+by partition instead: daily prices by year, the tables of ``TICKER_TABLES`` by a
+hash bucket of the ticker. Append-only tables (quarantine, violations) only ever
+gain files, and only for rows they do not hold yet.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerforge.operators.merge import delete_keys
+
+# Tables loaded a few tickers at a time, stored in hash buckets of the ticker.
+TICKER_TABLES = frozenset(["balance_sheet", "income_statement", "cash_flow_indirect", "cash_flow_direct",
+                           "quarterly_reports", "financial_ratio"])
+TICKER_BUCKETS = 64
+
+
+def ticker_bucket(n_buckets: int = TICKER_BUCKETS) -> Column:
+    """A stable hash bucket of the ticker, the partition column of tables that
+    are rewritten a few tickers at a time."""
+    return F.pmod(F.xxhash64("ticker"), F.lit(n_buckets)).cast("int")
+
+
+def with_bucket(schema: T.StructType) -> T.StructType:
+    """``schema`` plus the ``bucket`` partition column (a new object)."""
+    return T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
+
 
 def with_year(schema: T.StructType) -> T.StructType:
     """``schema`` plus the ``year`` partition column (a new object)."""
@@ -75,6 +96,14 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
+    def read_in_stored_order(self, name: str, schema: T.StructType) -> DataFrame:
+        """Current contents plus ``stored_order``, which grows in the order in which
+        rows were written: by file time, then file, then row of the file."""
+        path = self.current_path(name) or f"{self.table_path(name)}/data"
+        return self.spark.read.schema(schema).parquet(path).select(
+            *schema.names, F.struct("_metadata.file_modification_time", "_metadata.file_name",
+                                    "_metadata.row_index").alias("stored_order"))
+
     # Writes ------------------------------------------------------------------
 
     def init_tables(self, specs: dict[str, T.StructType]) -> list[str]:
@@ -89,7 +118,11 @@ class Warehouse:
         return made
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the next version of ``name`` and return its path."""
+        """Write ``df`` as the next version of ``name`` and return its path. A
+        table of ``TICKER_TABLES`` is rewritten in all its buckets instead."""
+        if name in TICKER_TABLES:
+            self.overwrite_partitions(name, df.withColumn("bucket", ticker_bucket()), "bucket", range(TICKER_BUCKETS))
+            return f"{self.table_path(name)}/data"
         v = self._versions(name)
         nxt = (v[-1] + 1) if v else 1
         path = f"{self.table_path(name)}/v={nxt:06d}"
@@ -99,25 +132,55 @@ class Warehouse:
         writer.parquet(path)
         return path
 
-    def append(self, name: str, df: DataFrame) -> str:
+    def append(self, name: str, df: DataFrame, keys: Sequence[str]) -> str:
         """Append rows to an append-only table (quarantine, violations, load
-        failures) under ``{name}/data``: each call adds new files through
-        Spark's committer and never rewrites what is stored."""
+        failures) under ``{name}/data``, one per ``keys`` and only where these are
+        not stored yet: running a job again, or replaying a file, adds nothing.
+        NULL keys count as equal."""
         path = f"{self.table_path(name)}/data"
-        df.write.mode("append").parquet(path)
+        new = df.dropDuplicates(list(keys))
+        if self._fs.exists(self._Path(path)):
+            held = self.spark.read.schema(df.schema).parquet(path).select(*[F.col(k).alias(f"held_{k}") for k in keys])
+            new = new.join(held, [F.col(k).eqNullSafe(F.col(f"held_{k}")) for k in keys], "left_anti")
+        new.write.mode("append").parquet(path)
         return path
 
+    def replace_tickers(self, name: str, schema: T.StructType, rows: DataFrame | None, loaded: DataFrame,
+                        keys: Sequence[str] = ("ticker",)) -> None:
+        """In a table of ``TICKER_TABLES``, delete the stored rows whose ``keys`` occur
+        in ``loaded`` and add ``rows``, whose keys ``loaded`` must cover. Only the
+        buckets of the loaded tickers are read and rewritten."""
+        # At most TICKER_BUCKETS small integers.
+        buckets = [r[0] for r in loaded.select(ticker_bucket()).distinct().collect()]
+        if not buckets:
+            return
+        new = delete_keys(self.read(name, with_bucket(schema)).where(F.col("bucket").isin(buckets)), loaded, keys)
+        if rows is not None:
+            new = new.unionByName(rows.select(*schema.names).withColumn("bucket", ticker_bucket()))
+        self.overwrite_partitions(name, new.select(*schema.names, "bucket"), "bucket", buckets)
+
     def overwrite_partitions(self, name: str, df: DataFrame, partition_col: str,
-                             staging_root: str | None = None) -> None:
-        """Rewrite only the partitions present in ``df`` of a partitioned table
-        stored under ``{name}/data``. ``df`` usually reads the same partitions,
-        so it is first written to a staging folder and read back from there."""
-        staging = f"{staging_root or self.root + '/_staging'}/{name}-{uuid.uuid4().hex[:12]}"
+                             touched: Iterable = ()) -> None:
+        """Rewrite only the partitions present in ``df``, and those of ``touched``, of
+        a partitioned table stored under ``{name}/data``. ``df`` usually reads the
+        same partitions, so it is first written to a staging folder and read back
+        from there. A touched partition without a row in ``df`` becomes empty."""
+        data = f"{self.table_path(name)}/data"
+        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(staging)
         staged = self.spark.read.schema(df.schema).parquet(staging)
+        self._fs.mkdirs(self._Path(data))
         (staged.repartition(*_spread(staged, partition_col)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(f"{self.table_path(name)}/data"))
+         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(data))
+        touched = set(touched)
+        if touched:
+            # A dynamic overwrite leaves partitions without new rows as they were.
+            touched -= {r[0] for r in staged.select(partition_col).distinct().collect()}
+            nothing = self.spark.createDataFrame([], staged.drop(partition_col).schema)
+            for value in sorted(touched):
+                folder = f"{data}/{partition_col}={value}"
+                if self._fs.exists(self._Path(folder)):
+                    nothing.write.mode("overwrite").parquet(folder)
         self._fs.delete(self._Path(staging), True)
 
     def write_partitioned(self, name: str, df: DataFrame, partition_col: str) -> None:

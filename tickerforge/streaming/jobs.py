@@ -17,7 +17,7 @@ from tickerforge.sources.schemas import (DAILY_PRICES, PRICE_UPDATES, QUARTER_PA
                                          STATEMENT_LINES)
 from tickerforge.session import checkpoint_root
 from tickerforge.sources.templates import Templates
-from tickerforge.sources.warehouse import Warehouse, with_year
+from tickerforge.sources.warehouse import Warehouse, ticker_bucket, with_bucket, with_year
 
 REPLY_KEYS = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("request_id", T.LongType()),
                            T.StructField("fetched_at", T.TimestampNTZType())])
@@ -52,12 +52,6 @@ class _FileStream:
         return w.start()
 
 
-def ticker_bucket(n_buckets: int) -> F.Column:
-    """A stable hash bucket of the ticker, the partition column of tables that
-    are rewritten a few tickers at a time."""
-    return F.pmod(F.xxhash64("ticker"), F.lit(n_buckets)).cast("int")
-
-
 class BalanceSheetStream(_FileStream):
     """Keeps ``stream_balance_sheet`` equal to the batch load over all replies
     received: a ticker's rows are replaced whenever a newer usable reply
@@ -66,7 +60,6 @@ class BalanceSheetStream(_FileStream):
 
     schema = REPORT_PAYLOADS
     TABLE, REPLIES = "stream_balance_sheet", "stream_balance_replies"
-    N_BUCKETS = 64
 
     def __init__(self, spark, warehouse, source_dir, checkpoint_dir, templates: Templates,
                  tickers: DataFrame, **kw):
@@ -79,7 +72,7 @@ class BalanceSheetStream(_FileStream):
         status = reply_status(p)
         bad = status.where(~F.col("usable")).select(
             F.lit("report_payloads").alias("source"), "request_id", "ticker", F.lit("unusable").alias("reason"))
-        self.wh.append("quarantine", bad.dropDuplicates(["request_id"]))
+        self.wh.append("quarantine", bad, ["source", "request_id", "reason"])
         cand = latest_per_key(status.where("usable"), ["ticker"], ["fetched_at", "request_id"],
                               cols=["request_id", "fetched_at"])
         stored = self.wh.read(self.REPLIES, REPLY_KEYS)
@@ -89,8 +82,8 @@ class BalanceSheetStream(_FileStream):
                  .select("ticker", F.col("c.request_id").alias("request_id"),
                          F.col("c.fetched_at").alias("fetched_at")))
         newer = newer.checkpoint()
-        # The buckets touched: at most N_BUCKETS small integers.
-        buckets = [r[0] for r in newer.select(ticker_bucket(self.N_BUCKETS)).distinct().collect()]
+        # The buckets touched: a few dozen small integers at most.
+        buckets = [r[0] for r in newer.select(ticker_bucket()).distinct().collect()]
         if not buckets:
             return
         rows, _ = balance_rows_from_payloads(p.join(newer.select("ticker", "request_id"),
@@ -98,16 +91,12 @@ class BalanceSheetStream(_FileStream):
         table = (self.wh.read(self.TABLE, with_bucket(STATEMENT_LINES))
                  .where(F.col("bucket").isin(buckets)))
         kept = table.join(newer.select("ticker"), "ticker", "left_anti")
-        fresh = rows.withColumn("bucket", ticker_bucket(self.N_BUCKETS))
-        self.wh.overwrite_partitions(self.TABLE, kept.unionByName(fresh), "bucket")
+        fresh = rows.withColumn("bucket", ticker_bucket())
+        self.wh.overwrite_partitions(self.TABLE, kept.unionByName(fresh), "bucket", buckets)
         keep_keys = stored.join(newer.select("ticker"), "ticker", "left_anti")
         self.wh.replace(self.REPLIES, keep_keys.unionByName(newer))
 
 
-def with_bucket(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
-
-
 def stream_balance_table(warehouse: Warehouse) -> DataFrame:
     """The balance table a balance stream maintains, in the stored table's columns."""
     return warehouse.read(BalanceSheetStream.TABLE, with_bucket(STATEMENT_LINES)).select(*STATEMENT_LINES.names)
@@ -129,7 +118,7 @@ class PriceCatchupStream(_FileStream):
     """
 
     schema = PRICE_UPDATES
-    TABLE = "stream_prices"
+    TABLE, BOUND = "stream_prices", "stream_prices_start"
 
     def __init__(self, spark, warehouse, source_dir, checkpoint_dir, tickers: DataFrame, **kw):
         super().__init__(spark, warehouse, source_dir, checkpoint_dir, **kw)
@@ -141,12 +130,16 @@ class PriceCatchupStream(_FileStream):
             "src_received_at": F.lit(None).cast("timestamp_ntz"), "src_request_id": F.lit(None).cast("long"),
             "src_pos": F.lit(None).cast("int"), "from_update": F.lit(False)})
         warehouse.write_partitioned(cls.TABLE, rows.withColumn("year", F.year("date")), "year")
+        # The bound never changes, so batches read this one row, not the prices.
+        stored = warehouse.read(cls.TABLE, with_year(STREAM_PRICES))
+        warehouse.replace(cls.BOUND, stored.agg(F.max("date").alias("date")))
 
-    def stored(self) -> DataFrame:
-        return self.wh.read(self.TABLE, with_year(STREAM_PRICES)).drop("year")
+    def stored(self, years: list[int]) -> DataFrame:
+        return self.wh.read(self.TABLE, with_year(STREAM_PRICES)).where(F.col("year").isin(years)).drop("year")
 
     def lower_bound(self):
-        return (self.stored().where(~F.col("from_update")).agg(F.max("date")).first()[0])
+        bound = self.wh.read(self.BOUND, T.StructType([T.StructField("date", T.DateType())])).first()
+        return bound and bound[0]
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         lo = self.lower_bound()
@@ -156,7 +149,7 @@ class PriceCatchupStream(_FileStream):
         years = [r[0] for r in winners.select(F.year("date")).distinct().collect()]
         if not years:
             return
-        current = self.stored().where(F.year("date").isin(years))
+        current = self.stored(years)
         t, s = current.alias("t"), winners.alias("s")
         j = t.join(s, ["ticker", "date"], "full_outer")
         in_t, in_s = F.col("t.from_update").isNotNull(), F.col("s.received_at").isNotNull()
@@ -207,7 +200,7 @@ class QuarterlyReportsStream(_FileStream):
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         replies = batch.withColumn("ticker", norm_ticker("ticker")).join(self.tickers, "ticker", "left_semi")
         _, violations = qt.quarterly_reports(replies, self.as_of)
-        self.wh.append(self.VIOLATIONS, violations)
+        self.wh.append(self.VIOLATIONS, violations, ["request_id", "rule"])
         non_empty = replies.where(~F.coalesce(json_array_size(F.col("data")) == 0, F.lit(False)))
         ok = F.col("year").between(qt.FIRST_YEAR, self.as_of.year) & F.col("quarter").between(*qt.QUARTERS)
         cand = latest_per_key(non_empty.where(ok), ["ticker", "year", "quarter"], ["fetched_at", "request_id"],
