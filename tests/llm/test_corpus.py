@@ -165,6 +165,27 @@ def test_automaton_probabilities_sum_to_one(documents, texts):
     assert len(place) == len(own) and whole.sum() + unseen == pytest.approx(1)
 
 
+def test_rare_pairs_keep_their_arcs(documents, texts, monkeypatch):
+    monkeypatch.setattr(language_model, "WORD_SHARE", 2e-3)
+    monkeypatch.setattr(language_model, "PAIR_SHARE", 1e-3)
+    split = [["", *SPACED.findall(lower(t)), ""] for t in texts]
+    learned = [w for i, w in enumerate(split) if i % 3]
+    one, two = Counter(x for w in learned for x in w[1:]), Counter(p for w in learned for p in zip(w, w[1:]))
+    arcs = {p: (n - 0.75) / one[p[0]] for p, n in two.items() if n >= 2}
+    size = sum(one.values()) + len(one) + 1
+    left, free = Counter(), Counter()
+    for (a, b), p in arcs.items():
+        left[a] += p
+        free[a] += (one[b] + 1) / size
+    chance = lambda a, b: arcs.get((a, b)) or (one[b] + 1) / size * (1 - left[a]) / (1 - free[a])
+    # Rows 9 and 12 come twice; they are not learned from.
+    rows = language_model.score(documents.unionByName(documents.where("doc_id IN (9, 12)")), F.col("doc_id") % 3 != 0).collect()
+    assert len(rows) == len(texts) + 2
+    for row in rows:
+        w = split[row.doc_id]
+        assert row.score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(w, w[1:])))
+
+
 def test_neighbours_match_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 8)) * 4

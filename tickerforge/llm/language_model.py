@@ -1,16 +1,16 @@
 """Log probabilities of texts under a backoff model of word pairs, learned from the corpus.
 
 The model is a weighted automaton. Its start state knows every word of the corpus by
-its smoothed count. Each frequent word has a state with an arc for every frequent
-word pair it begins, weighted by the discounted probability of the second word, and
-a failure arc back to the start state, weighted so that all probabilities sum to 1.
+its smoothed count. Each word also has a state, with an arc for every word that follows
+it at least twice in the corpus, weighted by the discounted probability of that word,
+and a failure arc back to the start state, weighted so that all probabilities sum to 1.
 Reading a text left to right, each word is scored by its pair's arc, or else by the
 failure arc and the word's own weight; the word read then is the next state.
 
-Counts cover all training texts. Only parts with a proven bound are broadcast: words
-and pairs that make up at least a fixed share of all words, of which there can be no
-more than the share's inverse. The weights of all rarer words are joined: they add
-the same to a text's score wherever they stand, so their sums come back by text.
+All words and arcs are kept in tables. Only parts with a proven bound are broadcast:
+words and pairs that make up at least a fixed share of all words, of which there can be
+no more than the share's inverse. The weights of all others are joined: they add the
+same to a text's score wherever they stand, so their sums come back by text.
 
 A null text reads as empty, and every text ends with one end mark, which counts as a
 word. Repeated rows count each time in training and get the same scores. With no
@@ -20,7 +20,7 @@ training text at all, each word gets the probability of an unknown one.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,62 +30,85 @@ from pyspark.sql import functions as F
 from tickerforge.llm import tables
 from tickerforge.llm.words import SPACED_LOWER, Chunk, chunks
 
-# Least shares of all words: to be known in every task, to be a state, and for a pair to be an arc.
+# Least shares of all words for a word and for a pair to be known in every task; the others are joined.
 WORD_SHARE = 1e-6
-STATE_SHARE = 1e-5
 PAIR_SHARE = 1e-6
+LEAST_TIMES = 2  # how often a pair stands in the training texts to have an arc
 DISCOUNT = 0.75
 END = np.uint64(1)
 
 
 def tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a chunk's words with an end mark after each row, and the rows they stand in."""
+    """63-bit hashes of a chunk's words with an end mark after each row, and the rows they stand in."""
     key = np.full(len(chunk.key) + chunk.rows, END, np.uint64)
     row = np.empty(len(key), np.int64)
-    key[np.arange(len(chunk.key)) + chunk.row] = chunk.key
+    key[np.arange(len(chunk.key)) + chunk.row] = chunk.key >> np.uint64(1)
     row[np.arange(len(chunk.key)) + chunk.row] = chunk.row
     row[chunk.bounds[1:] + np.arange(chunk.rows)] = np.arange(chunk.rows)
     return key, row
 
 
+def distinct(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of some columns in order, and how often each occurs."""
+    order = np.lexsort(columns[::-1])
+    columns = [c[order] for c in columns]
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    first = np.flatnonzero(new)
+    return [c[first] for c in columns], np.diff(np.append(first, len(order)))
+
+
 @dataclass(frozen=True)
 class Automaton:
-    """Known words in order of their hashes, the arcs in order of their pairs, and the weights of all as log10."""
+    """Frequent words in order of their hashes, frequent arcs in order of their pairs, and the weights of all as log10."""
 
     word: np.ndarray
     weight: np.ndarray
-    is_state: np.ndarray
+    is_state: np.ndarray  # whether any arc, broadcast or not, begins with the word
     pair: np.ndarray
     arc: np.ndarray
     failure: np.ndarray
     total: float  # log10 of what the smoothed counts are divided by
 
-    def find(self, key: np.ndarray) -> np.ndarray:
-        """Place of each word among the known ones, or -1."""
+    def code(self, key: np.ndarray) -> np.ndarray:
+        """Each word's place among the frequent ones, or a negative number made from its hash."""
         place = np.minimum(np.searchsorted(self.word, key), len(self.word) - 1)
-        return np.where(self.word[place] == key, place, -1)
-
-    def before(self, place: np.ndarray, row: np.ndarray) -> np.ndarray:
-        """The state in which each word is read, or -1 for the start state; a text begins as after an end mark."""
-        state = np.empty_like(place)
-        state[1:] = place[:-1]
-        state[np.flatnonzero(np.diff(row, prepend=-1))] = self.find(np.array([END]))[0]
-        return np.where((state >= 0) & self.is_state[state], state, -1)
-
-    def read(self, place: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each word its own weight, without the rare ones', and its weight in the automaton."""
-        own = np.where(place >= 0, self.weight[place], 0.0) - self.total
-        state = self.before(place, row)
-        score = own + np.where(state >= 0, self.failure[state], 0.0)
-        if len(self.pair):
-            wanted = np.flatnonzero((state >= 0) & (place >= 0))
-            pair = (state[wanted] << 32) | place[wanted]
-            at = np.minimum(np.searchsorted(self.pair, pair), len(self.pair) - 1)
-            found = self.pair[at] == pair
-            score[wanted[found]] = self.arc[at[found]]
+        return np.where(self.word[place] == key, place, ~key.view(np.int64))
+
+    def before(self, code: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """The word before each; a text begins as after an end mark."""
+        state = np.empty_like(code)
+        state[1:] = code[:-1]
+        state[np.flatnonzero(np.diff(row, prepend=-1))] = self.code(np.array([END]))[0]
+        return state
+
+    def find(self, state: np.ndarray, code: np.ndarray) -> np.ndarray:
+        """Place of each pair's arc among the frequent ones, or -1."""
+        if not len(self.pair):
+            return np.full(len(code), -1)
+        pair = np.where((state >= 0) & (code >= 0), (state << 32) | code, -1)
+        at = np.minimum(np.searchsorted(self.pair, pair), len(self.pair) - 1)
+        return np.where(self.pair[at] == pair, at, -1)
+
+    def read(self, code: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each word its own weight and its weight in the automaton, both without what is joined."""
+        own = np.where(code >= 0, self.weight[np.maximum(code, 0)], 0.0) - self.total
+        state = self.before(code, row)
+        at = self.find(state, code)
+        score = own + np.where(state >= 0, self.failure[np.maximum(state, 0)], 0.0)
+        score[at >= 0] = self.arc[at[at >= 0]]
         return own, score
 
 
+@dataclass(frozen=True)
+class Tables:
+    """The whole model, by the codes of its words, and how many words the training texts have."""
+
+    words: DataFrame  # word, n, failure
+    rare_arcs: DataFrame  # first, second, gain: what an arc adds to the failure arc and the second word's own weight
+    size: int
+
+
 def _batches(documents: DataFrame, text: str, rows_of, schema: str) -> DataFrame:
     """Run a function of a chunk that returns columns over the whole texts of a frame."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,41 +127,62 @@ def word_counts(training: DataFrame) -> DataFrame:
     return _batches(training.select("text"), "text", count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn(training: DataFrame, counts: DataFrame) -> tuple[Automaton, int]:
-    """The automaton of all training texts, and how many words they have."""
+def _look_up(rows: DataFrame, column: str, words: DataFrame, *values: Column) -> DataFrame:
+    """Add values of the words in a column. Only frequent words could make one task large, and those are broadcast."""
+    words, frequent = words.select(F.col("word").alias(column), *values), F.col(column) >= 0
+    return (rows.where(frequent).join(F.broadcast(words.where(frequent)), column)
+            .unionByName(rows.where(~frequent).join(words.where(~frequent), column)))
+
+
+def learn(training: DataFrame, counts: DataFrame) -> tuple[Automaton, Tables]:
+    """The automaton of all training texts: its frequent part, and its tables."""
     spark = training.sparkSession
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
-    total = np.log10(size.n + size.words + 1)
+    divisor = size.n + size.words + 1
     known = counts.where((F.col("n") >= WORD_SHARE * size.n) | (F.col("word") == int(END))).toArrow()
     word, n = known["word"].to_numpy().view(np.uint64), known["n"].to_numpy()
     if not len(word):
         word, n = np.array([END]), np.array([0])
     order = np.argsort(word)
     word, n = word[order], n[order]
-    empty = np.zeros(0, np.int64)
-    start = Automaton(word, np.log10(n + 1), (n >= STATE_SHARE * size.n) | (word == END), empty, empty, np.zeros(len(word)), total)
+    nothing = np.zeros(0, np.int64)
+    start = Automaton(word, np.log10(n + 1), np.zeros(len(word), bool), nothing, nothing, np.zeros(len(word)), np.log10(divisor))
     shared = spark.sparkContext.broadcast(start)
 
     def count(chunk: Chunk, _) -> dict:
         key, row = tokens(chunk)
-        model = shared.value
-        place = model.find(key)
-        state = model.before(place, row)
-        both = (state >= 0) & (place >= 0) & model.is_state[place]
-        pair, times = np.unique((state[both] << 32) | place[both], return_counts=True)
-        return {"pair": pair, "n": times}
-
-    pairs = (_batches(training.select("text"), "text", count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-             .where((F.col("n") >= 2) & (F.col("n") >= PAIR_SHARE * size.n)).toArrow())
-    pair, times = pairs["pair"].to_numpy(), pairs["n"].to_numpy()
-    order = np.argsort(pair)
-    pair, times = pair[order], times[order]
-    state, second = pair >> 32, pair & 0xFFFFFFFF
+        code = shared.value.code(key)
+        (first, second), times = distinct(shared.value.before(code, row), code)
+        return {"first": first, "second": second, "times": times}
+
+    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            code = shared.value.code(batch.column("word").to_numpy().view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(code), batch.column("n")], names=["word", "n"])
+
+    coded = tables.keep(counts.select("word", "n").mapInArrow(recode, "word long, n long"), "coded-words")
+    pairs = tables.keep(_batches(training.select("text"), "text", count, "first long, second long, times long")
+                        .groupBy("first", "second").agg(F.sum("times").alias("times")).where(F.col("times") >= LEAST_TIMES), "word-pairs")
+    pairs = tables.keep(_look_up(pairs, "second", coded, (F.col("n") + 1).alias("smoothed")), "weighted-pairs")
+    states = pairs.groupBy(F.col("first").alias("word")).agg(
+        F.sum(F.col("times") - DISCOUNT).alias("used"), F.sum("smoothed").alias("reached"))
     # A state is left as often as its word stands in the texts; the end mark also begins each text.
-    arc = (times - DISCOUNT) / n[state]
-    left = 1 - np.bincount(state, arc, len(word))
-    free = 1 - np.bincount(state, (n[second] + 1) / 10 ** total, len(word))
-    return Automaton(word, start.weight, start.is_state, pair, np.log10(arc), np.log10(left / free), total), size.n
+    failure = F.log10((1 - F.col("used") / F.col("n")) / ((divisor - F.col("reached")) / divisor))
+    words = tables.keep(coded.join(states, "word", "left").select("word", "n", failure.alias("failure")), "word-states")
+    arc = F.log10((F.col("times") - DISCOUNT) / F.col("n"))
+    arcs = tables.keep(
+        _look_up(pairs, "first", words, F.col("n"), F.col("failure"))
+        .select("first", "second", "times", arc.alias("arc"), (arc - F.log10(F.col("smoothed") / divisor) - F.col("failure")).alias("gain")), "arcs")
+
+    is_frequent = F.col("times") >= PAIR_SHARE * size.n
+    frequent = arcs.where(is_frequent).select(F.shiftleft("first", 32).bitwiseOR(F.col("second")).alias("pair"), "arc").toArrow()
+    pair, weight = frequent["pair"].to_numpy(), frequent["arc"].to_numpy()
+    order = np.argsort(pair)
+    left = words.where("word >= 0 AND failure IS NOT NULL").select("word", "failure").toArrow()
+    start.failure[left["word"].to_numpy()] = left["failure"].to_numpy()
+    start.is_state[left["word"].to_numpy()] = True
+    return (replace(start, pair=pair[order], arc=weight[order]),
+            Tables(words, arcs.where(~is_frequent).select("first", "second", "gain"), size.n))
 
 
 def score(documents: DataFrame, learns: Column) -> DataFrame:
@@ -149,41 +193,49 @@ def score(documents: DataFrame, learns: Column) -> DataFrame:
     """
     rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
     training = documents.where(learns)
-    counts = tables.keep(word_counts(training), "word-counts")
-    model, train_tokens = learn(training, counts)
+    model, rest = learn(training, tables.keep(word_counts(training), "word-counts"))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def read(chunk: Chunk, batch: pa.RecordBatch) -> dict:
         key, row = tokens(chunk)
-        place = shared.value.find(key)
-        own, whole = shared.value.read(place, row)
+        code = shared.value.code(key)
+        own, whole = shared.value.read(code, row)
         sums = lambda values: np.bincount(row, values, chunk.rows)
-        known = np.where(place >= 0, shared.value.weight[place] > 0, False)
+        known = (code >= 0) & (shared.value.weight[np.maximum(code, 0)] > 0)
         return {"doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"), "n_tokens": np.bincount(row, minlength=chunk.rows),
-                "n_known": sums(known).astype(np.int64), "n_rare": sums(place < 0).astype(np.int64), "base": sums(own), "whole": sums(whole)}
+                "n_known": sums(known).astype(np.int64), "base": sums(own), "whole": sums(whole)}
+
+    def rare_words(chunk: Chunk, batch: pa.RecordBatch) -> dict:
+        key, row = tokens(chunk)
+        code = shared.value.code(key)
+        (row, word), times = distinct(row[code < 0], code[code < 0])
+        return {"row_key": batch.column("row_key").take(pa.array(row)), "word": word, "times": times}
 
-    def rare(chunk: Chunk, batch: pa.RecordBatch) -> dict:
+    def rare_pairs(chunk: Chunk, batch: pa.RecordBatch) -> dict:
         key, row = tokens(chunk)
-        away = np.flatnonzero(shared.value.find(key) < 0)
-        # Each word once a row: the words of a row are sorted, and rows stay in order.
-        order = away[np.lexsort((key[away], row[away]))]
-        key, row = key[order], row[order]
-        new = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (row[1:] != row[:-1])])) if len(key) else np.zeros(0, np.int64)
-        return {"row_key": batch.column("row_key").take(pa.array(row[new])), "word": key[new].view(np.int64),
-                "times": np.diff(np.append(new, len(key))).astype(np.int32)}
+        code = shared.value.code(key)
+        state = shared.value.before(code, row)
+        away = (shared.value.find(state, code) < 0) & ((state < 0) | shared.value.is_state[np.maximum(state, 0)])
+        (row, first, second), times = distinct(row[away], state[away], code[away])
+        return {"row_key": batch.column("row_key").take(pa.array(row)), "first": first, "second": second, "times": times}
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    read_rows = _batches(rows, "text", read, f"doc_id {kind}, row_key long, n_tokens long, n_known long, n_rare long, base double, whole double")
-    rare_words = (_batches(rows.drop("doc_id"), "text", rare, "row_key long, word long, times int").join(counts, "word", "left")
-                  .groupBy("row_key").agg(F.sum("times").alias("times"), F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("known"),
-                                          F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("weight")))
-    # Rows that repeat as a whole are summed together above; each has its share.
-    part = F.col("n_rare") / F.col("times")
-    more = lambda name: F.coalesce(F.col(name) * part, F.lit(0))
-    return (read_rows.join(rare_words, "row_key", "left")
-            .select("doc_id", "n_tokens", (F.col("n_known") + F.round(more("known"))).cast("long").alias("n_known"),
-                    F.lit(train_tokens).cast("long").alias("train_tokens"), (F.col("base") + more("weight")).alias("base_score"),
-                    (F.col("whole") + more("weight")).alias("score")))
+    read_rows = _batches(rows, "text", read, f"doc_id {kind}, row_key long, n_tokens long, n_known long, base double, whole double")
+    keyed, times, none = rows.drop("doc_id"), F.col("times"), F.lit(0)
+    of_words = (_batches(keyed, "text", rare_words, "row_key long, word long, times long").join(rest.words, "word")
+                .select("row_key", none.alias("copies"), times.alias("known"), (times * F.log10(F.col("n") + 1)).alias("weight"),
+                        (times * F.coalesce("failure", none)).alias("gain")))
+    of_pairs = (_batches(keyed, "text", rare_pairs, "row_key long, first long, second long, times long").join(rest.rare_arcs, ["first", "second"])
+                .select("row_key", none.alias("copies"), none.alias("known"), none.alias("weight"), (times * F.col("gain")).alias("gain")))
+    # Rows that repeat as a whole are summed together; each has its share.
+    copies = keyed.select("row_key", F.lit(1).alias("copies"), none.alias("known"), none.alias("weight"), none.alias("gain"))
+    joined = (copies.unionByName(of_words).unionByName(of_pairs).groupBy("row_key")
+              .agg(F.sum("copies").alias("copies"), *[F.sum(c).alias(c) for c in ("known", "weight", "gain")]))
+    share = lambda name: F.col(name) / F.col("copies")
+    return (read_rows.join(joined, "row_key")
+            .select("doc_id", "n_tokens", (F.col("n_known") + F.round(share("known"))).cast("long").alias("n_known"),
+                    F.lit(rest.size).cast("long").alias("train_tokens"), (F.col("base") + share("weight")).alias("base_score"),
+                    (F.col("whole") + share("weight") + share("gain")).alias("score")))
 
 
 def run_language_model(spark: SparkSession, folder: str) -> DataFrame:
