@@ -223,6 +223,14 @@ def test_page_text(spark):
     assert got == {(1, "Title & more One bold line Two!"), (2, ""), (3, "")} | {(10 + i, f"Text {i} More {i}") for i in range(8)}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    boxed = "<body><article><div><p>One story</p><p>told in full</p></div></article></body>"
+    plain = "<body><p>A page</p><p>without an article</p></body>"
+    rows = [(i, f"http://a.example/{i}", boxed) for i in range(6)] + [(10 + i, f"http://b.example/{i}", plain) for i in range(6)]
+    got = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "One story told in full" for i in range(6)} | {10 + i: "A page without an article" for i in range(6)}
+
+
 def test_licences(spark):
     notice = " ".join(licences.NOTICES["mpl"].split()).replace("distributed", "handed out")
     rows = [(1, "Under the MIT  License, or CC-BY; mit license"), (2, None), (3, f"of the {notice} the of"), (4, "mit the license")]

@@ -4,15 +4,16 @@ A page's text comes from its article (else its main part, else its body), less
 elements whose tag, role or class says menu, header, footer, sidebar, notice,
 advert, form or reader comments. Sites also repeat boxes that carry no such name.
 Those are found by their content: each container's subtree is hashed, Spark counts
-the pages of every host that hold it, and subtrees that recur on many of a host's
-pages are deleted. An article's own paragraphs and headings are never candidates,
-since a quoted sentence is no template.
+the distinct main texts of every host that hold it, and subtrees that recur in many
+of them are deleted. So copies of a page under several addresses count as one page.
+An article's own paragraphs and headings are never candidates, since a quoted
+sentence is no template.
 
 Counts are combined before they are shuffled, so one host may own most pages. Only
 pages that hold candidate subtrees are joined with the counts.
 
-A null or empty page has an empty text. Repeated rows get the same text and count
-as one page. Unclosed tags end where their parent ends.
+A null or empty page has an empty text. Repeated rows get the same text. Unclosed
+tags end where their parent ends.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tickerforge.llm import tables
 
-# A subtree is a template where it stands on this many pages of a host, and on this share of them.
+# A subtree is a template where it stands in this many distinct main texts of a host, and in this share of them.
 LEAST_PAGES = 5
 LEAST_SHARE = 0.1
 
@@ -125,25 +126,26 @@ def extract(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [[{"text": t, "around": a} for t, a in blocks(page or "")] for page in batch.column(3).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(texts, found)], names=["page_id", "url", "page_key", "blocks"])
+            texts = [[{"text": t, "around": a} for t, a in blocks(page or "")] for page in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, found)], names=["page_id", "url", "blocks"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
     parsed = tables.keep(
-        pages.select("page_id", "url", F.xxhash64("url", "html").alias("page_key"), "html")
-        .mapInArrow(run, f"page_id {kind}, url string, page_key long, blocks array<struct<text:string,around:array<long>>>")
+        pages.select("page_id", "url", "html")
+        .mapInArrow(run, f"page_id {kind}, url string, blocks array<struct<text:string,around:array<long>>>")
+        .withColumn("text_key", F.xxhash64(F.array_join("blocks.text", " ")))
         .withColumn("host", F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))), "page-blocks")
     has_subtrees = F.exists("blocks", lambda b: F.size(b["around"]) > 0)
     plain = parsed.where(~has_subtrees).select("page_id", "url", F.array_join("blocks.text", " ").alias("text"))
 
     marked = parsed.where(has_subtrees)
-    held = marked.select("host", "page_key", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("subtree")).distinct()
-    host_pages = parsed.select("host", "page_key").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    templates = (held.groupBy("host", "subtree").agg(F.count("*").alias("held_by")).join(host_pages, "host")
-                 .where((F.col("held_by") >= LEAST_PAGES) & (F.col("held_by") >= LEAST_SHARE * F.col("pages"))).select("host", "subtree"))
-    doomed = held.join(templates, ["host", "subtree"]).groupBy("page_key").agg(F.collect_set("subtree").alias("templates"))
+    held = marked.select("host", "text_key", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("subtree")).distinct()
+    host_texts = parsed.select("host", "text_key").distinct().groupBy("host").agg(F.count("*").alias("texts"))
+    templates = (held.groupBy("host", "subtree").agg(F.count("*").alias("held_by")).join(host_texts, "host")
+                 .where((F.col("held_by") >= LEAST_PAGES) & (F.col("held_by") >= LEAST_SHARE * F.col("texts"))).select("host", "subtree"))
+    doomed = held.join(templates, ["host", "subtree"]).groupBy("host", "text_key").agg(F.collect_set("subtree").alias("templates"))
     stays = F.filter("blocks", lambda b: F.col("templates").isNull() | ~F.arrays_overlap(b["around"], "templates"))
-    rest = marked.join(doomed, "page_key", "left").select("page_id", "url", F.array_join(stays["text"], " ").alias("text"))
+    rest = marked.join(doomed, ["host", "text_key"], "left").select("page_id", "url", F.array_join(stays["text"], " ").alias("text"))
     return plain.unionByName(rest)
 
 
