@@ -231,6 +231,18 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert got == {i: "One story told in full" for i in range(6)} | {10 + i: "A page without an article" for i in range(6)}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<p>One <svg-icon name=x></svg-icon> two</p><button-bar>three</button-bar><title-bar>four</title-bar>", "One two three four"),
+    ("<p>One <svg/>two <svg class='a>b' />three <svg><path d='M0'/><text>no</text></svg>four</p>", "One two three four"),
+    ("<html><head><title>no</title><meta charset=utf-8><body><p>One</p><p>two</p>", "One two"),
+    ("<head><title>no</title><link rel=x><div>One</div> two", "One two"),
+    ("<head><title>no</title> One <b>two</b>", "One two"),
+    ("<head><script>no</script></head><body><button type=button>no</button><p>One", "One"),
+])
+def test_page_text_goes_on_after_skipped_elements(page, text):
+    assert " ".join(t for t, _ in page_text.blocks(page)) == text
+
+
 def test_licences(spark):
     notice = " ".join(licences.NOTICES["mpl"].split()).replace("distributed", "handed out")
     rows = [(1, "Under the MIT  License, or CC-BY; mit license"), (2, None), (3, f"of the {notice} the of"), (4, "mit the license")]

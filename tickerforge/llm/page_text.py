@@ -13,7 +13,7 @@ Counts are combined before they are shuffled, so one host may own most pages. On
 pages that hold candidate subtrees are joined with the counts.
 
 A null or empty page has an empty text. Repeated rows get the same text. Unclosed
-tags end where their parent ends.
+tags end where their parent ends; an unclosed head ends where the body's content begins.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ LEAST_SHARE = 0.1
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|template|noscript|iframe|svg|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/])(?:\"[^\"]*\"|'[^']*'|[^>\"'])*/>"
+    r"|<(script|style|title|textarea|template|noscript|iframe|svg|select|button)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
     r"|<[!?/][^>]*>", re.S | re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -78,10 +79,15 @@ def blocks(page: str) -> list[tuple[str, list[int]]]:
         if not unwanted and first < len(pieces) and (tag in CONTAINERS or tag == "p" and depth < 2):
             subtrees.append((first, len(pieces), xxhash.xxh64_intdigest(" ".join([tag, *(t for t, _ in pieces[first:])])) - (1 << 63)))
 
+    def read(text: str) -> None:
+        if stack and stack[-1][0] == "head" and text.strip():
+            close()
+        if not (stack and stack[-1][1]):
+            run.append(text)
+
     at = 0
     for token in TOKEN.finditer(page):
-        if not (stack and stack[-1][1]):
-            run.append(page[at: token.start()])
+        read(page[at: token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
         if not tag:
@@ -94,6 +100,9 @@ def blocks(page: str) -> list[tuple[str, list[int]]]:
                     close()
                 close()
         elif tag not in VOID:
+            # What may stand in a head is void or skipped as a whole.
+            if stack and stack[-1][0] == "head":
+                close()
             if tag in ENDS_ITSELF or tag not in INLINE and stack and any(x[0] == "p" for x in stack[-3:]):
                 wanted = tag if tag in ENDS_ITSELF and tag != "p" else "p"
                 inner = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE), -1)
@@ -103,8 +112,7 @@ def blocks(page: str) -> list[tuple[str, list[int]]]:
             _, unwanted, depth, _ = stack[-1] if stack else ("", False, 0, 0)
             depth = 2 if tag == "article" else max(depth, 1) if tag == "main" else depth
             stack.append((tag, unwanted or _unwanted(tag, token[4] or "", depth == 2), depth, len(pieces)))
-    if not (stack and stack[-1][1]):
-        run.append(page[at:])
+    read(page[at:])
     flush()
     while stack:
         close()
