@@ -19,11 +19,25 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return quality.score(docs, model, docs.columns).where("score >= 0.5").drop("score")
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows that repeat an id, keep the one with the longest text, then with the greatest columns, text first.
+
+    Rows without an id stay. Only rows whose ids repeat are compared.
+    """
+    repeated = tables.keep(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    row = F.struct(F.length("text").alias("length"), "text", *[c for c in docs.columns if c not in ("doc_id", "text")])
+    chosen = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(row).alias("row")).select("doc_id", "row.*")
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(tables.keep(chosen.select(docs.columns), "chosen-rows"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the smallest id of each group whose sets of five-word runs agree to eight tenths.
 
-    Rows without an id stay; of rows that repeat an id, one stays.
+    Rows without an id stay; of rows that repeat an id, one is chosen before texts are compared.
     """
+    docs = one_row_per_id(docs)
     found = ngram_join.near_duplicates(docs, n=5, percent=80)
     gone = tables.keep(found.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)

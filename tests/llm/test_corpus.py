@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickerforge.llm import decontaminate, language_model, licences, mixing, neighbours, ngram_join, page_text, passages, quality, toxicity, words
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -100,6 +101,16 @@ def test_large_groups_are_compared_in_blocks(documents, monkeypatch):
     assert sorted(map(tuple, ngram_join.near_duplicates(documents, 3, 90).collect())) == whole
 
 
+def test_repeated_ids_leave_one_row(spark, documents, texts, scratch):
+    rows = documents.where("doc_id IN (5, 20, 40, 41)")
+    shorter = rows.where("doc_id = 40").withColumn("text", F.lit("a shorter text"))
+    nameless = rows.where("doc_id = 41").withColumn("doc_id", F.lit(None).cast("long"))
+    given = rows.unionByName(rows.where("doc_id = 5")).unionByName(shorter).unionByName(shorter).unionByName(nameless).unionByName(nameless)
+    left = corpus_pipeline.drop_near_duplicates(spark, given, scratch)
+    assert left.columns == documents.columns
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, texts[41])] * 2 + [(i, texts[i]) for i in (5, 20, 40, 41)]
+
+
 def test_contamination(spark, documents, texts, empty):
     long, short = PLAIN.findall(lower(texts[8]))[30:60], PLAIN.findall(lower(texts[20]))[5:9]
     items = [(1, " ".join(long)), (2, " ".join(short)), (3, None), (4, "nowhere to be found"), (2, " ".join(short)), (10, " ".join(long[:12]))]
