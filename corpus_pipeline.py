@@ -49,10 +49,11 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents with a ten-word passage of a benchmark item."""
+    """Drop documents with a ten-word passage of a benchmark item; rows that share an id, or have none, are judged each by its text."""
     found = decontaminate.contamination(docs, tables.read(spark, folder, "benchmark"))
-    gone = tables.keep(found.where("n_hit > 0 AND doc_id IS NOT NULL").select("doc_id").distinct(), "contaminated")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    gone = tables.keep(found.where("n_hit > 0").select(F.col("doc_id").alias("id"), "text_key").distinct(), "contaminated")
+    same = docs["doc_id"].eqNullSafe(gone["id"]) & (F.xxhash64(docs["text"]) == gone["text_key"])
+    return docs.join(gone, same, "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

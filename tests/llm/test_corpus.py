@@ -135,6 +135,14 @@ def test_contamination(spark, documents, texts, empty):
     assert decontaminate.contamination(empty, benchmark).count() == 0
 
 
+def test_contaminated_rows_go_by_their_text(spark, scratch):
+    item = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, f"so {item}"), (None, "clean"), (None, None), (1, f"{item} so"), (1, "clean too"), (2, "clean")]
+    left = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert sorted(map(repr, map(tuple, left.collect()))) == sorted(map(repr, [rows[i] for i in (1, 2, 4, 5)]))
+
+
 def test_mix_meets_targets(documents, texts, empty):
     # Whole copies of one text that outweighs the rest of its source cannot come near any target.
     documents = documents.where("doc_id <> 5")

@@ -82,7 +82,10 @@ def item_windows(items: DataFrame, item_id: str, text: str, window: int) -> Data
 
 def contamination(documents: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   item_id: str = "item_id", item_text: str = "text", window: int = WINDOW) -> DataFrame:
-    """Per document row: ``doc_id, n_words, n_hit, items``, the sorted ids of the items with windows in it."""
+    """Per document row: ``doc_id, text_key, n_words, n_hit, items``, the sorted ids of the items with windows in it.
+
+    ``text_key`` is the ``xxhash64`` of the row's text; with the id it tells rows of one id, or of none, apart.
+    """
     phrases = tables.keep(item_windows(items, item_id, item_text, window), "benchmark-windows")
     # At most one row for each length up to the window.
     spans = sorted(r.span for r in phrases.select("span").distinct().collect()) or [window]
@@ -132,7 +135,7 @@ def contamination(documents: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     result = words_hit.join(items_hit.withColumnsRenamed({"doc_id": "d", "text_key": "t"}),
                             F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("t"))).drop("d", "t")
     return (kept.join(result, same(kept, result), "left")
-            .select(kept["doc_id"], "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+            .select(kept["doc_id"], kept["text_key"], "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 
