@@ -271,6 +271,21 @@ def test_licences(spark):
     assert [s.label for s in got[3].spans if s.cover > 0.8] == ["mpl"]
 
 
+def test_whole_licences_and_their_parts(spark):
+    templates = licences.templates()
+    rows = [(i, f"Some words before. {text}") for i, (_, text) in enumerate(templates)]
+    # The warranty disclaimers alone.
+    parts = {100 + i: (label, text[text.index("THE SOFTWARE IS PROVIDED" if label != "bsd" else "THIS SOFTWARE IS"):])
+             for i, (label, text) in enumerate(templates[len(licences.NOTICES):]) if label in ("mit", "bsd", "isc", "unlicense")}
+    rows += [(i, text) for i, (_, text) in parts.items()]
+    want = {i: label for i, (label, _) in enumerate(templates)} | {i: label for i, (label, _) in parts.items()}
+    found = licences.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: max(r.spans, key=lambda s: s.words).label for r in found} == want
+    labels = {r.doc_id: r.labels for r in licences.licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(want[i] in labels[i].split(",") for i in want)
+    assert labels[[x for x, _ in templates].index("lgpl")] == "lgpl"
+
+
 @pytest.mark.parametrize("module, label, sign", [(quality, "quality", "### !!! $$$"), (toxicity, "toxic", "blockhead")])
 def test_classifiers_tell_held_out_rows(spark, module, label, sign):
     """The marked word stands for junk or an insult; all texts are made up for the test."""
