@@ -11,7 +11,7 @@ from tickerforge.plans import prices, quarterly, ratios, statements, universe
 from tickerforge.plans.maintenance import CascadeDeleteJob, QuarantineJob, run_quarantine_failed_payloads
 from tickerforge.sources import schemas
 from tickerforge.sources.landing import Landing
-from tickerforge.sources.warehouse import Warehouse, with_year
+from tickerforge.sources.warehouse import Warehouse, with_run, with_year
 
 
 def files(wh, name):
@@ -195,3 +195,46 @@ def test_same_day_update_changes_only_close_and_volume(spark, small, scratch):
     assert all((r.open, r.high, r.low) == (after[k].open, after[k].high, after[k].low) for k, r in before.items())
     assert all(after[k] == r for k, r in before.items() if k[1] != day)
     assert rows_of(jobs.stored()) == rows_of(prices.upsert_prices_today(ctx, prices.price_backfill(ctx), day))
+
+
+def test_later_ratio_loads_add_only_tickers_without_rows(spark, data_root, scratch):
+    folder, day = os.path.join(data_root, "sf0.01"), dt.date(2025, 8, 31)
+    wh, ratio = Warehouse(spark, scratch), with_run(schemas.FINANCIAL_RATIO)
+    early, late = statements.Context(spark, folder, day), statements.Context(spark, folder)
+    job = lambda ctx, run: ratios.FinancialRatioJob(ctx, wh, as_of=day if run == 1 else prices.DEFAULT_AS_OF, run=run)
+    job(early, 1).run()
+    first = rows_of(wh.read("financial_ratio", ratio))
+    seen = ratios.ratios(ratios.RatioInputs(early, prices=prices.catchup_prices(early, day)))
+    assert [r[:-1] for r in first] == rows_of(seen.select(*schemas.FINANCIAL_RATIO.names)) and {r[-1] for r in first} == {1}
+    job(late, 2).run()
+    second = rows_of(wh.read("financial_ratio", ratio))
+    held = {r[0] for r in first}
+    now = ratios.ratios(ratios.RatioInputs(late)).select(*schemas.FINANCIAL_RATIO.names)
+    assert second == rows_of(spark.createDataFrame(first, ratio).unionByName(
+        now.where(~F.col("ticker").isin(list(held))).withColumn("loaded_run", F.lit(2))))
+    before = files(wh, "financial_ratio")
+    job(late, 3).run()
+    assert files(wh, "financial_ratio") == before
+
+
+def test_backlog_fills_only_missing_quarters(spark, scratch, data_root):
+    """The row-by-row version walks the replies of ``sf0.01`` as both runs see them."""
+    import brute
+    folder, day = os.path.join(data_root, "sf0.01"), dt.date(2025, 6, 30)
+    wh = Warehouse(spark, scratch)
+    quarterly.QuarterlyReportsJob(statements.Context(spark, folder, day), wh, run=1).run()
+    job = quarterly.QuarterlyReportsJob(statements.Context(spark, folder), wh, backlog=True, run=2)
+    job.run()
+    companies, want = brute.universe(folder), {}
+    replies = [r for r in brute.load(folder, "quarter_payloads") if brute.tick(r["ticker"]) in companies and brute.parse_json_array(r["data"]) != []]
+    key = lambda r: (brute.tick(r["ticker"]), r["year"], r["quarter"])
+    for k, r in brute.latest([r for r in replies if r["fetched_at"].date() <= day and r["year"] <= 2026 and 1 <= r["quarter"] <= 4], key).items():
+        want[k] = (r["request_id"], 1)
+    for k, r in brute.latest([r for r in replies if 2020 <= r["year"] <= 2025 and 1 <= r["quarter"] <= 4], key).items():
+        want.setdefault(k, (r["request_id"], 2))
+    found = wh.read("quarterly_reports", with_run(job.STORED)).collect()
+    assert {(r.ticker, r.year, r.quarter): (r.request_id, r.loaded_run) for r in found} == want
+    assert {r.loaded_run for r in found} == {1, 2}
+    before = files(wh, "quarterly_reports")
+    job.run()
+    assert files(wh, "quarterly_reports") == before

@@ -57,6 +57,12 @@ def nan_to_null(c) -> Column:
     return F.nanvl(_col(c), _null_double())
 
 
+def is_finite(c) -> Column:
+    """Whether a value is a number: not NULL, NaN or an infinity."""
+    c = _col(c)
+    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))
+
+
 def float_divide(n, d) -> Column:
     """Division with floating-point rules: x/0 is a signed infinity, 0/0 and any
     NULL input give NULL, and a NaN result (inf/inf) is NULL."""

@@ -31,9 +31,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return picked.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in cols])
 
 
-def first_non_null(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[Column | str]) -> DataFrame:
-    """Per ``keys``, the first non-NULL ``value`` by ``order`` (NULL when all are NULL)."""
+def first_non_null(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[Column | str],
+                   cols: Sequence[str] = ()) -> DataFrame:
+    """Per ``keys``, the first non-NULL ``value`` by ``order`` (NULL when all are NULL),
+    with the ``cols`` of the row that it comes from."""
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     present = F.col(value).isNotNull()
-    return df.groupBy(*keys).agg(
-        F.min_by(F.col(value), F.when(present, F.struct(*order_cols))).alias(value))
+    first = F.min_by(F.struct(value, *cols), F.when(present, F.struct(*order_cols))).alias("__first")
+    return df.groupBy(*keys).agg(first).select(*keys, *[F.col(f"__first.{c}").alias(c) for c in (value, *cols)])

@@ -340,12 +340,13 @@ class FinancialRatioJob:
 
     Only tickers without stored ratios are computed unless ``refresh``, from the
     stored statement and price tables; a table that was never loaded is built
-    from the landed replies. Tickers without vendor ratio years are recorded in
-    ``load_failures``.
+    from the landed replies, with prices through ``as_of``. Tickers without vendor
+    ratio years are recorded in ``load_failures``. New rows carry the number ``run``.
     """
 
-    def __init__(self, ctx: Context, warehouse: Warehouse, refresh: bool = False):
-        self.ctx, self.wh, self.refresh = ctx, warehouse, refresh
+    def __init__(self, ctx: Context, warehouse: Warehouse, refresh: bool = False, as_of=pr.DEFAULT_AS_OF,
+                 run: int | None = None):
+        self.ctx, self.wh, self.refresh, self.as_of, self.number = ctx, warehouse, refresh, as_of, run
 
     def _inputs(self, todo: DataFrame, vendor: DataFrame) -> RatioInputs:
         def stored(name: str, schema) -> DataFrame:
@@ -361,7 +362,7 @@ class FinancialRatioJob:
         else:
             cash_flow = st.cash_flow_all_rows(ctx, todo, items=CASH_FLOW_INPUTS)
         prices = (stored("daily_prices", DAILY_PRICES) if self.wh.exists("daily_prices")
-                  else pr.catchup_prices(ctx, tickers=todo))
+                  else pr.catchup_prices(ctx, self.as_of, tickers=todo))
         return RatioInputs(
             ctx, balance=statement("balance_sheet", lambda: st.balance_sheet_rows(ctx, todo, BALANCE_INPUTS)[0]),
             income=statement("income_statement", lambda: st.income_statement_rows(ctx, todo, items=INCOME_INPUTS)),
@@ -374,5 +375,5 @@ class FinancialRatioJob:
         failures = todo.join(vendor.select("ticker"), "ticker", "left_anti").select(
             F.lit("financial_ratio").alias("dataset"), "ticker", F.lit("no vendor ratio years").alias("error"))
         self.wh.append("load_failures", failures, ["dataset", "ticker", "error"])
-        self.wh.replace_tickers("financial_ratio", FINANCIAL_RATIO, ratios(self._inputs(todo, vendor)), todo)
+        self.wh.replace_tickers("financial_ratio", FINANCIAL_RATIO, ratios(self._inputs(todo, vendor)), todo, run=self.number)
         return self.wh.read("financial_ratio", FINANCIAL_RATIO)

@@ -9,15 +9,17 @@ replies' items are then shuffled, once, by ticker.
 
 from __future__ import annotations
 
+import copy
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerforge.functions.columns import nan_to_null, norm_ticker
-from tickerforge.operators.choose import latest_per_key
+from tickerforge.operators.choose import first_non_null, latest_per_key
 from tickerforge.operators.reports import (conform, explode_items, explode_values, number_repeats,
-                                           reply_status)
+                                           reply_status, usable)
 from tickerforge.plans.universe import company_universe
 from tickerforge.session import materialize
 from tickerforge.sources.landing import Landing
@@ -32,14 +34,22 @@ INCOME_YEARS = (2019, 2024)
 
 
 class Context:
-    """Inputs most jobs share: landed tables, templates and the universe."""
+    """Inputs most jobs share: landed tables, templates and the universe. With
+    ``landed_by``, jobs see only what had landed by the end of that day."""
 
-    def __init__(self, spark: SparkSession, landing_dir: str):
+    def __init__(self, spark: SparkSession, landing_dir: str, landed_by: dt.date | None = None):
         self.spark = spark
-        self.landing = Landing(spark, landing_dir)
+        self.landing = Landing(spark, landing_dir, landed_by)
         self._templates = None
         self._universe = None
 
+    def over(self, **tables: DataFrame) -> Context:
+        """The same templates and companies over other frames for some landed tables."""
+        other = copy.copy(self)
+        other._templates, other._universe = self.templates, self.universe
+        other.landing = Landing(self.spark, self.landing.root, self.landing.landed_by, {**self.landing.tables, **tables})
+        return other
+
     @property
     def templates(self) -> Templates:
         """The templates, read once per context."""
@@ -131,6 +141,32 @@ def balance_sheet_rows(ctx: Context, tickers: DataFrame | None = None,
     return rows, failed_tickers(payloads, chosen, "balance")
 
 
+def balance_sheet_history(ctx: Context, tickers: DataFrame | None = None) -> DataFrame:
+    """All usable balance replies of a ticker merged value by value.
+
+    Each value is the newest reply's that has one, with that reply's id, so a later
+    reply adds years and lines but never erases any. A reply's own cells are made as
+    for a load of that reply alone. Replies of one ticker are few, but their text is
+    read only once, and averaged cells are combined before the shuffle.
+    """
+    t = ctx.templates
+    payloads = statement_payloads(ctx, [BALANCE], tickers).where(usable(F.col("data")))
+    reply = ["ticker", "request_id", "fetched_at"]
+    items = number_repeats(explode_items(payloads, "data", reply), ["ticker", "request_id"], repeated_balance_labels(t))
+    cells = (explode_values(items, reply)
+             .select(*reply, "year", "value", t.lookup("balance", F.col("label"), False).alias("line"))
+             .where("year IS NOT NULL AND line IS NOT NULL").groupBy(*reply, "year", "line").agg(F.avg("value").alias("value")))
+    newest = [-F.unix_micros(F.col("fetched_at").cast("timestamp")), -F.col("request_id")]
+    merged = first_non_null(cells, ["ticker", "year", "line"], "value", newest, cols=["request_id"]).where("value IS NOT NULL")
+    # At most one entry for each template line.
+    per_year = merged.groupBy("ticker", "year").agg(
+        F.map_from_entries(F.collect_list(F.struct("line", F.struct("value", "request_id")))).alias("m"))
+    lines = per_year.select("ticker", "year", "m", F.explode(t.lines_array("balance")).alias("l"))
+    found = F.try_element_at("m", F.col("l.position"))
+    return lines.select("ticker", F.col("year").cast("int"), "l.item", "l.position", found["value"].alias("value"),
+                        found["request_id"].alias("source_request_id"))
+
+
 # Income statement ----------------------------------------------------------
 
 def income_supply(templates: Templates, columns: list[str]) -> dict[int, str]:
@@ -363,6 +399,10 @@ def run_balance_sheet_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     return balance_sheet_rows(Context(spark, landing_dir))[0]
 
 
+def run_balance_sheet_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return balance_sheet_history(Context(spark, landing_dir))
+
+
 def run_income_statement_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     return income_statement_rows(Context(spark, landing_dir))
 

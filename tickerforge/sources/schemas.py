@@ -44,6 +44,9 @@ PRICE_UPDATES = _schema(
     ("volume", D), ("totalVolume", D),
 )
 
+CORPORATE_ACTIONS = _schema(("action_id", L), ("ticker", S), ("received_at", TS), ("ex_date", DT),
+                            ("split_ratio", D), ("cash_dividend", D))
+
 # Vendor income columns: fold(vendor label) of each reported line, in vendor order.
 VENDOR_INCOME_METRICS = [
     "doanh_thu_gop_ban_hang_va_dich_vu", "cac_khoan_giam_tru", "dt_thuan", "gia_von_ban_hang",
@@ -79,6 +82,7 @@ LANDED = {
     "price_updates": PRICE_UPDATES,
     "vendor_income": VENDOR_INCOME,
     "vendor_ratios": VENDOR_RATIOS,
+    "corporate_actions": CORPORATE_ACTIONS,
 }
 
 # Stored tables.

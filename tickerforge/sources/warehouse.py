@@ -38,6 +38,12 @@ def with_bucket(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
 
 
+def with_run(schema: T.StructType) -> T.StructType:
+    """``schema`` plus ``loaded_run``, the number of the load that wrote a row (NULL
+    if it was given none). Every table of ``TICKER_TABLES`` may carry it."""
+    return T.StructType(list(schema.fields) + [T.StructField("loaded_run", T.IntegerType())])
+
+
 def with_year(schema: T.StructType) -> T.StructType:
     """``schema`` plus the ``year`` partition column (a new object)."""
     return T.StructType(list(schema.fields) + [T.StructField("year", T.IntegerType())])
@@ -97,12 +103,13 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(path)
 
     def read_in_stored_order(self, name: str, schema: T.StructType) -> DataFrame:
-        """Current contents plus ``stored_order``, which grows in the order in which
-        rows were written: by file time, then file, then row of the file."""
+        """Current contents with ``loaded_run``, plus ``stored_order``, which tells rows of one
+        load apart by file time, then file, then row of the file. Rewrites mix the rows of
+        several loads in new files, so only ``loaded_run`` says which load came later."""
         path = self.current_path(name) or f"{self.table_path(name)}/data"
-        return self.spark.read.schema(schema).parquet(path).select(
-            *schema.names, F.struct("_metadata.file_modification_time", "_metadata.file_name",
-                                    "_metadata.row_index").alias("stored_order"))
+        return self.spark.read.schema(with_run(schema)).parquet(path).select(
+            *schema.names, "loaded_run", F.struct("_metadata.file_modification_time", "_metadata.file_name",
+                                                  "_metadata.row_index").alias("stored_order"))
 
     # Writes ------------------------------------------------------------------
 
@@ -145,19 +152,28 @@ class Warehouse:
         new.write.mode("append").parquet(path)
         return path
 
+    def append_load(self, name: str, schema: T.StructType, rows: DataFrame, run: int) -> None:
+        """Add the rows of one load to a table of ``TICKER_TABLES``, leaving all stored rows as
+        they are. A load that is already stored adds nothing."""
+        if self.exists(name) and not self.read(name, with_run(schema)).where(F.col("loaded_run") == run).isEmpty():
+            return
+        rows = rows.select(*schema.names, F.lit(run).alias("loaded_run"), ticker_bucket().alias("bucket"))
+        rows.repartition(*_spread(rows, "bucket")).write.mode("append").partitionBy("bucket").parquet(f"{self.table_path(name)}/data")
+
     def replace_tickers(self, name: str, schema: T.StructType, rows: DataFrame | None, loaded: DataFrame,
-                        keys: Sequence[str] = ("ticker",)) -> None:
+                        keys: Sequence[str] = ("ticker",), run: int | None = None) -> None:
         """In a table of ``TICKER_TABLES``, delete the stored rows whose ``keys`` occur
-        in ``loaded`` and add ``rows``, whose keys ``loaded`` must cover. Only the
-        buckets of the loaded tickers are read and rewritten."""
+        in ``loaded`` and add ``rows``, whose keys ``loaded`` must cover, as written by load
+        ``run``. Only the buckets of the loaded tickers are read and rewritten."""
         # At most TICKER_BUCKETS small integers.
         buckets = [r[0] for r in loaded.select(ticker_bucket()).distinct().collect()]
         if not buckets:
             return
-        new = delete_keys(self.read(name, with_bucket(schema)).where(F.col("bucket").isin(buckets)), loaded, keys)
+        stored = with_run(schema)
+        new = delete_keys(self.read(name, with_bucket(stored)).where(F.col("bucket").isin(buckets)), loaded, keys)
         if rows is not None:
-            new = new.unionByName(rows.select(*schema.names).withColumn("bucket", ticker_bucket()))
-        self.overwrite_partitions(name, new.select(*schema.names, "bucket"), "bucket", buckets)
+            new = new.unionByName(rows.select(*schema.names, F.lit(run).cast("int").alias("loaded_run"), ticker_bucket().alias("bucket")))
+        self.overwrite_partitions(name, new.select(*stored.names, "bucket"), "bucket", buckets)
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_col: str,
                              touched: Iterable = ()) -> None:
