@@ -43,10 +43,10 @@ class Context:
         self._templates = None
         self._universe = None
 
-    def over(self, **tables: DataFrame) -> Context:
-        """The same templates and companies over other frames for some landed tables."""
+    def over(self, companies: DataFrame | None = None, **tables: DataFrame) -> Context:
+        """The same templates and companies (or the given ones) over other frames for some landed tables."""
         other = copy.copy(self)
-        other._templates, other._universe = self.templates, self.universe
+        other._templates, other._universe = self.templates, self.universe if companies is None else companies
         other.landing = Landing(self.spark, self.landing.root, self.landing.landed_by, {**self.landing.tables, **tables})
         return other
 
