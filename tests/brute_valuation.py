@@ -176,3 +176,31 @@ def point_in_time_valuation(folder):
             cap = brute._mul(brute._mul(bar[3], 1000.0), shares[d.year])
             out[t, d] = [*last, total, cap, brute._r(brute._fd(cap, total), 2)]
     return out
+
+
+def clean_ratios(folder):
+    zero = {"eps", "bvps", "pe", "pb", "ps", "ebit_margin", "quick_ratio", "interest_coverage_ratio", "operating_cash_flow_to_revenue_ratio",
+            "operating_cash_flow_to_total_assets_ratio", "operating_cash_flow_to_equity_ratio", "operating_cash_flow_per_share", "ev_ebitda",
+            "gross_margin", "net_margin", "current_ratio"}
+    first = {"roaa", "roea", "roce", "revenue_growth", "net_income_growth", "payable_turnover", "days_payable_outstanding", "cash_conversion_cycle"}
+    return {(t, y): {k: v if finite(v) and not (v == 0 and (k in zero or k in first and y == 2019)) else None for k, v in row.items()}
+            for (t, y), row in brute.ratios(folder).items()}
+
+
+def ratio_backtest(folder):
+    half = {}
+    for t, rows in closes(folder).items():
+        for d, c in rows:
+            if d.month <= 6:
+                half[t, d.year] = c
+    found, out = {}, {}
+    for (t, y), row in clean_ratios(folder).items():
+        if dt.date(y + 2, 6, 30) <= AS_OF and (t, y + 1) in half and (t, y + 2) in half:
+            for name, value in row.items():
+                if value is not None:
+                    found.setdefault((name, y), []).append((value, (half[t, y + 2] / half[t, y + 1] - 1) * 100))
+    for (name, y), rows in found.items():
+        for value, change in rows:
+            bucket = 1 + 5 * sum(v < value for v, _ in rows) // len(rows)
+            out.setdefault((name, y, bucket), []).append(change)
+    return {k: [len(v), math.fsum(v) / len(v)] for k, v in out.items()}

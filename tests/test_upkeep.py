@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from conftest import rows_of
 from tickerforge.operators.choose import first_non_null
 from tickerforge.operators.reshape import natural_label_order
-from tickerforge.plans.maintenance import CleanWarehouseJob, ValidateWarehouseJob
+from tickerforge.plans.maintenance import CleanWarehouseJob, ValidateWarehouseJob, constraint_violations
 from tickerforge.sources import schemas
-from tickerforge.sources.warehouse import Warehouse
+from tickerforge.sources.warehouse import Warehouse, with_run
 
 SCHEMAS = {"companies": schemas.COMPANIES, "balance_sheet": schemas.STATEMENT_LINES,
            "financial_ratio": schemas.FINANCIAL_RATIO, "quarterly_reports": schemas.QUARTERLY_REPORTS}
@@ -71,3 +73,29 @@ def test_clean_job_keeps_the_last_stored_row(spark, scratch):
     wh.replace("companies", spark.createDataFrame(rows, schemas.COMPANIES).coalesce(1))
     CleanWarehouseJob(wh, SCHEMAS).run()
     assert rows_of(wh.read("companies", schemas.COMPANIES)) == rows[1:]
+
+
+def test_cleaning_keeps_the_later_load_over_several_files(spark, scratch):
+    """Made-up lines: two loads store one company and year, and a third company's bucket is rewritten in between."""
+    wh = Warehouse(spark, scratch)
+    line = lambda ticker, item, value: (ticker, "balance", 2020, item, 1, value)
+    frame = lambda rows: spark.createDataFrame(rows, schemas.STATEMENT_LINES).repartition(3)
+    wh.append_load("balance_sheet", schemas.STATEMENT_LINES, frame([line(t, i, 9.0) for t in ("AAA", "BBB", "CCC") for i in ("assets", "capital", "equity")]), 1)
+    wh.append_load("balance_sheet", schemas.STATEMENT_LINES, frame([line("aaa ", "assets", 1.0), line("aaa ", "capital", None)]), 2)
+    wh.append_load("balance_sheet", schemas.STATEMENT_LINES, frame([line("AAA", "assets", 5.0)]), 2)  # already stored
+    for ticker in ("BBB", "AAA"):
+        rows = wh.read("balance_sheet", with_run(schemas.STATEMENT_LINES)).where(F.col("ticker") == ticker)
+        wh.replace_tickers("balance_sheet", schemas.STATEMENT_LINES, rows, rows, run=1)
+    CleanWarehouseJob(wh, SCHEMAS).run()
+    found = {(r.ticker, r["item"], r.value, r.loaded_run) for r in wh.read("balance_sheet", with_run(schemas.STATEMENT_LINES)).collect()}
+    assert found == {("AAA", "assets", 1.0, 2), ("AAA", "capital", None, 2)} | {(t, i, 9.0, 1) for t in ("BBB", "CCC") for i in ("assets", "capital", "equity")}
+
+
+def test_constraint_violations(spark):
+    """Made-up rows: what two loads stored, before cleaning."""
+    rows = [("balance_sheet", "AAA", 2020, "assets", 1.0, 1), ("balance_sheet", "AAA", 2020, "equity", 1.0, 1), ("balance_sheet", "AAA", 2020, "assets", 1.0, 2),
+            ("balance_sheet", "ZZZ", 2018, "assets", 1.0, 2), ("financial_ratio", "AAA", None, "pe", 1.0, 2), ("financial_ratio", "AAA", 2021, "pe", 1.0, 2)]
+    values = spark.createDataFrame(rows, "table_name string, ticker string, year int, item string, value double, loaded_run int")
+    found = rows_of(constraint_violations(values, spark.createDataFrame([("AAA",)], "ticker string")))
+    assert found == sorted([("balance_sheet", "AAA", 2020, "primary_key", 2), ("balance_sheet", "ZZZ", 2018, "foreign_key", 1),
+                            ("balance_sheet", "ZZZ", 2018, "year", 1), ("financial_ratio", "AAA", None, "primary_key", 1)], key=repr)

@@ -18,6 +18,7 @@ QUERIES = {
     "balance_sheet_history": (statements.run_balance_sheet_history, 4),
     "income_reconciliation": (quarterly.run_income_reconciliation, 3),
     "quarterly_ratios": (valuation.run_quarterly_ratios, 3),
+    "ratio_backtest": (returns.run_ratio_backtest, 3),
     "point_in_time_valuation": (valuation.run_point_in_time_valuation, 2),
 }
 
@@ -86,3 +87,17 @@ def test_three_quarters_do_not_make_a_year(spark):
                                   "ticker string, year int, quarter int, item string, value double")
     got = {r.year: tuple(r)[4:] for r in quarterly.income_reconciliation(yearly, lines).collect()}
     assert got == {2022: (0, None, None), 2023: (4, 40.0, 10.0), 2024: (3, None, None)}
+
+
+def test_fifths_of_many_companies(spark):
+    """Made-up ratios with many equal ones, ranked over more ranges than one."""
+    import random
+    rng = random.Random(1)
+    rows = [(f"T{i}", 2020, float(rng.choice([0, 1, rng.randint(2, 3000)]))) for i in range(2000)]
+    clean = spark.createDataFrame([(t, y, *[v] * len(schemas.RATIO_COLUMNS)) for t, y, v in rows], schemas.FINANCIAL_RATIO)
+    later = spark.createDataFrame([(t, y, v * 2) for t, y, v in rows], "ticker string, year int, holding_return double")
+    want = {}
+    for _, _, value in rows:
+        want.setdefault(1 + 5 * sum(v < value for _, _, v in rows) // len(rows), []).append(value * 2)
+    got = {r.bucket: (r.companies, r.mean_return) for r in returns.ratio_backtest(clean, later).where("ratio = 'pe'").collect()}
+    assert got == {b: (len(v), pytest.approx(sum(v) / len(v))) for b, v in want.items()}

@@ -39,3 +39,11 @@ def first_non_null(df: DataFrame, keys: Sequence[str], value: str, order: Sequen
     present = F.col(value).isNotNull()
     first = F.min_by(F.struct(value, *cols), F.when(present, F.struct(*order_cols))).alias("__first")
     return df.groupBy(*keys).agg(first).select(*keys, *[F.col(f"__first.{c}").alias(c) for c in (value, *cols)])
+
+
+def one_copy(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with one row of each ``key`` whose rows are copies of each other. Which keys
+    repeat is found without the other columns, so only rows of those are shuffled whole."""
+    repeated = df.groupBy(key).count().where("count > 1").select(key)
+    copies = df.join(repeated, key, "left_semi").dropDuplicates([key])
+    return df.join(repeated, key, "left_anti").unionByName(copies).select(*df.columns)

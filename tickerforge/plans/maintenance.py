@@ -3,7 +3,7 @@ and per-company export."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerforge.functions.columns import norm_ticker
@@ -17,8 +17,8 @@ from tickerforge.plans.statements import Context
 from tickerforge.plans.ratios import clean_ratio_values
 from tickerforge.plans.universe import listing_rows, normalize_companies
 from tickerforge.session import work_dir
-from tickerforge.sources.schemas import DAILY_PRICES, FAILURES
-from tickerforge.sources.warehouse import Warehouse, with_year
+from tickerforge.sources.schemas import DAILY_PRICES, FAILURES, FINANCIAL_RATIO, RATIO_COLUMNS, STATEMENT_LINES
+from tickerforge.sources.warehouse import Warehouse, with_run, with_year
 
 # Column rules of the company table: maximum lengths in characters.
 COMPANY_MAX_LENGTHS = {"ticker": 10, "company_name": 300, "industry_name": 200}
@@ -230,9 +230,17 @@ def dedup_keys(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     return keyed.select(*df.columns).unionByName(df.where(null_key)).drop(order)
 
 
+def last_load(df: DataFrame) -> DataFrame:
+    """Of rows of one (ticker, year), those that the last load to store any has written."""
+    newest = F.max("loaded_run").over(Window.partitionBy("ticker", "year"))
+    return df.withColumn("newest", newest).where(F.col("loaded_run").eqNullSafe(F.col("newest"))).drop("newest")
+
+
 class CleanWarehouseJob:
-    """Normalizes keys, keeps the last stored row of each, drops rows with invalid years and scrubs
-    the ratio table, rewriting each stored table in one pass."""
+    """Normalizes keys, drops rows with invalid years, keeps what the last load stored for each
+    company and year, and scrubs the ratio table, rewriting each stored table in one pass."""
+
+    KEYS = {**{name: ["ticker", "year", "item"] for name in STATEMENT_TABLES}, "financial_ratio": ["ticker", "year"]}
 
     def __init__(self, warehouse: Warehouse, schemas: dict, as_of_year: int = 2026, base_year: int = 2019):
         self.wh, self.schemas, self.as_of_year, self.base_year = warehouse, schemas, as_of_year, base_year
@@ -240,24 +248,44 @@ class CleanWarehouseJob:
     def run(self) -> list[str]:
         done = []
         if self.wh.exists("companies"):
-            c = normalize_companies(self.wh.read_in_stored_order("companies", self.schemas["companies"]))
+            c = normalize_companies(self.wh.read_in_stored_order("companies", self.schemas["companies"]).drop("loaded_run"))
             self.wh.replace("companies", dedup_keys(c, ["ticker"], "stored_order"))
             done.append("companies")
-        for name in STATEMENT_TABLES:
+        for name, keys in self.KEYS.items():
             if self.wh.exists(name):
                 df = normalize_statement_keys(self.wh.read_in_stored_order(name, self.schemas[name]))
-                df = drop_invalid_years(dedup_keys(df, ["ticker", "year", "item"], "stored_order"), self.as_of_year)
-                self.wh.replace(name, df)
+                df = dedup_keys(last_load(drop_invalid_years(df, self.as_of_year)), keys, "stored_order")
+                self.wh.replace(name, clean_ratio_values(df, self.base_year) if name == "financial_ratio" else df)
                 done.append(name)
-        if self.wh.exists("financial_ratio"):
-            df = normalize_statement_keys(
-                self.wh.read_in_stored_order("financial_ratio", self.schemas["financial_ratio"]))
-            df = drop_invalid_years(dedup_keys(df, ["ticker", "year"], "stored_order"), self.as_of_year)
-            self.wh.replace("financial_ratio", clean_ratio_values(df, self.base_year))
-            done.append("financial_ratio")
         return done
 
 
+def stored_values(wh: Warehouse) -> DataFrame:
+    """All stored statement lines and ratios in one shape: ``table_name, ticker, year, item, value, loaded_run``."""
+    out = wh.read("financial_ratio", with_run(FINANCIAL_RATIO)).unpivot(["ticker", "year", "loaded_run"], RATIO_COLUMNS, "item", "value")
+    out = out.select(F.lit("financial_ratio").alias("table_name"), "ticker", "year", "item", "value", "loaded_run")
+    for name in STATEMENT_TABLES:
+        rows = wh.read(name, with_run(STATEMENT_LINES))
+        out = out.unionByName(rows.select(F.lit(name).alias("table_name"), "ticker", "year", "item", "value", "loaded_run"))
+    return out
+
+
+def constraint_violations(values: DataFrame, companies: DataFrame, as_of_year: int = 2026) -> DataFrame:
+    """What would stop key, company and year constraints on the stored tables from being applied.
+
+    ``values`` are ``stored_values``; all that one load stored of a company and year in a table is
+    one stored row. One row per table, company, year and broken rule, with the number of stored rows.
+    """
+    stored = (values.select("table_name", "ticker", "year", "loaded_run").distinct()
+              .groupBy("table_name", "ticker", "year").agg(F.count("*").alias("row_count"))
+              .join(companies.select("ticker", F.lit(True).alias("known")).distinct(), "ticker", "left"))
+    year = F.col("year")
+    broken = {"primary_key": year.isNull() | (F.col("row_count") > 1), "foreign_key": F.col("known").isNull(),
+              "year": F.coalesce(~year.between(2019, as_of_year), F.lit(False))}
+    rules = F.filter(F.array(*[F.when(test, rule) for rule, test in broken.items()]), lambda r: r.isNotNull())
+    return stored.select("table_name", "ticker", "year", F.explode(rules).alias("rule"), "row_count")
+
+
 def validate_warehouse(tables: dict[str, DataFrame], as_of_year: int = 2026) -> DataFrame:
     """Key, reference, range and column rules over the stored tables, as one
     violations table ``(table_name, rule, ticker, detail)``."""

@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 
 from tickerforge.functions.columns import (array_text, date10, json_elements, norm_ticker, pg_number_mask,
                                            round_half_away_long)
-from tickerforge.operators.choose import latest_per_key
+from tickerforge.operators.choose import latest_per_key, one_copy
 from tickerforge.operators.merge import insert_if_absent, upsert
 from tickerforge.plans.statements import Context
+from tickerforge.session import materialize
 from tickerforge.sources.schemas import DAILY_PRICES, QUOTE_REPLIES, QUOTE_STAGING
 from tickerforge.sources.warehouse import Warehouse, with_year
 
@@ -53,7 +54,7 @@ def parse_bars(data, schema=BAR) -> F.Column:
 
 def flatten_quotes(quotes: DataFrame) -> DataFrame:
     """Every JSON-array reply as typed bars, one row per array element."""
-    q = quotes.dropDuplicates(["request_id"]).select(
+    q = one_copy(quotes, "request_id").select(
         "request_id", norm_ticker("ticker").alias("ticker"), parse_bars("data").alias("bars"))
     return q.select("request_id", "ticker", F.posexplode("bars").alias("pos", "b")).select(
         "request_id", F.col("pos").cast("int"), "ticker", date10(F.col("b.date")).alias("date"),
@@ -168,13 +169,17 @@ def backfill_latest_date(quotes: DataFrame, start=DEFAULT_BACKFILL_START):
 
 
 def catchup_prices(ctx: Context, as_of=DEFAULT_AS_OF, tickers: DataFrame | None = None) -> DataFrame:
-    """Backfill, then catch-up: the price table the reports read. With ``tickers``,
-    only their rows are built; the catch-up still starts at the latest date that
-    the backfill stores for any ticker."""
-    lo = backfill_latest_date(universe_quotes(ctx))
+    """Backfill, then catch-up: the price table the reports read. The backfill is
+    written once, and both its latest date and its rows are read from there. With
+    ``tickers``, only their rows are built; the catch-up still starts at the latest
+    date that the backfill stores for any ticker."""
     if tickers is None:
         tickers = ctx.universe_tickers()
-    bars, _ = backfill_bars(universe_quotes(ctx, tickers))
+        bars = materialize(ctx.spark, backfill_bars(universe_quotes(ctx))[0], "backfill")
+        lo = latest_date(bars).first()[0]
+    else:
+        lo = backfill_latest_date(universe_quotes(ctx))
+        bars, _ = backfill_bars(universe_quotes(ctx, tickers))
     if lo is None or lo >= as_of:
         return bars
     return apply_catchup(bars, catchup_bars(ctx.landing.price_updates, tickers, lo, as_of))
@@ -263,12 +268,14 @@ def pack_price_json(prices: DataFrame) -> DataFrame:
 def quote_staging_upsert(quotes: DataFrame) -> DataFrame:
     """Staging rows after applying replies in (fetched_at, request_id) order:
     the latest data per ticker, the first staging time, and the number of
-    distinct replies applied."""
-    q = quotes.dropDuplicates(["request_id"])
-    return q.groupBy("ticker").agg(
-        F.max_by("data", F.struct("fetched_at", "request_id")).alias("data"),
+    distinct replies applied. Only the latest replies' text is shuffled."""
+    replies = quotes.select("ticker", "request_id", "fetched_at").distinct()
+    per_ticker = replies.groupBy("ticker").agg(
+        F.max(F.struct("fetched_at", "request_id"))["request_id"].alias("request_id"),
         F.min("fetched_at").alias("first_staged_at"),
         F.count("*").alias("replies"))
+    latest = quotes.join(per_ticker, ["ticker", "request_id"]).dropDuplicates(["ticker"])
+    return latest.select("ticker", "data", "first_staged_at", "replies")
 
 
 def year_end_close(prices: DataFrame) -> DataFrame:

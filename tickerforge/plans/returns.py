@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tickerforge.functions.columns import is_finite, norm_ticker
 from tickerforge.operators.choose import latest_per_key
 from tickerforge.plans import prices as pr
+from tickerforge.plans.ratios import clean_ratios
 from tickerforge.plans.statements import Context
+from tickerforge.sources.schemas import RATIO_COLUMNS
 
 
 def effective_actions(actions: DataFrame, as_of=pr.DEFAULT_AS_OF) -> DataFrame:
@@ -89,6 +91,48 @@ def industry_price_index(closes: DataFrame, companies: DataFrame) -> DataFrame:
     return days.withColumn("index_level", 100.0 * F.product(1.0 + F.col("mean_return")).over(so_far))
 
 
+PORTFOLIOS = 5  # parts that companies are sorted into by a ratio
+SPLITS = 256  # ranges of values that are ranked side by side
+
+
+def holding_returns(closes: DataFrame, as_of=pr.DEFAULT_AS_OF) -> DataFrame:
+    """``ticker, year, holding_return``: what a share returned, in percent, from the middle of the year
+    after a ratio year, when its reports are out, to the middle of the next one.
+
+    A middle is the last close of a first half-year. Halves that end after ``as_of`` don't count.
+    """
+    year = F.year("date")
+    halves = (closes.where((F.month("date") <= 6) & (F.make_date(year, F.lit(6), F.lit(30)) <= F.lit(as_of)))
+              .groupBy("ticker", year.alias("year")).agg(F.max_by("close", "date").alias("close")))
+    bought = halves.select("ticker", (F.col("year") - 1).alias("year"), F.col("close").alias("bought"))
+    sold = halves.select("ticker", (F.col("year") - 2).alias("year"), F.col("close").alias("sold"))
+    return bought.join(sold, ["ticker", "year"]).select("ticker", "year", ((F.col("sold") / F.col("bought") - 1.0) * 100.0).alias("holding_return"))
+
+
+def ratio_backtest(clean: DataFrame, returns: DataFrame) -> DataFrame:
+    """For each ratio and year, the mean later return of the companies in each fifth by that ratio.
+
+    A company's fifth follows from how many have a smaller ratio, so equal ones share it.
+    Companies with one value are one row before they are ranked, and ranks are counted within
+    ranges of values whose sizes are added up, so no ratio is sorted in one task. Where the
+    ranges lie is estimated, which changes their sizes but not the ranks.
+    """
+    values = (clean.join(returns, ["ticker", "year"]).unpivot(["year", "holding_return"], RATIO_COLUMNS, "ratio", "value")
+              .where("value IS NOT NULL").groupBy("ratio", "year", "value")
+              .agg(F.count("*").alias("n"), F.sum("holding_return").alias("total")))
+    of_ratio, shares = ["ratio", "year"], [i / SPLITS for i in range(1, SPLITS)]
+    # One row for each ratio and year.
+    splits = values.groupBy(*of_ratio).agg(F.percentile_approx("value", shares).alias("splits"))
+    values = values.join(splits, of_ratio).withColumn("range", F.size(F.filter("splits", lambda s: s < F.col("value")))).drop("splits")
+    sizes = values.groupBy(*of_ratio, "range").agg(F.sum("n").alias("size"))
+    whole = Window.partitionBy(*of_ratio)
+    sizes = sizes.select(*of_ratio, "range", F.sum("size").over(whole).alias("candidates"),
+                         (F.sum("size").over(whole.orderBy("range")) - F.col("size")).alias("below"))
+    smaller = F.col("below") + F.sum("n").over(Window.partitionBy(*of_ratio, "range").orderBy("value")) - F.col("n")
+    ranked = values.join(sizes, [*of_ratio, "range"]).withColumn("bucket", (1 + F.floor(PORTFOLIOS * smaller / F.col("candidates"))).cast("int"))
+    return ranked.groupBy(*of_ratio, "bucket").agg(F.sum("n").alias("companies"), (F.sum("total") / F.sum("n")).alias("mean_return"))
+
+
 # Entry points ----------------------------------------------------------------
 
 def run_price_adjustments(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -102,3 +146,8 @@ def run_total_return_by_year(spark: SparkSession, landing_dir: str) -> DataFrame
 def run_industry_price_index(spark: SparkSession, landing_dir: str) -> DataFrame:
     ctx = Context(spark, landing_dir)
     return industry_price_index(valid_closes(price_adjustments(ctx)), ctx.universe)
+
+
+def run_ratio_backtest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    ctx = Context(spark, landing_dir)
+    return ratio_backtest(clean_ratios(ctx), holding_returns(valid_closes(price_adjustments(ctx))))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerforge.functions.columns import nan_to_null, norm_ticker
-from tickerforge.operators.choose import first_non_null, latest_per_key
+from tickerforge.operators.choose import first_non_null, latest_per_key, one_copy
 from tickerforge.operators.reports import (conform, explode_items, explode_values, number_repeats,
                                            reply_status, usable)
 from tickerforge.plans.universe import company_universe
@@ -296,7 +296,7 @@ def _payloads_and_choice(ctx: Context, types, prefer=None):
 def parse_report_payloads(payloads: DataFrame) -> DataFrame:
     """Every JSON-array reply unnested to one row per item and values element;
     labels exactly as given."""
-    p = payloads.dropDuplicates(["request_id"]).withColumn("ticker", norm_ticker("ticker"))
+    p = one_copy(payloads, "request_id").withColumn("ticker", norm_ticker("ticker"))
     items = explode_items(p, "data", ["request_id", "ticker", "report_type"]).withColumnRenamed("name", "label")
     return explode_values(items, ["request_id", "ticker", "report_type"]).select(
         "request_id", "ticker", "report_type", F.col("item_index").cast("int"),
