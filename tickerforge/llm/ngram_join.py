@@ -9,10 +9,13 @@ independent hash orders. The steps:
 2. Under each order, nodes that share a prefix token and a size range meet in a
    bucket, which is named by its smallest node, its hub.
 3. Similar nodes share a hub under the first order and one under the second. Nodes
-   are grouped by the pair of hubs and by size, which intersects the two filters
-   before any text is read, without listing pairs of nodes.
+   are grouped by their first-order hubs and by size; each carries a sketch of fixed
+   size of its second-order hubs, and members whose sketches share nothing with any
+   other are left out. This intersects the two filters before any text is read, without
+   a row for every combination of hubs.
 4. Counts of each set's tokens by bin bound how much two sets differ. Members of a
-   group that are too far from all others by that bound are left out.
+   group that are too far from all others by that bound are left out too, first by few
+   bins and then by many.
 5. Within what is left, similarities are computed exactly. It returns links that connect
    all similar nodes, no more than one a node; larger groups are dealt into blocks,
    and every two blocks are compared.
@@ -43,6 +46,8 @@ CELLS = 1 << 20
 CELLS_A_ROW = 1 << 14
 BLOCK = 1000
 BINS = 512
+FEW_BINS = 64
+SKETCH_WORDS = 4  # 64-bit words of a sketch of hubs
 
 
 def token_sets(chunk: Chunk, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,22 +73,23 @@ def digest(key: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return mix(sums[edges[1:]] - sums[edges[:-1]], 12) ^ np.diff(edges).astype(np.uint64)
 
 
-def bin_counts(row: np.ndarray, key: np.ndarray, rows: int) -> pa.Array:
+def bin_counts(row: np.ndarray, key: np.ndarray, rows: int, bins: int) -> pa.Array:
     """Tokens of each row's set by bin, one byte each; more than 255 count as 255, which only loosens the bound."""
-    counts = np.bincount(row * BINS + (key % np.uint64(BINS)).astype(np.int64), minlength=rows * BINS)
-    edges = np.arange(0, rows * BINS + 1, BINS, dtype=np.int32)
+    counts = np.bincount(row * bins + (key % np.uint64(bins)).astype(np.int64), minlength=rows * bins)
+    edges = np.arange(0, rows * bins + 1, bins, dtype=np.int32)
     return pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(edges), pa.py_buffer(np.minimum(counts, 255).astype(np.uint8))])
 
 
-def not_far(size: np.ndarray, bins: np.ndarray, percent: int) -> np.ndarray:
-    """Which members of a group may be similar to another one."""
+def not_far(size: np.ndarray, bins: np.ndarray, percent: int, hubs: np.ndarray | None = None) -> np.ndarray:
+    """Which members of a group may be similar to another one: not too far by bins and, if given, with a common hub."""
     near = np.zeros(len(size), bool)
     for i in np.arange(len(size)):
         if not near[i]:
-            others = np.abs(bins - bins[i]).sum(1) <= (size + size[i]) * (100 - percent) / (100 + percent) + 1e-6
-            others[i] = False
-            near |= others
-            near[i] = others.any()
+            others = np.flatnonzero((hubs & hubs[i]).any(1)) if hubs is not None else np.arange(len(size))
+            others = others[others != i]
+            others = others[np.abs(bins[others] - bins[i]).sum(1) <= (size[others] + size[i]) * (100 - percent) / (100 + percent) + 1e-6]
+            near[others] = True
+            near[i] = len(others) > 0
     return near
 
 
@@ -174,7 +180,8 @@ def near_duplicates(documents: DataFrame, n: int, percent: int) -> DataFrame:
                 row, key, edges = token_sets(chunk, n)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(chunk.start, chunk.rows), pa.array(np.diff(edges)), pa.array(digest(key, edges).view(np.int64)),
-                     bin_counts(row, key, chunk.rows)], names=["doc_id", "n_shingles", "node", "bins"])
+                     bin_counts(row, key, chunk.rows, FEW_BINS), bin_counts(row, key, chunk.rows, BINS)],
+                    names=["doc_id", "n_shingles", "node", "few_bins", "bins"])
 
     def posts(frequent: bool) -> DataFrame:
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +191,7 @@ def near_duplicates(documents: DataFrame, n: int, percent: int) -> DataFrame:
                     yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in columns.items()})
         return documents.where("doc_id IS NOT NULL").select("text").mapInArrow(post, "side tinyint, node long, bucket long")
 
-    seen = tables.keep(documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, node long, bins binary"), "token-sets")
+    seen = tables.keep(documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, node long, few_bins binary, bins binary"), "token-sets")
     nodes = seen.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"))
 
     bucket = Window.partitionBy("bucket")
@@ -193,27 +200,35 @@ def near_duplicates(documents: DataFrame, n: int, percent: int) -> DataFrame:
     often = posts(frequent=True).groupBy("side", "bucket", "node").agg(F.count("*").alias("times"))
     hubs = often.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("bucket", "hub")
     met = tables.keep(usual.unionByName(often.join(hubs, "bucket").select("side", "node", "hub")).distinct(), "token-hubs")
+    # Bit by bit, which second-order hubs a node has. Nodes that share one share its bit.
+    bit = F.pmod(F.xxhash64("hub"), F.lit(64 * SKETCH_WORDS))
+    word = lambda i: F.bit_or(F.when(F.floor(bit / 64) == i, F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))).otherwise(0))
+    hubs_b = met.where("side = 1").groupBy("node").agg(F.array(*[word(i) for i in range(SKETCH_WORDS)]).alias("hubs"))
+    about = seen.where("n_shingles > 0").dropDuplicates(["node"]).select("node", F.col("n_shingles").alias("size"), "few_bins", "bins")
     # Similar sets differ by one step of size at most, so each joins its own step and the next.
     step = F.floor(F.log("size") / float(np.log(100 / percent)))
-    grouped = (met.where("side = 0").select("node", F.col("hub").alias("hub_a"))
-               .join(met.where("side = 1").select("node", F.col("hub").alias("hub_b")), "node").join(nodes, "node")
+    grouped = (met.where("side = 0").select("node", "hub").join(hubs_b.join(about.drop("bins"), "node"), "node")
                .withColumn("step", F.explode(F.array(step, step + 1)))
-               .select("node", "first_id", F.struct("hub_a", "hub_b", "step").alias("group")))
-    grouped = tables.keep(grouped, "hub-pairs")
-    # Of groups with the same members, one is enough.
-    groups = (grouped.groupBy("group").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who")).where("members > 1")
-              .groupBy("members", "who").agg(F.min("group").alias("group")).select("group", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")))
+               .select("node", F.struct("hub", "step").alias("group"), "size", "hubs", "few_bins"))
+    grouped = tables.keep(grouped, "hub-groups")
+    groups = grouped.groupBy("group").agg(F.count("*").alias("members")).where("members > 1").select("group", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
     mine, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
     cells = (grouped.join(groups, "group").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("first_id", "node", F.struct("group", F.least(mine, other).alias("i"), F.greatest(mine, other).alias("j")).alias("cell")))
+             .select("node", F.xxhash64("group", F.least(mine, other), F.greatest(mine, other)).alias("cell"), "size", "hubs", "few_bins"))
 
     def sieve(table: pa.Table) -> pa.Table:
-        bins = np.frombuffer(b"".join(table.column("bins").to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
-        return table.drop_columns(["size", "bins"]).filter(pa.array(not_far(table.column("size").to_numpy(), bins, percent)))
-
-    about = seen.where("n_shingles > 0").select("node", F.col("n_shingles").alias("size"), "bins").dropDuplicates(["node"])
-    cells = cells.join(about, "node").select("first_id", "node", "cell", "size", "bins")
-    near = cells.groupBy("cell").applyInArrow(sieve, cells.drop("size", "bins").schema)
+        column = "few_bins" if "few_bins" in table.column_names else "bins"
+        bins = np.frombuffer(b"".join(table.column(column).to_pylist()), np.uint8).reshape(table.num_rows, -1).astype(np.int16)
+        hubs = np.array(table.column("hubs").to_pylist(), np.int64) if "hubs" in table.column_names else None
+        return table.select(["node", "cell"]).filter(pa.array(not_far(table.column("size").to_numpy(), bins, percent, hubs)))
+
+    kept = "node long, cell long"
+    near = tables.keep(cells.groupBy("cell").applyInArrow(sieve, kept), "near-members")
+    # Of cells with the same members, one is enough.
+    once = (near.groupBy("cell").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"))
+            .groupBy("members", "who").agg(F.min("cell").alias("cell")).select("cell"))
+    near = (near.join(once, "cell", "left_semi").join(about.drop("few_bins"), "node").select("node", "cell", "size", "bins")
+            .groupBy("cell").applyInArrow(sieve, kept).join(nodes.drop("size"), "node"))
     members = tables.keep(near.groupBy("first_id", "node").agg(F.collect_list("cell").alias("cells")), "group-members")
 
     def link(table: pa.Table) -> pa.Table:
