@@ -9,7 +9,7 @@ independent hash orders. The steps:
 2. Under each order, nodes that share a prefix token and a size range meet in a
    bucket, which is named by its smallest node, its hub.
 3. Similar nodes share a hub under the first order and one under the second. Nodes
-   are grouped by their first-order hubs and by size; each carries a sketch of fixed
+   are grouped by their first-order hubs; each carries a sketch of fixed
    size of its second-order hubs, and members whose sketches share nothing with any
    other are left out. This intersects the two filters before any text is read, without
    a row for every combination of hubs.
@@ -205,15 +205,12 @@ def near_duplicates(documents: DataFrame, n: int, percent: int) -> DataFrame:
     word = lambda i: F.bit_or(F.when(F.floor(bit / 64) == i, F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))).otherwise(0))
     hubs_b = met.where("side = 1").groupBy("node").agg(F.array(*[word(i) for i in range(SKETCH_WORDS)]).alias("hubs"))
     about = seen.where("n_shingles > 0").dropDuplicates(["node"]).select("node", F.col("n_shingles").alias("size"), "few_bins", "bins")
-    # Similar sets differ by one step of size at most, so each joins its own step and the next.
-    step = F.floor(F.log("size") / float(np.log(100 / percent)))
-    grouped = (met.where("side = 0").select("node", "hub").join(hubs_b.join(about.drop("bins"), "node"), "node")
-               .withColumn("step", F.explode(F.array(step, step + 1)))
-               .select("node", F.struct("hub", "step").alias("group"), "size", "hubs", "few_bins"))
-    grouped = tables.keep(grouped, "hub-groups")
-    groups = grouped.groupBy("group").agg(F.count("*").alias("members")).where("members > 1").select("group", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
-    mine, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
-    cells = (grouped.join(groups, "group").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    grouped = tables.keep(met.where("side = 0").select("node", F.col("hub").alias("group")).join(hubs_b.join(about.drop("bins"), "node"), "node"), "hub-groups")
+    # Only large groups are cut into blocks. They are few and known before the others are shuffled.
+    large = tables.keep(grouped.groupBy("group").count().where(F.col("count") > BLOCK).select("group", F.ceil(F.col("count") / BLOCK).cast("int").alias("parts")), "large-groups")
+    blocks = F.coalesce("parts", F.lit(1))
+    mine, other = F.pmod(F.xxhash64("node"), blocks).cast("int"), F.col("other")
+    cells = (grouped.join(large, "group", "left").withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .select("node", F.xxhash64("group", F.least(mine, other), F.greatest(mine, other)).alias("cell"), "size", "hubs", "few_bins"))
 
     def sieve(table: pa.Table) -> pa.Table:
