@@ -16,7 +16,10 @@ from tickerforge.llm import decontaminate, mixing, ngram_join, passages, quality
 def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier gives less than even odds."""
     model = quality.fit(docs, tables.read(spark, folder, "labels"))
-    return quality.score(docs, model, docs.columns).where("score >= 0.5").drop("score")
+    # Numbered names, so that no column of the documents can meet the score's.
+    names = [f"column_{i}" for i in range(len(docs.columns))]
+    scored = quality.score(docs.toDF(*names), model, names, text=names[docs.columns.index("text")])
+    return scored.where("score >= 0.5").drop("score").toDF(*docs.columns)
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -27,8 +30,8 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     repeated = tables.keep(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
         return docs
-    row = F.struct(F.length("text").alias("length"), "text", *[c for c in docs.columns if c not in ("doc_id", "text")])
-    chosen = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(row).alias("row")).select("doc_id", "row.*")
+    row = F.struct(F.length("text").alias("length"), F.struct("text", *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("columns"))
+    chosen = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(row).alias("row")).select("doc_id", "row.columns.*")
     return docs.join(repeated, "doc_id", "left_anti").unionByName(tables.keep(chosen.select(docs.columns), "chosen-rows"))
 
 
@@ -57,10 +60,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or drop documents so that each source meets its share of the words; ``copy`` numbers a document's copies."""
-    found = mixing.mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return (docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"])).select(*[docs[c] for c in docs.columns], "copies")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies"))
+    """Repeat or drop documents so that each source meets its share of the words.
+
+    The added column ``copy`` numbers a document's copies from 1, and replaces one of that
+    name. Documents without an id are told apart by source and text.
+    """
+    own_id = F.coalesce(docs["doc_id"], F.xxhash64(docs["source"], docs["text"]).cast(docs.schema["doc_id"].dataType))
+    found = mixing.mix(docs.select(own_id.alias("doc_id"), "source", "text")).where("copies > 0")
+    found = found.groupBy(F.col("doc_id").alias("own_id")).agg(F.max("copies").alias("copies"))
+    return docs.join(found, own_id == found["own_id"]).select(
+        *[docs[c] for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1), found["copies"])).alias("copy"))
 
 
 STAGES = [
