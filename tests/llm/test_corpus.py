@@ -184,6 +184,17 @@ def test_automaton_probabilities_sum_to_one(documents, texts):
     assert len(place) == len(own) and whole.sum() + unseen == pytest.approx(1)
 
 
+def test_sketch_passes_all_repeated_pairs(documents, texts, empty, monkeypatch):
+    monkeypatch.setattr(language_model, "CELLS_AT_ONCE", 100)
+    bits = language_model.repeated_cells(documents)
+    pairs = Counter(p for t in texts for w in [["", *SPACED.findall(lower(t)), ""]] for p in zip(w, w[1:]))
+    passed = 0
+    for chunk in language_model.chunks(pa.array([t or "" for t in texts]), language_model.SPACED_LOWER):
+        passed += int(language_model.may_repeat(bits, *language_model.tokens(chunk)).sum())
+    assert passed == sum(n for n in pairs.values() if n > 1) < sum(pairs.values())
+    assert not language_model.repeated_cells(empty).any()
+
+
 def test_rare_pairs_keep_their_arcs(documents, texts, monkeypatch):
     monkeypatch.setattr(language_model, "WORD_SHARE", 2e-3)
     monkeypatch.setattr(language_model, "PAIR_SHARE", 1e-3)

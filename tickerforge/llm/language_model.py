@@ -12,6 +12,10 @@ words and pairs that make up at least a fixed share of all words, of which there
 no more than the share's inverse. The weights of all others are joined: they add the
 same to a text's score wherever they stand, so their sums come back by text.
 
+Most word pairs stand in a corpus only once and have no arc. A sketch of fixed size
+tells most of them before any pair is shuffled: it has a bit for each cell that pairs
+seen at least twice can fall into. Pairs that it lets pass are still counted exactly.
+
 A null text reads as empty, and every text ends with one end mark, which counts as a
 word. Repeated rows count each time in training and get the same scores. With no
 training text at all, each word gets the probability of an unknown one.
@@ -24,11 +28,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerforge.llm import tables
-from tickerforge.llm.words import SPACED_LOWER, Chunk, chunks
+from tickerforge.llm.words import SPACED_LOWER, Chunk, chunks, mix
 
 # Least shares of all words for a word and for a pair to be known in every task; the others are joined.
 WORD_SHARE = 1e-6
@@ -36,6 +41,10 @@ PAIR_SHARE = 1e-6
 LEAST_TIMES = 2  # how often a pair stands in the training texts to have an arc
 DISCOUNT = 0.75
 END = np.uint64(1)
+# The sketch of repeated pairs: cells are numbered by this many bits, the last 16 of which count within a part.
+CELL_BITS = 29
+PART_CELLS = 1 << 16
+CELLS_AT_ONCE = 1 << 22
 
 
 def tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +57,63 @@ def tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return key, row
 
 
+def pair_cells(key: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The sketch's cell for each word and the one before it."""
+    before = np.roll(key, 1)
+    before[np.flatnonzero(np.diff(row, prepend=-1))] = END
+    return (mix(before * np.uint64(3) + key) >> np.uint64(64 - CELL_BITS)).astype(np.uint32)
+
+
+def repeated_cells(training: DataFrame) -> np.ndarray:
+    """One bit for each cell, set where the training texts hold at least two pairs.
+
+    Tasks send cells as two-byte places within parts, and a part's counts are added up row by row,
+    so that no task holds more than its share of the sketch.
+    """
+    def batch_of(cells: list[np.ndarray]) -> pa.RecordBatch:
+        cell = np.sort(np.concatenate(cells))
+        cell = cell[np.append(True, cell[1:] != cell[:-1]) | np.append([True, True], cell[2:] != cell[:-2])[: len(cell)]]
+        part, first = np.unique(cell >> np.uint32(16), return_index=True)
+        edges = (2 * np.append(first, len(cell))).astype(np.int32)
+        places = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(edges), pa.py_buffer(cell.astype(np.uint16))])
+        return pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), places], names=["part", "cells"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, held = [], 0
+        for batch in batches:
+            for chunk in chunks(batch.column(0), SPACED_LOWER):
+                cells.append(pair_cells(*tokens(chunk)))
+                held += len(cells[-1])
+                if held >= CELLS_AT_ONCE:
+                    yield batch_of(cells)
+                    cells, held = [], 0
+        if held:
+            yield batch_of(cells)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, cells in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                times, place = counts.setdefault(part, np.zeros(PART_CELLS, np.uint8)), np.frombuffer(cells, np.uint16)
+                times[place] = np.minimum(times[place] + 1, 2)
+                times[place[1:][place[1:] == place[:-1]]] = 2
+        for part, times in counts.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(times > 1).tobytes()])], names=["part", "cells"])
+
+    schema = "part int, cells binary"
+    found = training.select("text").mapInArrow(send, schema).repartition("part").mapInArrow(add, schema).toArrow()
+    bits = np.zeros(((1 << CELL_BITS) // PART_CELLS, PART_CELLS // 8), np.uint8)
+    for part, cells in zip(found["part"].to_pylist(), found["cells"]):
+        bits[part] = np.frombuffer(cells.as_buffer(), np.uint8)
+    return bits.reshape(-1)
+
+
+def may_repeat(bits: np.ndarray, key: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Whether each word and the one before it may stand in the training texts twice; false only where they do not."""
+    cell = pair_cells(key, row)
+    return (bits[cell >> np.uint32(3)] << (cell & np.uint32(7)).astype(np.uint8) & np.uint8(128)) > 0
+
+
 def distinct(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct rows of some columns in order, and how often each occurs."""
     order = np.lexsort(columns[::-1])
@@ -105,6 +171,7 @@ class Tables:
     """The whole model, by the codes of its words, and how many words the training texts have."""
 
     words: DataFrame  # word, n, failure
+    repeated: Broadcast  # the sketch of pairs that may have arcs
     rare_arcs: DataFrame  # first, second, gain: what an arc adds to the failure arc and the second word's own weight
     size: int
 
@@ -148,11 +215,12 @@ def learn(training: DataFrame, counts: DataFrame) -> tuple[Automaton, Tables]:
     nothing = np.zeros(0, np.int64)
     start = Automaton(word, np.log10(n + 1), np.zeros(len(word), bool), nothing, nothing, np.zeros(len(word)), np.log10(divisor))
     shared = spark.sparkContext.broadcast(start)
+    repeated = spark.sparkContext.broadcast(repeated_cells(training))
 
     def count(chunk: Chunk, _) -> dict:
         key, row = tokens(chunk)
-        code = shared.value.code(key)
-        (first, second), times = distinct(shared.value.before(code, row), code)
+        code, again = shared.value.code(key), may_repeat(repeated.value, key, row)
+        (first, second), times = distinct(shared.value.before(code, row)[again], code[again])
         return {"first": first, "second": second, "times": times}
 
     def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,28 +229,31 @@ def learn(training: DataFrame, counts: DataFrame) -> tuple[Automaton, Tables]:
             yield pa.RecordBatch.from_arrays([pa.array(code), batch.column("n")], names=["word", "n"])
 
     coded = tables.keep(counts.select("word", "n").mapInArrow(recode, "word long, n long"), "coded-words")
-    pairs = tables.keep(_batches(training.select("text"), "text", count, "first long, second long, times long")
-                        .groupBy("first", "second").agg(F.sum("times").alias("times")).where(F.col("times") >= LEAST_TIMES), "word-pairs")
-    pairs = tables.keep(_look_up(pairs, "second", coded, (F.col("n") + 1).alias("smoothed")), "weighted-pairs")
-    states = pairs.groupBy(F.col("first").alias("word")).agg(
-        F.sum(F.col("times") - DISCOUNT).alias("used"), F.sum("smoothed").alias("reached"))
-    # A state is left as often as its word stands in the texts; the end mark also begins each text.
-    failure = F.log10((1 - F.col("used") / F.col("n")) / ((divisor - F.col("reached")) / divisor))
-    words = tables.keep(coded.join(states, "word", "left").select("word", "n", failure.alias("failure")), "word-states")
-    arc = F.log10((F.col("times") - DISCOUNT) / F.col("n"))
-    arcs = tables.keep(
-        _look_up(pairs, "first", words, F.col("n"), F.col("failure"))
-        .select("first", "second", "times", arc.alias("arc"), (arc - F.log10(F.col("smoothed") / divisor) - F.col("failure")).alias("gain")), "arcs")
+    with tables.Scratch() as scratch:
+        pairs = scratch.keep(_batches(training.select("text"), "text", count, "first long, second long, times long")
+                             .groupBy("first", "second").agg(F.sum("times").alias("times")).where(F.col("times") >= LEAST_TIMES), "word-pairs")
+        pairs = scratch.keep(_look_up(pairs, "second", coded, (F.col("n") + 1).alias("smoothed")), "weighted-pairs")
+        states = pairs.groupBy(F.col("first").alias("word")).agg(
+            F.sum(F.col("times") - DISCOUNT).alias("used"), F.sum("smoothed").alias("reached"))
+        # A state is left as often as its word stands in the texts; the end mark also begins each text.
+        failure = F.log10((1 - F.col("used") / F.col("n")) / ((divisor - F.col("reached")) / divisor))
+        words = tables.keep(coded.join(states, "word", "left").select("word", "n", failure.alias("failure")), "word-states")
+        arc = F.log10((F.col("times") - DISCOUNT) / F.col("n"))
+        arcs = tables.keep(
+            _look_up(pairs, "first", words, F.col("n"), F.col("failure"))
+            .select("first", "second", "times", (arc - F.log10(F.col("smoothed") / divisor) - F.col("failure")).alias("gain")), "arcs")
 
     is_frequent = F.col("times") >= PAIR_SHARE * size.n
-    frequent = arcs.where(is_frequent).select(F.shiftleft("first", 32).bitwiseOR(F.col("second")).alias("pair"), "arc").toArrow()
-    pair, weight = frequent["pair"].to_numpy(), frequent["arc"].to_numpy()
+    frequent = arcs.where(is_frequent).select(F.shiftleft("first", 32).bitwiseOR(F.col("second")).alias("pair"), "gain").toArrow()
+    pair, gain = frequent["pair"].to_numpy(), frequent["gain"].to_numpy()
     order = np.argsort(pair)
+    pair, gain = pair[order], gain[order]
     left = words.where("word >= 0 AND failure IS NOT NULL").select("word", "failure").toArrow()
     start.failure[left["word"].to_numpy()] = left["failure"].to_numpy()
     start.is_state[left["word"].to_numpy()] = True
-    return (replace(start, pair=pair[order], arc=weight[order]),
-            Tables(words, arcs.where(~is_frequent).select("first", "second", "gain"), size.n))
+    arc = gain + start.failure[pair >> 32] + start.weight[pair & 0xFFFFFFFF] - start.total
+    return (replace(start, pair=pair, arc=arc),
+            Tables(words, repeated, arcs.where(~is_frequent).select("first", "second", "gain"), size.n))
 
 
 def score(documents: DataFrame, learns: Column) -> DataFrame:
@@ -194,7 +265,7 @@ def score(documents: DataFrame, learns: Column) -> DataFrame:
     rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
     training = documents.where(learns)
     model, rest = learn(training, tables.keep(word_counts(training), "word-counts"))
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared, repeated = documents.sparkSession.sparkContext.broadcast(model), rest.repeated
 
     def read(chunk: Chunk, batch: pa.RecordBatch) -> dict:
         key, row = tokens(chunk)
@@ -216,6 +287,7 @@ def score(documents: DataFrame, learns: Column) -> DataFrame:
         code = shared.value.code(key)
         state = shared.value.before(code, row)
         away = (shared.value.find(state, code) < 0) & ((state < 0) | shared.value.is_state[np.maximum(state, 0)])
+        away &= may_repeat(repeated.value, key, row)
         (row, first, second), times = distinct(row[away], state[away], code[away])
         return {"row_key": batch.column("row_key").take(pa.array(row)), "first": first, "second": second, "times": times}
 

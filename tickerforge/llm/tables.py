@@ -23,6 +23,28 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Keeps tables as ``keep`` does, and deletes those it made once its block ends.
+
+    For large steps between two kept tables: nothing may read them after the block.
+    """
+
+    def __enter__(self) -> Scratch:
+        self.made: list[tuple[SparkSession, str]] = []
+        return self
+
+    def keep(self, df: DataFrame, purpose: str) -> DataFrame:
+        path = work_dir(df.sparkSession, purpose)
+        self.made.append((df.sparkSession, path))
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *_) -> None:
+        for spark, path in self.made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def fold(column: str, parts: int, part: int) -> Column:
     """Whether a row's id falls into one of several parts by its checksum; false for a null id."""
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % parts == part, F.lit(False))
