@@ -42,7 +42,7 @@ LEAST_TIMES = 2  # how often a pair stands in the training texts to have an arc
 DISCOUNT = 0.75
 END = np.uint64(1)
 # The sketch of repeated pairs: cells are numbered by this many bits, the last 16 of which count within a part.
-CELL_BITS = 29
+CELL_BITS = 28
 PART_CELLS = 1 << 16
 CELLS_AT_ONCE = 1 << 22
 
