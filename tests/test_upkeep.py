@@ -9,7 +9,7 @@ from tickerforge.operators.choose import first_non_null
 from tickerforge.operators.reshape import natural_label_order
 from tickerforge.plans.maintenance import CleanWarehouseJob, ValidateWarehouseJob, constraint_violations
 from tickerforge.sources import schemas
-from tickerforge.sources.warehouse import Warehouse, with_run
+from tickerforge.sources.warehouse import TICKER_BUCKETS, Warehouse, with_run
 
 SCHEMAS = {"companies": schemas.COMPANIES, "balance_sheet": schemas.STATEMENT_LINES,
            "financial_ratio": schemas.FINANCIAL_RATIO, "quarterly_reports": schemas.QUARTERLY_REPORTS}
@@ -99,3 +99,21 @@ def test_constraint_violations(spark):
     found = rows_of(constraint_violations(values, spark.createDataFrame([("AAA",)], "ticker string")))
     assert found == sorted([("balance_sheet", "AAA", 2020, "primary_key", 2), ("balance_sheet", "ZZZ", 2018, "foreign_key", 1),
                             ("balance_sheet", "ZZZ", 2018, "year", 1), ("financial_ratio", "AAA", None, "primary_key", 1)], key=repr)
+
+
+def test_appended_load_writes_one_file_per_bucket(spark, tmp_path):
+    """However many tasks write it: many small files would slow down every later read."""
+    wh = Warehouse(spark, str(tmp_path))
+    rows = spark.range(2000).select(
+        F.concat(F.lit("T"), F.col("id")).alias("ticker"), F.lit("balance").alias("statement"), F.lit(2020).alias("year"),
+        F.lit("assets").alias("item"), F.lit(1).alias("position"), F.col("id").cast("double").alias("value"))
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        wh.append_load("balance_sheet", schemas.STATEMENT_LINES, rows, 1)
+    finally:
+        spark.conf.set(name, before)
+    buckets = list((tmp_path / "balance_sheet" / "data").glob("bucket=*"))
+    assert len(buckets) == TICKER_BUCKETS and all(len(list(b.glob("*.parquet"))) == 1 for b in buckets)
+    assert wh.read("balance_sheet", schemas.STATEMENT_LINES).agg(F.sum("value")).first()[0] == 1999 * 1000

@@ -154,11 +154,12 @@ class Warehouse:
 
     def append_load(self, name: str, schema: T.StructType, rows: DataFrame, run: int) -> None:
         """Add the rows of one load to a table of ``TICKER_TABLES``, leaving all stored rows as
-        they are. A load that is already stored adds nothing."""
+        they are. A load that is already stored adds nothing. Each bucket gets one file, or
+        several where it is large, however many tasks there are."""
         if self.exists(name) and not self.read(name, with_run(schema)).where(F.col("loaded_run") == run).isEmpty():
             return
         rows = rows.select(*schema.names, F.lit(run).alias("loaded_run"), ticker_bucket().alias("bucket"))
-        rows.repartition(*_spread(rows, "bucket")).write.mode("append").partitionBy("bucket").parquet(f"{self.table_path(name)}/data")
+        rows.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(f"{self.table_path(name)}/data")
 
     def replace_tickers(self, name: str, schema: T.StructType, rows: DataFrame | None, loaded: DataFrame,
                         keys: Sequence[str] = ("ticker",), run: int | None = None) -> None:
