@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,6 +196,22 @@ def test_sketch_passes_all_repeated_pairs(documents, texts, empty, monkeypatch):
     assert not language_model.repeated_cells(empty).any()
 
 
+def test_packed_pairs_are_small_and_come_back_whole():
+    rng = np.random.default_rng(5)
+    first, second, value = rng.integers(0, 40000, 30000), rng.integers(0, 40000, 30000), np.arange(30000) // 300
+    first[:9], second[5:20] = rng.integers(-2 ** 63, 0, 9), rng.integers(-2 ** 63, 0, 15)  # rare words
+    got, size = [], 0
+    halves = [pa.table(language_model.packed_pairs(first[h], second[h], value[h], 3)) for h in (slice(0, 20000), slice(20000, None))]
+    for part in range(3):
+        rows = pa.concat_tables([t.filter(pa.compute.equal(t["part"], part)) for t in halves])
+        size += sum(len(x) for name in ("first", "second", "value") for x in rows[name].to_pylist())
+        a, b, v, source = language_model.unpacked_pairs(rows)
+        assert sorted(zip(a, b)) == list(zip(a, b)) and set(source) == {0, 1}
+        got += zip(a, b, v)
+    assert sorted(got) == sorted(zip(first, second, value))
+    assert size < 6 * len(first)  # three numbers took 24 bytes
+
+
 def test_rare_pairs_keep_their_arcs(documents, texts, monkeypatch):
     monkeypatch.setattr(language_model, "WORD_SHARE", 2e-3)
     monkeypatch.setattr(language_model, "PAIR_SHARE", 1e-3)

@@ -15,6 +15,8 @@ same to a text's score wherever they stand, so their sums come back by text.
 Most word pairs stand in a corpus only once and have no arc. A sketch of fixed size
 tells most of them before any pair is shuffled: it has a bit for each cell that pairs
 seen at least twice can fall into. Pairs that it lets pass are still counted exactly.
+Pairs are shuffled many to a row, sorted and compressed, in parts by their hashes. A part
+holds about as many pairs in a large corpus as in a small one, since there are more parts.
 
 A null text reads as empty, and every text ends with one end mark, which counts as a
 word. Repeated rows count each time in training and get the same scores. With no
@@ -28,7 +30,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,10 @@ END = np.uint64(1)
 CELL_BITS = 28
 PART_CELLS = 1 << 16
 CELLS_AT_ONCE = 1 << 22
+# Pairs are sent once a task holds this many, to parts that each stand for this many bytes of text.
+PAIRS_AT_ONCE = 1 << 20
+PART_BYTES = 1 << 25
+GAIN_UNIT = 2.0 ** -36  # gains are summed as whole numbers of this unit
 
 
 def tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -124,6 +130,75 @@ def distinct(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     return [c[first] for c in columns], np.diff(np.append(first, len(order)))
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Compressed 64-bit numbers, all their first bytes before all their second ones, since high bytes are mostly alike."""
+    return pa.compress(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: pa.Array, sizes: pa.Array) -> np.ndarray:
+    """The numbers of several packed arrays, one after the other."""
+    return np.concatenate([np.frombuffer(pa.decompress(p.as_buffer(), 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n).T.copy().view(np.int64)[:, 0]
+                           for p, n in zip(packed, sizes.to_pylist())])
+
+
+PACKED = "part int, size int, first binary, second binary, value binary"
+
+
+def packed_pairs(first: np.ndarray, second: np.ndarray, value: np.ndarray, parts: int) -> dict[str, list]:
+    """Pairs with a number each as one row for each part, in the columns of ``PACKED``."""
+    part = (mix(first.view(np.uint64) * np.uint64(3) + second.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((second, first, part))
+    part, first, second, value = part[order], first[order], second[order], value[order]
+    edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+    cuts = [slice(a, b) for a, b in zip(edges, edges[1:])]
+    return {"part": part[edges[:-1]].astype(np.int32), "size": np.diff(edges).astype(np.int32),
+            "first": [pack(np.diff(first[c], prepend=0)) for c in cuts], "second": [pack(second[c]) for c in cuts], "value": [pack(value[c]) for c in cuts]}
+
+
+def unpacked_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs of a part in order, their numbers, and the row that each came in."""
+    size = rows["size"].to_numpy()
+    first = np.cumsum(unpack(rows["first"], rows["size"]))
+    # Each row's differences begin at zero again.
+    ends = np.cumsum(size)
+    first -= np.repeat(np.append(0, first[ends[:-1] - 1]), size)
+    second = unpack(rows["second"], rows["size"])
+    order = np.lexsort((second, first))
+    return first[order], second[order], unpack(rows["value"], rows["size"])[order], np.repeat(np.arange(len(size)), size)[order]
+
+
+def pair_starts(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Where each distinct pair begins among sorted ones."""
+    return np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])))
+
+
+def count_pairs(training: DataFrame, pairs_of, parts: int) -> DataFrame:
+    """``first, second, times`` of the pairs that stand in the training texts at least ``LEAST_TIMES`` times."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        def packed() -> pa.RecordBatch:
+            (first, second), times = distinct(*[np.concatenate(c) for c in zip(*held)])
+            return pa.RecordBatch.from_pydict(packed_pairs(first, second, times, parts))
+        for batch in batches:
+            for chunk in chunks(batch.column(0), SPACED_LOWER):
+                held.append(pairs_of(chunk))
+                size += len(held[-1][0])
+                if size >= PAIRS_AT_ONCE:
+                    yield packed()
+                    held, size = [], 0
+        if size:
+            yield packed()
+
+    def add(rows: pa.Table) -> pa.Table:
+        first, second, times, _ = unpacked_pairs(rows)
+        at = pair_starts(first, second)
+        times = np.add.reduceat(times, at)
+        at, times = at[times >= LEAST_TIMES], times[times >= LEAST_TIMES]
+        return pa.table({"first": first[at], "second": second[at], "times": times})
+
+    return training.select("text").mapInArrow(send, PACKED).groupBy("part").applyInArrow(add, "first long, second long, times long")
+
+
 @dataclass(frozen=True)
 class Automaton:
     """Frequent words in order of their hashes, frequent arcs in order of their pairs, and the weights of all as log10."""
@@ -172,7 +247,7 @@ class Tables:
 
     words: DataFrame  # word, n, failure
     repeated: Broadcast  # the sketch of pairs that may have arcs
-    rare_arcs: DataFrame  # first, second, gain: what an arc adds to the failure arc and the second word's own weight
+    rare_arcs: DataFrame  # first, second, gain: what an arc of a rare word adds to the failure arc and the second word's own weight
     size: int
 
 
@@ -186,6 +261,11 @@ def _batches(documents: DataFrame, text: str, rows_of, schema: str) -> DataFrame
     return documents.mapInArrow(run, schema)
 
 
+def part_count(documents: DataFrame) -> int:
+    """How many parts to shuffle the pairs of some texts in."""
+    return 1 + (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+
+
 def word_counts(training: DataFrame) -> DataFrame:
     """``word, n``: how often each word stands in the ``text`` column, by its hash; end marks included."""
     def count(chunk: Chunk, _) -> dict:
@@ -217,11 +297,10 @@ def learn(training: DataFrame, counts: DataFrame) -> tuple[Automaton, Tables]:
     shared = spark.sparkContext.broadcast(start)
     repeated = spark.sparkContext.broadcast(repeated_cells(training))
 
-    def count(chunk: Chunk, _) -> dict:
+    def pairs_of(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         key, row = tokens(chunk)
         code, again = shared.value.code(key), may_repeat(repeated.value, key, row)
-        (first, second), times = distinct(shared.value.before(code, row)[again], code[again])
-        return {"first": first, "second": second, "times": times}
+        return shared.value.before(code, row)[again], code[again]
 
     def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,8 +309,7 @@ def learn(training: DataFrame, counts: DataFrame) -> tuple[Automaton, Tables]:
 
     coded = tables.keep(counts.select("word", "n").mapInArrow(recode, "word long, n long"), "coded-words")
     with tables.Scratch() as scratch:
-        pairs = scratch.keep(_batches(training.select("text"), "text", count, "first long, second long, times long")
-                             .groupBy("first", "second").agg(F.sum("times").alias("times")).where(F.col("times") >= LEAST_TIMES), "word-pairs")
+        pairs = scratch.keep(count_pairs(training, pairs_of, part_count(training)), "word-pairs")
         pairs = scratch.keep(_look_up(pairs, "second", coded, (F.col("n") + 1).alias("smoothed")), "weighted-pairs")
         states = pairs.groupBy(F.col("first").alias("word")).agg(
             F.sum(F.col("times") - DISCOUNT).alias("used"), F.sum("smoothed").alias("reached"))
@@ -239,11 +317,12 @@ def learn(training: DataFrame, counts: DataFrame) -> tuple[Automaton, Tables]:
         failure = F.log10((1 - F.col("used") / F.col("n")) / ((divisor - F.col("reached")) / divisor))
         words = tables.keep(coded.join(states, "word", "left").select("word", "n", failure.alias("failure")), "word-states")
         arc = F.log10((F.col("times") - DISCOUNT) / F.col("n"))
+        # Rare arcs between frequent words are not kept: ``arc_gains`` counts them again where it needs them.
+        is_frequent = F.col("times") >= PAIR_SHARE * size.n
         arcs = tables.keep(
-            _look_up(pairs, "first", words, F.col("n"), F.col("failure"))
+            _look_up(pairs.where(is_frequent | F.expr("first < 0 OR second < 0")), "first", words, F.col("n"), F.col("failure"))
             .select("first", "second", "times", (arc - F.log10(F.col("smoothed") / divisor) - F.col("failure")).alias("gain")), "arcs")
 
-    is_frequent = F.col("times") >= PAIR_SHARE * size.n
     frequent = arcs.where(is_frequent).select(F.shiftleft("first", 32).bitwiseOR(F.col("second")).alias("pair"), "gain").toArrow()
     pair, gain = frequent["pair"].to_numpy(), frequent["gain"].to_numpy()
     order = np.argsort(pair)
@@ -256,6 +335,68 @@ def learn(training: DataFrame, counts: DataFrame) -> tuple[Automaton, Tables]:
             Tables(words, repeated, arcs.where(~is_frequent).select("first", "second", "gain"), size.n))
 
 
+def arc_gains(rows: DataFrame, shared: Broadcast, repeated: Broadcast) -> DataFrame:
+    """``row_key, gain``: what the rare arcs between frequent words add to the score of each row of ``row_key, learned, text``.
+
+    A part gets its pairs of all texts at once, so it counts those learned from and weighs the arcs in
+    one go. The sums go back to the batch of texts that the pairs came from, not to each text alone.
+    """
+    parts = part_count(rows)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, keys, size, texts, number = [], [], 0, 0, TaskContext.get().partitionId() << 32
+        def packed() -> pa.RecordBatch:
+            columns = packed_pairs(*[np.concatenate(c) for c in zip(*held)], parts)
+            sent = len(columns["part"])
+            return pa.RecordBatch.from_pydict({**columns, "batch": np.full(sent, number), "keys": pa.array([np.concatenate(keys).tobytes()] + [None] * (sent - 1), pa.binary())})
+        for batch in batches:
+            for chunk in chunks(batch.column("text"), SPACED_LOWER):
+                key, row = tokens(chunk)
+                code = shared.value.code(key)
+                state = shared.value.before(code, row)
+                away = (state >= 0) & (code >= 0) & shared.value.is_state[np.maximum(state, 0)] & (shared.value.find(state, code) < 0)
+                away &= may_repeat(repeated.value, key, row)
+                part = batch.slice(chunk.start, chunk.rows)
+                learned = part.column("learned").to_numpy(zero_copy_only=False).astype(np.int64)
+                held.append((state[away], code[away], 2 * (texts + row[away]) + learned[row[away]]))
+                keys.append(part.column("row_key").to_numpy())
+                size, texts = size + len(held[-1][0]), texts + chunk.rows
+                if size >= PAIRS_AT_ONCE:
+                    yield packed()
+                    held, keys, size, texts, number = [], [], 0, 0, number + 1
+        if size:
+            yield packed()
+
+    def weigh(rows: pa.Table) -> pa.Table:
+        first, second, value, source = unpacked_pairs(rows)
+        at = pair_starts(first, second)
+        times = np.repeat(np.add.reduceat(value & 1, at), np.diff(np.append(at, len(first))))
+        arc = times >= LEAST_TIMES
+        first, second, times, text, source = first[arc], second[arc], times[arc], value[arc] >> 1, source[arc]
+        model = shared.value
+        gain = np.log10((times - DISCOUNT) / np.round(10 ** model.weight[first] - 1)) - (model.weight[second] - model.total) - model.failure[first]
+        order = np.lexsort((text, source))
+        text, source, gain = text[order], source[order], np.rint(gain[order] / GAIN_UNIT).astype(np.int64)
+        new = pair_starts(source, text) if len(text) else np.zeros(0, np.int64)
+        gain = np.add.reduceat(gain, new) if len(text) else gain
+        edges = np.searchsorted(source[new], np.arange(rows.num_rows + 1))
+        cuts = [slice(a, b) for a, b in zip(edges, edges[1:])]
+        return pa.table({"batch": rows["batch"], "keys": rows["keys"], "size": np.diff(edges).astype(np.int32),
+                         "text": [pack(np.diff(text[new][c], prepend=0)) for c in cuts], "gain": [pack(gain[c]) for c in cuts]})
+
+    def add(rows: pa.Table) -> pa.Table:
+        keys = np.frombuffer(rows["keys"].drop_null()[0].as_buffer(), np.int64)
+        total = np.zeros(len(keys), np.int64)
+        for n, text, gain in zip(rows["size"], rows["text"], rows["gain"]):
+            n = pa.array([n.as_py()])
+            total[np.cumsum(unpack([text], n))] += unpack([gain], n)
+        return pa.table({"row_key": keys, "gain": total * GAIN_UNIT})
+
+    return (rows.mapInArrow(send, f"{PACKED}, batch long, keys binary").groupBy("part")
+            .applyInArrow(weigh, "batch long, keys binary, size int, text binary, gain binary").groupBy("batch")
+            .applyInArrow(add, "row_key long, gain double"))
+
+
 def score(documents: DataFrame, learns: Column) -> DataFrame:
     """Per row of ``doc_id, text``: ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
 
@@ -286,7 +427,7 @@ def score(documents: DataFrame, learns: Column) -> DataFrame:
         key, row = tokens(chunk)
         code = shared.value.code(key)
         state = shared.value.before(code, row)
-        away = (shared.value.find(state, code) < 0) & ((state < 0) | shared.value.is_state[np.maximum(state, 0)])
+        away = ((state < 0) | (code < 0)) & ((state < 0) | shared.value.is_state[np.maximum(state, 0)])
         away &= may_repeat(repeated.value, key, row)
         (row, first, second), times = distinct(row[away], state[away], code[away])
         return {"row_key": batch.column("row_key").take(pa.array(row)), "first": first, "second": second, "times": times}
@@ -299,9 +440,11 @@ def score(documents: DataFrame, learns: Column) -> DataFrame:
                         (times * F.coalesce("failure", none)).alias("gain")))
     of_pairs = (_batches(keyed, "text", rare_pairs, "row_key long, first long, second long, times long").join(rest.rare_arcs, ["first", "second"])
                 .select("row_key", none.alias("copies"), none.alias("known"), none.alias("weight"), (times * F.col("gain")).alias("gain")))
+    learned = documents.select(F.xxhash64("doc_id", "text").alias("row_key"), F.coalesce(learns, F.lit(False)).alias("learned"), "text")
+    of_arcs = arc_gains(learned, shared, repeated).select("row_key", none.alias("copies"), none.alias("known"), none.alias("weight"), "gain")
     # Rows that repeat as a whole are summed together; each has its share.
     copies = keyed.select("row_key", F.lit(1).alias("copies"), none.alias("known"), none.alias("weight"), none.alias("gain"))
-    joined = (copies.unionByName(of_words).unionByName(of_pairs).groupBy("row_key")
+    joined = (copies.unionByName(of_words).unionByName(of_pairs).unionByName(of_arcs).groupBy("row_key")
               .agg(F.sum("copies").alias("copies"), *[F.sum(c).alias(c) for c in ("known", "weight", "gain")]))
     share = lambda name: F.col(name) / F.col("copies")
     return (read_rows.join(joined, "row_key")
