@@ -196,6 +196,28 @@ def test_sketch_passes_all_repeated_pairs(documents, texts, empty, monkeypatch):
     assert not language_model.repeated_cells(empty).any()
 
 
+def test_scoring_reads_texts_once_for_all_joined_parts(documents):
+    plan = language_model.score(documents, documents["doc_id"] % 3 != 0)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1  # only pairs of frequent words are still taken from the texts
+
+
+def test_hashes_are_found_in_crowded_buckets():
+    rng = np.random.default_rng(4)
+    spread = rng.integers(0, 2 ** 63, 5000, np.uint64)
+    hashes = np.unique(np.concatenate([spread, np.arange(1, 60, 2, np.uint64), np.uint64(2 ** 63 - 1) - np.arange(0, 60, 2, np.uint64)]))
+    wanted = np.concatenate([hashes, hashes + np.uint64(1), hashes - np.uint64(1)])
+    where = {h: i for i, h in enumerate(hashes.tolist())}
+    got = language_model.places(hashes, language_model.buckets(hashes, 63), 63, wanted % np.uint64(2 ** 63))
+    assert got.tolist() == [where.get(h % 2 ** 63, -1) for h in wanted.tolist()]
+
+
+def test_distinct_pairs_of_frequent_and_rare_words():
+    rng = np.random.default_rng(6)
+    first, second = rng.integers(-20, 20, 3000), rng.integers(-20, 20, 3000)
+    a, b, n = language_model.distinct_pairs(first, second)
+    assert len(n) == len(set(zip(first, second))) and dict(zip(zip(a, b), n)) == Counter(zip(first, second))
+
+
 def test_packed_pairs_are_small_and_come_back_whole():
     rng = np.random.default_rng(5)
     first, second, value = rng.integers(0, 40000, 30000), rng.integers(0, 40000, 30000), np.arange(30000) // 300

@@ -120,6 +120,31 @@ def may_repeat(bits: np.ndarray, key: np.ndarray, row: np.ndarray) -> np.ndarray
     return (bits[cell >> np.uint32(3)] << (cell & np.uint32(7)).astype(np.uint8) & np.uint8(128)) > 0
 
 
+def bucket_bits(hashes: int) -> int:
+    """How many leading bits to find some hashes by, so that few share a bucket."""
+    return max(4, (4 * hashes).bit_length())
+
+
+def buckets(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Where the hashes of each bucket begin among sorted ones, of which all are below ``2 ** width``."""
+    bits = bucket_bits(len(hashes))
+    return np.searchsorted(hashes, np.arange(1 << bits, dtype=np.uint64) << np.uint64(width - bits)).astype(np.int32)
+
+
+def places(hashes: np.ndarray, starts: np.ndarray, width: int, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted hash among sorted ones, or -1. Hashes are spread evenly, so each is found within a few steps."""
+    last = len(hashes) - 1
+    place = np.minimum(starts[wanted >> np.uint64(width - bucket_bits(len(hashes)))], last)
+    found = hashes[place]
+    below = np.flatnonzero(found < wanted)
+    while len(below):
+        below = below[place[below] < last]
+        place[below] += 1
+        found[below] = hashes[place[below]]
+        below = below[found[below] < wanted[below]]
+    return np.where(found == wanted, place, -1)
+
+
 def distinct(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct rows of some columns in order, and how often each occurs."""
     order = np.lexsort(columns[::-1])
@@ -130,6 +155,21 @@ def distinct(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     return [c[first] for c in columns], np.diff(np.append(first, len(order)))
 
 
+def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of some codes, and how often each occurs. Pairs of frequent words are sorted as single numbers."""
+    rare = (first | second) < 0
+    pair, times = np.unique((first[~rare] << 32) | second[~rare], return_counts=True)
+    (rare_first, rare_second), rare_times = distinct(first[rare], second[rare])
+    return (np.concatenate([rare_first, pair >> 32]), np.concatenate([rare_second, pair & 0xFFFFFFFF]), np.concatenate([rare_times, times]))
+
+
+def pair_order(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """What sorts some pairs by both numbers; those that fit into one number are sorted as such."""
+    if len(first) and min(first.min(), second.min()) >= 0 and max(first.max(), second.max()) < 1 << 31:
+        return np.argsort((first << 32) | second)
+    return np.lexsort((second, first))
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compressed 64-bit numbers, all their first bytes before all their second ones, since high bytes are mostly alike."""
     return pa.compress(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
@@ -147,7 +187,8 @@ PACKED = "part int, size int, first binary, second binary, value binary"
 def packed_pairs(first: np.ndarray, second: np.ndarray, value: np.ndarray, parts: int) -> dict[str, list]:
     """Pairs with a number each as one row for each part, in the columns of ``PACKED``."""
     part = (mix(first.view(np.uint64) * np.uint64(3) + second.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
-    order = np.lexsort((second, first, part))
+    order = pair_order(first, second)
+    order = order[np.argsort(part[order].astype(np.min_scalar_type(parts)), kind="stable")]
     part, first, second, value = part[order], first[order], second[order], value[order]
     edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
     cuts = [slice(a, b) for a, b in zip(edges, edges[1:])]
@@ -163,7 +204,7 @@ def unpacked_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     ends = np.cumsum(size)
     first -= np.repeat(np.append(0, first[ends[:-1] - 1]), size)
     second = unpack(rows["second"], rows["size"])
-    order = np.lexsort((second, first))
+    order = pair_order(first, second)
     return first[order], second[order], unpack(rows["value"], rows["size"])[order], np.repeat(np.arange(len(size)), size)[order]
 
 
@@ -177,8 +218,7 @@ def count_pairs(training: DataFrame, pairs_of, parts: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         def packed() -> pa.RecordBatch:
-            (first, second), times = distinct(*[np.concatenate(c) for c in zip(*held)])
-            return pa.RecordBatch.from_pydict(packed_pairs(first, second, times, parts))
+            return pa.RecordBatch.from_pydict(packed_pairs(*distinct_pairs(*[np.concatenate(c) for c in zip(*held)]), parts))
         for batch in batches:
             for chunk in chunks(batch.column(0), SPACED_LOWER):
                 held.append(pairs_of(chunk))
@@ -201,20 +241,23 @@ def count_pairs(training: DataFrame, pairs_of, parts: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Automaton:
-    """Frequent words in order of their hashes, frequent arcs in order of their pairs, and the weights of all as log10."""
+    """Frequent words and frequent arcs, each in order of their hashes, and the weights of all as log10."""
 
     word: np.ndarray
+    word_buckets: np.ndarray
     weight: np.ndarray
     is_state: np.ndarray  # whether any arc, broadcast or not, begins with the word
     pair: np.ndarray
+    pair_hash: np.ndarray
+    pair_buckets: np.ndarray
     arc: np.ndarray
     failure: np.ndarray
     total: float  # log10 of what the smoothed counts are divided by
 
     def code(self, key: np.ndarray) -> np.ndarray:
         """Each word's place among the frequent ones, or a negative number made from its hash."""
-        place = np.minimum(np.searchsorted(self.word, key), len(self.word) - 1)
-        return np.where(self.word[place] == key, place, ~key.view(np.int64))
+        place = places(self.word, self.word_buckets, 63, key)
+        return np.where(place >= 0, place, ~key.view(np.int64))
 
     def before(self, code: np.ndarray, row: np.ndarray) -> np.ndarray:
         """The word before each; a text begins as after an end mark."""
@@ -228,8 +271,7 @@ class Automaton:
         if not len(self.pair):
             return np.full(len(code), -1)
         pair = np.where((state >= 0) & (code >= 0), (state << 32) | code, -1)
-        at = np.minimum(np.searchsorted(self.pair, pair), len(self.pair) - 1)
-        return np.where(self.pair[at] == pair, at, -1)
+        return places(self.pair_hash, self.pair_buckets, 64, mix(pair.view(np.uint64)))
 
     def read(self, code: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each word its own weight and its weight in the automaton, both without what is joined."""
@@ -261,6 +303,13 @@ def _batches(documents: DataFrame, text: str, rows_of, schema: str) -> DataFrame
     return documents.mapInArrow(run, schema)
 
 
+def lists(rows: int, row: np.ndarray, **columns: np.ndarray) -> pa.Array:
+    """For each row, a list of its distinct values in some columns, and how many ``times`` each occurs."""
+    (row, *values), times = distinct(row, *columns.values())
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)),
+                                    pa.StructArray.from_arrays([pa.array(v) for v in (*values, times)], names=[*columns, "times"]))
+
+
 def part_count(documents: DataFrame) -> int:
     """How many parts to shuffle the pairs of some texts in."""
     return 1 + (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
@@ -293,7 +342,8 @@ def learn(training: DataFrame, counts: DataFrame) -> tuple[Automaton, Tables]:
     order = np.argsort(word)
     word, n = word[order], n[order]
     nothing = np.zeros(0, np.int64)
-    start = Automaton(word, np.log10(n + 1), np.zeros(len(word), bool), nothing, nothing, np.zeros(len(word)), np.log10(divisor))
+    start = Automaton(word, buckets(word, 63), np.log10(n + 1), np.zeros(len(word), bool), nothing, nothing, nothing, nothing,
+                      np.zeros(len(word)), np.log10(divisor))
     shared = spark.sparkContext.broadcast(start)
     repeated = spark.sparkContext.broadcast(repeated_cells(training))
 
@@ -307,8 +357,8 @@ def learn(training: DataFrame, counts: DataFrame) -> tuple[Automaton, Tables]:
             code = shared.value.code(batch.column("word").to_numpy().view(np.uint64))
             yield pa.RecordBatch.from_arrays([pa.array(code), batch.column("n")], names=["word", "n"])
 
-    coded = tables.keep(counts.select("word", "n").mapInArrow(recode, "word long, n long"), "coded-words")
     with tables.Scratch() as scratch:
+        coded = scratch.keep(counts.select("word", "n").mapInArrow(recode, "word long, n long"), "coded-words")
         pairs = scratch.keep(count_pairs(training, pairs_of, part_count(training)), "word-pairs")
         pairs = scratch.keep(_look_up(pairs, "second", coded, (F.col("n") + 1).alias("smoothed")), "weighted-pairs")
         states = pairs.groupBy(F.col("first").alias("word")).agg(
@@ -325,13 +375,14 @@ def learn(training: DataFrame, counts: DataFrame) -> tuple[Automaton, Tables]:
 
     frequent = arcs.where(is_frequent).select(F.shiftleft("first", 32).bitwiseOR(F.col("second")).alias("pair"), "gain").toArrow()
     pair, gain = frequent["pair"].to_numpy(), frequent["gain"].to_numpy()
-    order = np.argsort(pair)
-    pair, gain = pair[order], gain[order]
+    pair_hash = mix(pair.view(np.uint64))  # no two pairs have the same
+    order = np.argsort(pair_hash)
+    pair, pair_hash, gain = pair[order], pair_hash[order], gain[order]
     left = words.where("word >= 0 AND failure IS NOT NULL").select("word", "failure").toArrow()
     start.failure[left["word"].to_numpy()] = left["failure"].to_numpy()
     start.is_state[left["word"].to_numpy()] = True
     arc = gain + start.failure[pair >> 32] + start.weight[pair & 0xFFFFFFFF] - start.total
-    return (replace(start, pair=pair, arc=arc),
+    return (replace(start, pair=pair, pair_hash=pair_hash, pair_buckets=buckets(pair_hash, 64), arc=arc),
             Tables(words, repeated, arcs.where(~is_frequent).select("first", "second", "gain"), size.n))
 
 
@@ -375,7 +426,7 @@ def arc_gains(rows: DataFrame, shared: Broadcast, repeated: Broadcast) -> DataFr
         first, second, times, text, source = first[arc], second[arc], times[arc], value[arc] >> 1, source[arc]
         model = shared.value
         gain = np.log10((times - DISCOUNT) / np.round(10 ** model.weight[first] - 1)) - (model.weight[second] - model.total) - model.failure[first]
-        order = np.lexsort((text, source))
+        order = pair_order(source, text)
         text, source, gain = text[order], source[order], np.rint(gain[order] / GAIN_UNIT).astype(np.int64)
         new = pair_starts(source, text) if len(text) else np.zeros(0, np.int64)
         gain = np.add.reduceat(gain, new) if len(text) else gain
@@ -405,7 +456,8 @@ def score(documents: DataFrame, learns: Column) -> DataFrame:
     """
     rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
     training = documents.where(learns)
-    model, rest = learn(training, tables.keep(word_counts(training), "word-counts"))
+    with tables.Scratch() as scratch:
+        model, rest = learn(training, scratch.keep(word_counts(training), "word-counts"))
     shared, repeated = documents.sparkSession.sparkContext.broadcast(model), rest.repeated
 
     def read(chunk: Chunk, batch: pa.RecordBatch) -> dict:
@@ -414,40 +466,32 @@ def score(documents: DataFrame, learns: Column) -> DataFrame:
         own, whole = shared.value.read(code, row)
         sums = lambda values: np.bincount(row, values, chunk.rows)
         known = (code >= 0) & (shared.value.weight[np.maximum(code, 0)] > 0)
-        return {"doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"), "n_tokens": np.bincount(row, minlength=chunk.rows),
-                "n_known": sums(known).astype(np.int64), "base": sums(own), "whole": sums(whole)}
-
-    def rare_words(chunk: Chunk, batch: pa.RecordBatch) -> dict:
-        key, row = tokens(chunk)
-        code = shared.value.code(key)
-        (row, word), times = distinct(row[code < 0], code[code < 0])
-        return {"row_key": batch.column("row_key").take(pa.array(row)), "word": word, "times": times}
-
-    def rare_pairs(chunk: Chunk, batch: pa.RecordBatch) -> dict:
-        key, row = tokens(chunk)
-        code = shared.value.code(key)
         state = shared.value.before(code, row)
         away = ((state < 0) | (code < 0)) & ((state < 0) | shared.value.is_state[np.maximum(state, 0)])
-        away &= may_repeat(repeated.value, key, row)
-        (row, first, second), times = distinct(row[away], state[away], code[away])
-        return {"row_key": batch.column("row_key").take(pa.array(row)), "first": first, "second": second, "times": times}
+        away[away] = may_repeat(repeated.value, key, row)[away]
+        return {"doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"), "n_tokens": np.bincount(row, minlength=chunk.rows),
+                "n_known": sums(known).astype(np.int64), "base": sums(own), "whole": sums(whole),
+                "words": lists(chunk.rows, row[code < 0], word=code[code < 0]),
+                "pairs": lists(chunk.rows, row[away], first=state[away], second=code[away])}
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    read_rows = _batches(rows, "text", read, f"doc_id {kind}, row_key long, n_tokens long, n_known long, base double, whole double")
-    keyed, times, none = rows.drop("doc_id"), F.col("times"), F.lit(0)
-    of_words = (_batches(keyed, "text", rare_words, "row_key long, word long, times long").join(rest.words, "word")
+    # Texts are read once for all that is joined, and what they leave to join is kept.
+    read_rows = tables.keep(_batches(rows, "text", read, f"doc_id {kind}, row_key long, n_tokens long, n_known long, base double, whole double, "
+                                     "words array<struct<word:long,times:long>>, pairs array<struct<first:long,second:long,times:long>>"), "read-texts")
+    times, none = F.col("times"), F.lit(0)
+    of_words = (read_rows.select("row_key", F.inline("words")).join(rest.words, "word")
                 .select("row_key", none.alias("copies"), times.alias("known"), (times * F.log10(F.col("n") + 1)).alias("weight"),
                         (times * F.coalesce("failure", none)).alias("gain")))
-    of_pairs = (_batches(keyed, "text", rare_pairs, "row_key long, first long, second long, times long").join(rest.rare_arcs, ["first", "second"])
+    of_pairs = (read_rows.select("row_key", F.inline("pairs")).join(rest.rare_arcs, ["first", "second"])
                 .select("row_key", none.alias("copies"), none.alias("known"), none.alias("weight"), (times * F.col("gain")).alias("gain")))
     learned = documents.select(F.xxhash64("doc_id", "text").alias("row_key"), F.coalesce(learns, F.lit(False)).alias("learned"), "text")
     of_arcs = arc_gains(learned, shared, repeated).select("row_key", none.alias("copies"), none.alias("known"), none.alias("weight"), "gain")
     # Rows that repeat as a whole are summed together; each has its share.
-    copies = keyed.select("row_key", F.lit(1).alias("copies"), none.alias("known"), none.alias("weight"), none.alias("gain"))
+    copies = read_rows.select("row_key", F.lit(1).alias("copies"), none.alias("known"), none.alias("weight"), none.alias("gain"))
     joined = (copies.unionByName(of_words).unionByName(of_pairs).unionByName(of_arcs).groupBy("row_key")
               .agg(F.sum("copies").alias("copies"), *[F.sum(c).alias(c) for c in ("known", "weight", "gain")]))
     share = lambda name: F.col(name) / F.col("copies")
-    return (read_rows.join(joined, "row_key")
+    return (read_rows.drop("words", "pairs").join(joined, "row_key")
             .select("doc_id", "n_tokens", (F.col("n_known") + F.round(share("known"))).cast("long").alias("n_known"),
                     F.lit(rest.size).cast("long").alias("train_tokens"), (F.col("base") + share("weight")).alias("base_score"),
                     (F.col("whole") + share("weight") + share("gain")).alias("score")))
